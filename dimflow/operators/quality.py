@@ -266,6 +266,7 @@ def gate_counts(bundle: dict[str, DataFrame]) -> DataFrame:
     summed = [c for c in per_pair.columns if c not in schemas.GRAIN + ("rows", "joined")]
     return per_pair.agg(
         F.count(F.lit(1)).alias("pairs"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         F.count_if(F.col("rows") > 1).alias("unique_key"),
         F.count_if(F.col("joined") > 1).alias("output_grain"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in summed],

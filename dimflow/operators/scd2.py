@@ -86,20 +86,15 @@ def changed_keys(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "changed").select("book_id")
 
 
-def _expire_marked(history: DataFrame, keys: DataFrame, run_ts) -> DataFrame:
+def expire(history: DataFrame, keys: DataFrame, run_ts) -> DataFrame:
+    """Close the current rows of ``keys`` at the run time; every other row is unchanged."""
     marked = history.join(keys.select("book_id", F.lit(True).alias("__close")), "book_id", "left")
     closing = F.col("is_current") & F.col("__close").isNotNull()
     t = ts_literal(run_ts)
     return marked.select(
         *[F.when(closing, t).otherwise(F.col(c)).alias(c) if c == "effective_to"
           else F.when(closing, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
-          else F.col(c) for c in schemas.HISTORY_COLUMNS],
-        closing.alias("__closed_now"))
-
-
-def expire(history: DataFrame, keys: DataFrame, run_ts) -> DataFrame:
-    """Close the current rows of ``keys`` at the run time; every other row is unchanged."""
-    return _expire_marked(history, keys, run_ts).drop("__closed_now")
+          else F.col(c) for c in schemas.HISTORY_COLUMNS])
 
 
 def counts(classified: DataFrame, run_ts) -> DataFrame:
@@ -141,17 +136,19 @@ class MergeResult:
 def merge(history: DataFrame, snapshot: DataFrame, run_ts) -> MergeResult:
     """Apply one load of ``snapshot`` at ``run_ts`` to ``history``.
 
-    The classification (one row per snapshot book) is checkpointed once because
-    the expiry, the inserts and the counts all read it.
+    Only open versions take part: closed versions pass through untouched and are
+    never joined or shuffled. The classification (one row per snapshot book) is
+    checkpointed once because the expiry, the inserts and the counts all read it.
     """
     history = history.select(*schemas.HISTORY_COLUMNS)
-    classified = classify(history, snapshot).checkpoint(eager=True)
-    marked = _expire_marked(history, changed_keys(classified), run_ts)
+    current = history.where(F.col("is_current"))
+    closed = history.where(~F.col("is_current"))
+    classified = classify(current, snapshot).checkpoint(eager=True)
+    expired = expire(current, changed_keys(classified), run_ts)
     inserted = versions_to_insert(classified, history, run_ts)
-    expired = marked.drop("__closed_now")
-    # A committed load stores every open version and the versions it closed.
-    stored = (marked.where(F.col("is_current") | F.col("__closed_now")).drop("__closed_now")
-              .unionByName(inserted))
-    return MergeResult(history=expired.unionByName(inserted), stored_part=stored,
+    # A committed load stores every version that was open before it: still open,
+    # or closed by this load; plus the versions it inserts.
+    stored = expired.unionByName(inserted)
+    return MergeResult(history=closed.unionByName(stored), stored_part=stored,
                        inserted=inserted, classified=classified,
                        counts=counts(classified, run_ts))

@@ -16,7 +16,10 @@ from dimflow.plans.sql_fragments import (
     BASE_SALES_CTE, CLASSIFIED_CTE, SNAPSHOT_CTE, WIDE_CTE, md5_sql, sha256_sql,
     unit_price_sql, upserted_history_sql,
 )
-from dimflow.sources.tables import read_bundle, read_history, read_table
+from dimflow.plans.loads import load_snapshot
+from dimflow.session import work_dir
+from dimflow.sources.committed import HistoryStore
+from dimflow.sources.tables import read_bundle, read_history, read_table, table_path
 
 # The run time of the standard monthly load and of its repeat a month later.
 DEFAULT_RUN_TS = "2026-01-01 02:00:00"
@@ -173,10 +176,17 @@ SELECT TIMESTAMP '{DEFAULT_RUN_TS}' AS run_ts,
 FROM cls"""
 
 
+def _store(spark: SparkSession, folder: str, name: str) -> HistoryStore:
+    """A history store in the shared work folder whose base is the folder's stored history."""
+    return HistoryStore(spark, f"{work_dir(spark, name)}/book_history",
+                        base_path=table_path(folder, "book_history"))
+
+
 def scd2_upsert(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The whole history after merging the latest snapshot of every sold book."""
-    history = read_history(spark, folder)
-    return scd2.merge(history, book_snapshot(spark, folder), run_ts).history
+    """Merge the latest snapshot of every sold book, commit it as one load, read the history back."""
+    store = _store(spark, folder, "scd2_upsert")
+    load_snapshot(store, book_snapshot(spark, folder), run_ts)
+    return store.read()
 
 
 SCD2_UPSERT_SQL = upserted_history_sql(DEFAULT_RUN_TS)
@@ -184,15 +194,14 @@ SCD2_UPSERT_SQL = upserted_history_sql(DEFAULT_RUN_TS)
 
 def scd2_idempotent_rerun(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
                           rerun_ts: str = RERUN_TS) -> DataFrame:
-    """Two loads of the same snapshot; the second adds and closes nothing."""
-    history = read_history(spark, folder)
+    """Two loads of the same snapshot; the second reports zero changes and writes nothing."""
+    store = _store(spark, folder, "scd2_idempotent_rerun")
     snapshot = book_snapshot(spark, folder).checkpoint(eager=True)
-    first = scd2.merge(history, snapshot, run_ts).history.checkpoint(eager=True)
-    second = scd2.merge(first, snapshot, rerun_ts)
-    counts = second.counts.first()
-    if counts.inserted_count or counts.changed_count:
-        raise AssertionError(f"a repeated load changed the history: {counts.asDict()}")
-    return second.history
+    load_snapshot(store, snapshot, run_ts)
+    second = load_snapshot(store, snapshot, rerun_ts)
+    if second.new_count or second.changed_count or second.inserted_count or second.version:
+        raise AssertionError(f"a repeated load changed the history: {second}")
+    return store.read()
 
 
 SCD2_IDEMPOTENT_RERUN_SQL = SCD2_UPSERT_SQL
