@@ -66,10 +66,22 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.read_version(versions[-1])
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version in one Spark write; returns its number."""
-        version = self.next_version()
-        writer = df.write.mode("errorifexists")
+    def commit(self, df: DataFrame, partition_by: list[str] | None = None,
+               version: int | None = None) -> int:
+        """Write ``df`` as a new version in one Spark write; returns its number.
+
+        With an explicit ``version`` (a stream's batch number) the commit is
+        idempotent: an already committed version is left alone, and the leftovers
+        of a stopped attempt at that version, never visible to readers, are replaced.
+        """
+        if version is None:
+            version = self.next_version()
+            mode = "errorifexists"
+        elif fs.is_committed(self.spark, self.path(version)):
+            return version
+        else:
+            mode = "overwrite"
+        writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version))
@@ -111,9 +123,20 @@ class HistoryStore:
             out = out.unionByName(p)
         return out.select(*schemas.HISTORY_COLUMNS)
 
-    def commit_load(self, stored_part: DataFrame) -> int:
+    def read_current(self) -> DataFrame:
+        """The open versions only: one folder of the newest committed load."""
+        committed = self.loads.committed_versions()
+        if committed:
+            return self.loads.read_version(committed[-1]).where(F.col("is_current")).select(
+                *schemas.HISTORY_COLUMNS)
+        base = self._base()
+        if base is None:
+            return self.spark.createDataFrame([], schemas.HISTORY)
+        return base.where(F.col("is_current"))
+
+    def commit_load(self, stored_part: DataFrame, version: int | None = None) -> int:
         return self.loads.commit(stored_part.select(*schemas.HISTORY_COLUMNS),
-                                 partition_by=["is_current"])
+                                 partition_by=["is_current"], version=version)
 
 
 class AuditLog:
