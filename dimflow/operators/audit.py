@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow import schemas
+from dimflow.functions.timestamps import whole_seconds_between
 
 END_FIELDS = ("status", "fail_stage", "error_message") + schemas.RUN_COUNTS
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, truncated toward zero; null if either is null."""
-    return F.timestamp_diff("SECOND", start, end)
+    return whole_seconds_between(start, end)
 
 
 def fold_events(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dimflow import schemas
 from dimflow.functions.cleaning import (
     clean_text, parse_day_first_timestamp, parse_integer, parse_turkish_decimal,
 )
+from dimflow.functions.timestamps import micros_between, whole_days_between
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -97,11 +98,10 @@ def file_summary(feed: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def late_lines(kept: DataFrame, max_delay_seconds: int = 7 * 86400) -> DataFrame:
-    delay = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("loaded_at"))
+    delay = micros_between("published_at", "loaded_at")
     return (kept.where(delay > F.lit(max_delay_seconds * 1_000_000))
             .select(*LINE_KEY, "published_at", "loaded_at",
-                    F.timestamp_diff("DAY", F.col("published_at"), F.col("loaded_at")).cast("int")
-                    .alias("delay_days")))
+                    whole_days_between("published_at", "loaded_at").cast("int").alias("delay_days")))
 
 
 def repeated_lines(feed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.functions.hashing import record_hash
+from dimflow.functions.timestamps import whole_days_between
 from dimflow.operators.scd2 import ts_literal
 
 VALUE_COLUMNS = ("title", "author", "genre", "language", "unit_price")
@@ -73,8 +74,7 @@ def version_counts_per_book(history: DataFrame) -> DataFrame:
 def price_hold_durations(history: DataFrame) -> DataFrame:
     return history.select(
         "scd_id", "book_id", "unit_price",
-        F.timestamp_diff("DAY", F.col("effective_from"), F.col("effective_to")).cast("int")
-        .alias("held_days"))
+        whole_days_between("effective_from", "effective_to").cast("int").alias("held_days"))
 
 
 def current_book_dimension(history: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.functions.hashing import record_hash
+from dimflow.functions.timestamps import wall_micros
 from dimflow.operators.ids import assign_dense_ids
 
 
@@ -44,8 +45,7 @@ def latest_per_key(df: DataFrame, key: str, order_desc: str, tie_asc: tuple[str,
     combined map-side, so even a key holding a third of all rows is reduced in
     every task before the shuffle.
     """
-    neg = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                             F.col(order_desc))
+    neg = -wall_micros(order_desc)
     best = F.min(F.struct(neg.alias("__o"), *[F.col(c) for c in tie_asc],
                           *[F.col(c) for c in keep if c not in tie_asc]))
     picked = df.groupBy(key).agg(best.alias("__best"))
