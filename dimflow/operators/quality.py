@@ -306,8 +306,10 @@ def _message(gate, missing_tables, missing_columns, detail, bundle) -> str:
         cols = [c for c in schemas.ID_COLUMNS if detail.get(f"null_{c}")]
         return f"book_sales.{cols[0]} contains NULL ({detail['not_null']} rows)"
     if gate == "unique_key":
-        sample = [r.asDict() for r in duplicate_key_sample(bundle[schemas.SALES_TABLE]).collect()]
-        return f"book_sales has {detail['unique_key']} duplicated (book_id, published_at) pairs: {sample}"
+        sample = ", ".join(f"(book_id={r.book_id}, published_at={r.published_at}, rows={r.occurrences})"
+                           for r in duplicate_key_sample(bundle[schemas.SALES_TABLE]).collect())
+        return (f"book_sales has {detail['unique_key']} duplicated (book_id, published_at) pairs; "
+                f"first ones: {sample}")
     if gate == "non_negative":
         col = "units_sold" if detail.get("neg_units_sold") else "sales_amount"
         return f"book_sales.{col} contains negative values"
