@@ -50,10 +50,15 @@ def project_wide(joined: DataFrame) -> DataFrame:
     )
 
 
-def build_wide(bundle: dict[str, DataFrame]) -> DataFrame:
-    """Valid sales joined to their lookups: one row per valid sale and lookup match."""
-    sales = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
-    return project_wide(join_star(sales, bundle))
+def build_wide(bundle: dict[str, DataFrame], valid: DataFrame | None = None) -> DataFrame:
+    """Valid sales joined to their lookups: one row per valid sale and lookup match.
+
+    ``valid`` may carry the already validated sales rows, so a caller that flagged
+    the rows once does not repeat the uniqueness shuffle.
+    """
+    if valid is None:
+        valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    return project_wide(join_star(valid, bundle))
 
 
 def base_sales(bundle: dict[str, DataFrame]) -> DataFrame:

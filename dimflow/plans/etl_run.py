@@ -70,20 +70,25 @@ class BookEtlRun:
     def _execute(self) -> None:
         self.stage = "extract"
         bundle = dict(self.bundle_reader())
-        if schemas.SALES_TABLE in bundle:
-            bundle[schemas.SALES_TABLE] = bundle[schemas.SALES_TABLE].checkpoint(eager=True)
         self.stage = "transform"
         if self.quarantine is None:
+            if schemas.SALES_TABLE in bundle:
+                bundle[schemas.SALES_TABLE] = bundle[schemas.SALES_TABLE].checkpoint(eager=True)
             outcome = quality.check_gates(bundle)
             if outcome.details:
                 self.counts["extract_rows"] = int(outcome.details["rows"])
             outcome.raise_if_failed()
-            wide = star.build_wide(bundle)
+            # Every gate passed, so every row is valid: no second uniqueness shuffle.
+            wide = star.build_wide(bundle, bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
         else:
-            sales = bundle[schemas.SALES_TABLE]
-            self.counts["extract_rows"] = sales.count()
-            self.quarantine.commit(quality.reject_invalid_rows(sales))
-            wide = star.build_wide(bundle)
+            # One pass flags every row; the checkpoint is both the fixed extract and
+            # the source of the quarantine and of the valid rows.
+            sales = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
+            flagged = quality.with_reasons(sales).checkpoint(eager=True)
+            self.counts["extract_rows"] = flagged.count()
+            self.quarantine.commit(flagged.where(F.size("reasons") > 0))
+            valid = flagged.where(F.size("reasons") == 0).drop("reasons")
+            wide = star.build_wide(bundle, valid)
         wide = wide.checkpoint(eager=True)
         self.counts["transform_rows"] = wide.count()
         self.stage = "load"

@@ -61,3 +61,18 @@ def test_quarantine_run_audits_counts(spark, tmp_dir):
     assert rejected.count() == con.execute(
         "WITH " + quality_reports.REASONS_SQL_CTE + " SELECT count(*) FROM flagged WHERE len(reasons) > 0").fetchone()[0]
     assert_same_rows(store.read(), con, warehouse.SCD2_UPSERT_SQL)
+
+
+def test_fail_fast_run_succeeds_on_clean_input(spark, tmp_dir):
+    from test_rules import make_bundle
+
+    store = HistoryStore(spark, os.path.join(tmp_dir, "history"))
+    audit_log = AuditLog(spark, os.path.join(tmp_dir, "events"))
+    run = etl_run.BookEtlRun(spark, lambda: make_bundle(spark), store, audit_log, "p2",
+                             run_ts="2024-01-01 02:00:00")
+    counts = run.run()
+    assert counts == {"extract_rows": 2, "transform_rows": 2, "scd_new_count": 2,
+                      "scd_changed_count": 0, "scd_inserted_count": 2}
+    row = run.log_row().first()
+    assert row.status == "SUCCESS" and row.fail_stage is None and row.error_message is None
+    assert store.read().count() == 2
