@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimflow.session import materialize
+
 
 def assign_dense_ids(df: DataFrame, order: list[str | Column], id_col: str,
                      start: int | Column = 0) -> DataFrame:
@@ -19,7 +21,7 @@ def assign_dense_ids(df: DataFrame, order: list[str | Column], id_col: str,
     ordered = (df.orderBy(*order)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__pos", F.monotonically_increasing_id()))
-    staged = ordered.checkpoint(eager=True)
+    staged = materialize(ordered)
     # monotonically_increasing_id = partition index << 33 | position within the partition.
     local_pos = F.col("__pos") - F.shiftleft(F.col("__pid").cast("long"), 33)
     sizes = staged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

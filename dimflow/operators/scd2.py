@@ -22,6 +22,7 @@ from dimflow import schemas
 from dimflow.functions.hashing import record_hash
 from dimflow.functions.timestamps import wall_micros
 from dimflow.operators.ids import assign_dense_ids
+from dimflow.session import materialize
 
 
 def ts_literal(ts: dt.datetime | str | Column) -> Column:
@@ -143,7 +144,7 @@ def merge(history: DataFrame, snapshot: DataFrame, run_ts) -> MergeResult:
     history = history.select(*schemas.HISTORY_COLUMNS)
     current = history.where(F.col("is_current"))
     closed = history.where(~F.col("is_current"))
-    classified = classify(current, snapshot).checkpoint(eager=True)
+    classified = materialize(classify(current, snapshot))
     expired = expire(current, changed_keys(classified), run_ts)
     inserted = versions_to_insert(classified, history, run_ts)
     # A committed load stores every version that was open before it: still open,

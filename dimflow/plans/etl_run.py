@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.operators import audit, quality, scd2, star
 from dimflow.plans.loads import load_snapshot
-from dimflow.session import work_dir
+from dimflow.session import materialize, work_dir
 from dimflow.sources.committed import AuditLog, HistoryStore, VersionedTable
 from dimflow.sources.tables import read_bundle, table_path
 
@@ -73,7 +73,7 @@ class BookEtlRun:
         self.stage = "transform"
         if self.quarantine is None:
             if schemas.SALES_TABLE in bundle:
-                bundle[schemas.SALES_TABLE] = bundle[schemas.SALES_TABLE].checkpoint(eager=True)
+                bundle[schemas.SALES_TABLE] = materialize(bundle[schemas.SALES_TABLE])
             outcome = quality.check_gates(bundle)
             if outcome.details:
                 self.counts["extract_rows"] = int(outcome.details["rows"])
@@ -84,12 +84,12 @@ class BookEtlRun:
             # One pass flags every row; the checkpoint is both the fixed extract and
             # the source of the quarantine and of the valid rows.
             sales = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
-            flagged = quality.with_reasons(sales).checkpoint(eager=True)
+            flagged = materialize(quality.with_reasons(sales))
             self.counts["extract_rows"] = flagged.count()
             self.quarantine.commit(flagged.where(F.size("reasons") > 0))
             valid = flagged.where(F.size("reasons") == 0).drop("reasons")
             wide = star.build_wide(bundle, valid)
-        wide = wide.checkpoint(eager=True)
+        wide = materialize(wide)
         self.counts["transform_rows"] = wide.count()
         self.stage = "load"
         loaded = load_snapshot(self.store, scd2.book_snapshot(wide), self.run_ts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow import schemas
 from dimflow.operators import feed as fd
-from dimflow.session import work_dir
+from dimflow.session import materialize, work_dir
 from dimflow.sources.committed import VersionedTable
 from dimflow.sources.tables import read_feed
 
@@ -21,7 +21,7 @@ def ingest_feed(feed: DataFrame, sales_table: VersionedTable,
 
     The cleaned lines are checkpointed once so both writes see the same rows.
     """
-    cleaned = fd.clean_feed(feed).checkpoint(eager=True)
+    cleaned = materialize(fd.clean_feed(feed))
     sales_version = sales_table.commit(fd.kept_lines(cleaned))
     quarantine_version = quarantine_table.commit(fd.rejected_lines(cleaned))
     return {"sales_version": sales_version, "quarantine_version": quarantine_version}

@@ -30,7 +30,7 @@ from dimflow.operators import scd2, star
 from dimflow.operators.ids import assign_dense_ids
 from dimflow.plans.loads import load_snapshot
 from dimflow.plans.sql_fragments import WIDE_CTE, md5_sql
-from dimflow.session import work_dir
+from dimflow.session import materialize, work_dir
 from dimflow.sources.committed import HistoryStore
 from dimflow.sources.tables import read_bundle
 
@@ -77,7 +77,7 @@ def per_load_snapshots(wide: DataFrame, run_times: list[dt.datetime]) -> DataFra
 def replay_loads(spark: SparkSession, wide: DataFrame, store: HistoryStore,
                  run_times: list[dt.datetime]) -> list[dict]:
     """Apply the monthly loads in order; each is committed before the next begins."""
-    snapshots = per_load_snapshots(wide, run_times).checkpoint(eager=True)
+    snapshots = materialize(per_load_snapshots(wide, run_times))
     busy = {r.load_no for r in snapshots.select("load_no").distinct().collect()}
     outcomes = []
     for k, run_ts in enumerate(run_times, start=1):

@@ -17,7 +17,7 @@ from dimflow.plans.sql_fragments import (
     unit_price_sql, upserted_history_sql,
 )
 from dimflow.plans.loads import load_snapshot
-from dimflow.session import work_dir
+from dimflow.session import materialize, work_dir
 from dimflow.sources.committed import HistoryStore
 from dimflow.sources.tables import read_bundle, read_history, read_table, table_path
 
@@ -196,7 +196,7 @@ def scd2_idempotent_rerun(spark: SparkSession, folder: str, run_ts: str = DEFAUL
                           rerun_ts: str = RERUN_TS) -> DataFrame:
     """Two loads of the same snapshot; the second reports zero changes and writes nothing."""
     store = _store(spark, folder, "scd2_idempotent_rerun")
-    snapshot = book_snapshot(spark, folder).checkpoint(eager=True)
+    snapshot = materialize(book_snapshot(spark, folder))
     load_snapshot(store, snapshot, run_ts)
     second = load_snapshot(store, snapshot, rerun_ts)
     if second.new_count or second.changed_count or second.inserted_count or second.version:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production job should run with: adaptive execution re-plans joins
 # from runtime sizes, splits skewed partitions and merges tiny ones.
@@ -58,6 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and cut its lineage.
+
+    Later actions read the written rows, so several actions see the same data,
+    and a lost executor is recovered from the checkpoint rather than the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's staged tables."""
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from dimflow import schemas
 from dimflow.operators import feed as fd
+from dimflow.session import materialize
 from dimflow.streaming.feed_stream import LineRegistry
 from dimflow.streaming.state import BatchTable
 
@@ -66,7 +67,7 @@ class DailyRevenueSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.registry.fresh_lines(batch, batch_id)
-        kept = fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))).checkpoint(eager=True)
+        kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
         w_prev, open_prev = self._previous(batch_id)
         allowance = F.make_dt_interval(F.lit(self.allowance.days))
 
@@ -80,10 +81,11 @@ class DailyRevenueSink:
         fresh_totals = counted.groupBy(F.to_date("published_at").alias("sale_date")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("units_sold").cast("bigint").alias("units"),
             F.sum("sales_amount").cast(schemas.TOTAL).alias("revenue"))
-        totals = (open_prev.unionByName(fresh_totals).groupBy("sale_date")
-                  .agg(F.sum("lines").cast("bigint").alias("lines"),
-                       F.sum("units").cast("bigint").alias("units"),
-                       F.sum("revenue").cast(schemas.TOTAL).alias("revenue"))).checkpoint(eager=True)
+        totals = materialize(
+            open_prev.unionByName(fresh_totals).groupBy("sale_date")
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.sum("revenue").cast(schemas.TOTAL).alias("revenue")))
 
         batch_max = kept.agg(F.max("published_at")).first()[0]
         w_new = max([v for v in (w_prev, batch_max) if v is not None], default=None)

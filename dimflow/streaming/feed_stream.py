@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimflow import schemas
 from dimflow.operators import feed as fd
+from dimflow.session import materialize
 from dimflow.streaming.state import BatchTable
 
 LINE_KEYS = T.StructType([
@@ -70,7 +71,7 @@ class FeedIngestSink:
         self.quarantine = BatchTable(spark, f"{root}/quarantine", REJECTED)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.registry.fresh_lines(batch, batch_id).checkpoint(eager=True)
+        fresh = materialize(self.registry.fresh_lines(batch, batch_id))
         cleaned = fd.with_feed_reasons(fd.type_lines(fresh))
         self.sales.write(fd.kept_lines(cleaned), batch_id)
         self.quarantine.write(fd.rejected_lines(cleaned).select(*REJECTED.fieldNames()), batch_id)

@@ -28,6 +28,7 @@ from dimflow.operators import feed as fd
 from dimflow.operators import scd2
 from dimflow.operators.ids import assign_dense_ids
 from dimflow.operators.star import join_star
+from dimflow.session import materialize
 from dimflow.sources.committed import HistoryStore
 from dimflow.streaming.feed_stream import LineRegistry
 
@@ -60,10 +61,11 @@ def apply_loads(current: DataFrame, snapshots: DataFrame, max_id) -> DataFrame:
     seq = anchors.unionByName(candidates).withColumn("__prev", F.lag("record_hash").over(by_book))
     kept = seq.where(F.col("__anchor") | F.col("__prev").isNull() | (F.col("__prev") != F.col("record_hash")))
     next_t = F.lead("__t").over(Window.partitionBy("book_id").orderBy("__t", F.desc("__anchor")))
-    closed = (kept.withColumn("__next", next_t)
-              .withColumn("effective_to", F.when(F.col("__next").isNotNull(), F.col("__next"))
-                          .otherwise(F.col("effective_to")))
-              .withColumn("is_current", F.col("effective_to").isNull())).checkpoint(eager=True)
+    closed = materialize(
+        kept.withColumn("__next", next_t)
+        .withColumn("effective_to", F.when(F.col("__next").isNotNull(), F.col("__next"))
+                    .otherwise(F.col("effective_to")))
+        .withColumn("is_current", F.col("effective_to").isNull()))
     old = closed.where(F.col("__anchor")).select(*schemas.HISTORY_COLUMNS)
     new = assign_dense_ids(closed.where(~F.col("__anchor")).drop("scd_id"),
                            [F.col("effective_from"), F.col("book_id")], "scd_id", start=max_id)
@@ -85,7 +87,7 @@ class Scd2StreamSink:
         if batch_id + 1 in self.store.loads.committed_versions():
             self.registry.record(fresh, batch_id)
             return
-        kept = fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))).checkpoint(eager=True)
+        kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
         snapshots = delivery_snapshots(kept, self.lookups)
         history = self.store.read()
         stored = apply_loads(self.store.read_current(), snapshots, scd2.max_scd_id(history))
