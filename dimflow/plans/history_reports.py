@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.operators import history as h
 from dimflow.operators.quality import valid_sales
+from dimflow.plans.publish import publish
 from dimflow.plans.sql_fragments import VALID_SALES_CTE, md5_sql
 from dimflow.sources.tables import read_history, read_table
 
@@ -214,8 +215,8 @@ WHERE h.is_current AND (s.last_sale IS NULL OR s.last_sale < TIMESTAMP '{STALE_C
 
 
 def collapse_redundant_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The history with consecutive versions of identical stored values merged."""
-    return h.collapse_redundant_versions(read_history(spark, folder))
+    """The history with consecutive versions of identical stored values merged, committed."""
+    return publish(spark, "book_history_collapsed", h.collapse_redundant_versions(read_history(spark, folder)))
 
 
 _LAGS = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in ("scd_id",) + h.VALUE_COLUMNS)
@@ -240,8 +241,8 @@ FROM f a JOIN f b ON a.book_id = b.book_id AND a.run = b.run AND a.rf = 1 AND b.
 
 
 def repair_duplicate_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The history with one open version per book: the largest id stays open."""
-    return h.repair_duplicate_current(read_history(spark, folder))
+    """The history with one open version per book (the largest id stays open), committed."""
+    return publish(spark, "book_history_repaired", h.repair_duplicate_current(read_history(spark, folder)))
 
 
 REPAIR_DUPLICATE_CURRENT_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.functions import text
 from dimflow.operators import quality
+from dimflow.plans.publish import publish
 from dimflow.sources.tables import read_bundle, read_table
 
 
@@ -157,8 +158,8 @@ GROUP BY s.book_id, s.published_at HAVING count(*) > 1"""
 
 
 def reject_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales rows breaking a row rule, with every reason; the rest are the valid rows."""
-    return quality.reject_invalid_rows(_sales(spark, folder))
+    """Sales rows breaking a row rule, with every reason, written to a quarantine table."""
+    return publish(spark, "sales_quarantine", quality.reject_invalid_rows(_sales(spark, folder)))
 
 
 REASONS_SQL_CTE = f"""

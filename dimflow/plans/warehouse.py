@@ -18,7 +18,8 @@ from dimflow.plans.sql_fragments import (
 )
 from dimflow.plans.loads import load_snapshot
 from dimflow.session import materialize, work_dir
-from dimflow.sources.committed import HistoryStore
+from dimflow.plans.publish import load_wide_table, publish
+from dimflow.sources.committed import HistoryStore, VersionedTable
 from dimflow.sources.tables import read_bundle, read_history, read_table, table_path
 
 # The run time of the standard monthly load and of its repeat a month later.
@@ -31,16 +32,18 @@ def wide_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_wide_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid sales joined with their four lookups into the analysis-ready wide table."""
-    return wide_sales(spark, folder)
+    """Valid sales joined with their four lookups, written as the wide table and read back."""
+    table = VersionedTable(spark, f"{work_dir(spark, 'wide')}/wide", schemas.WIDE)
+    load_wide_table(read_bundle(spark, folder), table)
+    return table.read()
 
 
 BUILD_WIDE_SALES_SQL = "WITH " + WIDE_CTE + "\nSELECT * FROM wide"
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact of the star: valid sales with a match in every lookup, never multiplied."""
-    return star.build_fact_sales(read_bundle(spark, folder))
+    """The sales fact of the star (valid sales matched in every lookup, never multiplied), written."""
+    return publish(spark, "fact_sales", star.build_fact_sales(read_bundle(spark, folder)))
 
 
 BUILD_FACT_SALES_SQL = "WITH " + BASE_SALES_CTE + """
@@ -50,8 +53,8 @@ FROM base"""
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The date dimension: one row per calendar date with a wide-table sale."""
-    return star.build_dim_date(wide_sales(spark, folder))
+    """The date dimension (one row per calendar date with a wide-table sale), written."""
+    return publish(spark, "dim_date", star.build_dim_date(wide_sales(spark, folder)))
 
 
 BUILD_DIM_DATE_SQL = "WITH " + WIDE_CTE + """

@@ -89,3 +89,18 @@ def test_range_predicates_cover_every_row_once(spark, low, high, n):
     hits = [sum(1 for p in preds if df.where(f"({p})").where(
         F.col("book_id").eqNullSafe(F.lit(v))).count()) for v in (None, low, high, low - 3, high + 3)]
     assert hits == [1, 1, 1, 1, 1]
+
+
+def test_wide_load_reports_rows(spark, tmp_dir):
+    from dimflow.plans.publish import load_wide_table
+    from dimflow.sources.committed import VersionedTable
+    from dimflow.sources.tables import read_bundle
+
+    folder = sf_dir("odd")
+    table = VersionedTable(spark, os.path.join(tmp_dir, "wide"), schemas.WIDE)
+    report = load_wide_table(read_bundle(spark, folder), table)
+    con = duck(folder)
+    assert report.rows_read == con.execute("SELECT count(*) FROM book_sales").fetchone()[0]
+    assert report.rows_written == con.execute(
+        f"SELECT count(*) FROM ({warehouse.BUILD_WIDE_SALES_SQL})").fetchone()[0]
+    assert table.read().count() == report.rows_written
