@@ -71,3 +71,19 @@ def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
     text = F.concat(integer_part, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
     value = F.round(text.try_cast("decimal(38,3)"), 2).try_cast(data_type)
     return F.when(c.rlike(TURKISH_NUMBER_PATTERN), value)
+
+
+def coerce_timestamp(c: str | Column) -> Column:
+    """A value as a wall-clock timestamp: typed values pass, ISO text parses, anything else is null."""
+    return _col(c).try_cast("timestamp_ntz")
+
+
+def coerce_whole_number(c: str | Column, data_type: str = "bigint") -> Column:
+    """A whole number; fractional, non-numeric or out-of-range values become null."""
+    value = _col(c).try_cast("decimal(38,6)")
+    return F.when(value == F.floor(value), value.try_cast(data_type))
+
+
+def coerce_money(c: str | Column, data_type=schemas.MONEY) -> Column:
+    """A number rounded half away from zero to cents; non-numeric values become null."""
+    return F.round(_col(c).try_cast("decimal(38,6)"), 2).try_cast(data_type)

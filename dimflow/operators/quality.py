@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow import schemas
+from dimflow.functions import cleaning
 
 REASONS = (
     "null_key", "null_published_at", "null_units", "null_amount",
@@ -54,6 +55,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def coerce_sales(sales: DataFrame) -> DataFrame:
+    """Type a sales extract whose columns may arrive as text.
+
+    Ids, page count and units must be whole numbers (a fractional value becomes
+    null and fails the coercion gate), the date must be a timestamp or ISO text,
+    and the amount is rounded to cents. Values that do not parse become null.
+    """
+    whole = {"book_id": "bigint", "author_id": "bigint", "genre_id": "bigint",
+             "language_id": "bigint", "page_count": "int", "units_sold": "bigint"}
+    return sales.select(
+        *[cleaning.coerce_whole_number(c, t).alias(c) for c, t in whole.items() if c != "units_sold"],
+        cleaning.coerce_timestamp("published_at").alias("published_at"),
+        cleaning.coerce_whole_number("units_sold").alias("units_sold"),
+        cleaning.coerce_money("sales_amount").alias("sales_amount"))
+
+
 def pair_counts(sales: DataFrame, keys: tuple[str, ...] = schemas.GRAIN) -> DataFrame:
     """Rows per key pair, nulls forming their own pairs."""
     return sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from dimflow import schemas
 
@@ -22,6 +23,26 @@ def read_bundle(spark: SparkSession, folder: str,
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def read_csv_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five tables from ``<name>.csv`` folders in the semicolon dialect.
+
+    Lookups are read with declared schemas; the sales fact is read as text and
+    typed by ``coerce_sales``, so malformed values reach the gates as nulls.
+    """
+    from dimflow.operators.quality import coerce_sales
+    from dimflow.sources.csv_dialect import read_lookup_csv
+
+    base = folder.rstrip("/")
+    text_sales = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.SALES.fields])
+    bundle = {schemas.SALES_TABLE: coerce_sales(
+        read_lookup_csv(spark, f"{base}/{schemas.SALES_TABLE}.csv", text_sales))}
+    for table, id_col, name_col in schemas.LOOKUPS:
+        lookup_schema = T.StructType([T.StructField(id_col, T.LongType()),
+                                      T.StructField(name_col, T.StringType())])
+        bundle[table] = read_lookup_csv(spark, f"{base}/{table}.csv", lookup_schema)
+    return bundle
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_history")
 

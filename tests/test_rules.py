@@ -212,3 +212,32 @@ def test_run_log_fold(spark):
     heads = audit.failure_stage_summary(audit.run_log_from_events(
         spark.createDataFrame(events, schemas.RUN_EVENTS))).collect()
     assert [(r.fail_stage, r.error_head, r.failed_runs) for r in heads] == [("load", "disk full", 1)]
+
+
+def test_text_extract_is_coerced(spark):
+    # Made-up text rows: a fractional unit count, a non-date and an unrounded amount.
+    text = [("1", "1", "1", "1", "100", "2019-08-15 00:00:00", "4", "100.004"),
+            ("2", "1", "1", "1", "100", "not a date", "1.5", "10")]
+    schema = ", ".join(f"{f.name} string" for f in schemas.SALES.fields)
+    typed = quality.coerce_sales(spark.createDataFrame(text, schema))
+    assert typed.schema == schemas.SALES
+    rows = typed.orderBy("book_id").collect()
+    assert rows[0].published_at == dt.datetime(2019, 8, 15) and rows[0].sales_amount == Decimal("100.00")
+    assert rows[1].published_at is None and rows[1].units_sold is None
+    bundle = make_bundle(spark)
+    bundle["book_sales"] = typed
+    assert quality.check_gates(bundle).failed_gate == "coercion"
+
+
+def test_csv_bundle_round_trip(spark, tmp_dir):
+    from dimflow.sources.csv_dialect import write_lookup_csv
+    from dimflow.sources.tables import read_csv_bundle
+
+    bundle = make_bundle(spark)
+    for name, df in bundle.items():
+        write_lookup_csv(df, os.path.join(tmp_dir, f"{name}.csv"))
+    back = read_csv_bundle(spark, tmp_dir)
+    assert back["book_sales"].schema == schemas.SALES
+    assert sorted(map(tuple, back["book_sales"].collect())) == sorted(map(tuple, bundle["book_sales"].collect()))
+    assert quality.check_gates(back).failed_gate is None
+    assert star.build_wide(back).count() == 2
