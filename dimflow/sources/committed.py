@@ -9,6 +9,8 @@ stopped or failed write is never seen and the last committed state stays readabl
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +21,21 @@ from dimflow.sources import fs
 VERSION_PREFIX = "v="
 
 
-def _version_of(name: str) -> int | None:
-    if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-        return int(name[len(VERSION_PREFIX):])
-    return None
+def _parse_version(name: str) -> int | None:
+    """``v=7`` or, for a retried attempt of version 7, ``v=7-<attempt>``."""
+    if not name.startswith(VERSION_PREFIX):
+        return None
+    number = name[len(VERSION_PREFIX):].split("-", 1)[0]
+    return int(number) if number.isdigit() else None
 
 
 class VersionedTable:
-    """A folder of numbered versions ``v=1``, ``v=2``, ...; the newest committed one is the table."""
+    """A folder of numbered versions ``v=1``, ``v=2``, ...; the newest committed one is the table.
+
+    Nothing is ever overwritten or deleted. A retry of a numbered version that
+    never committed writes a fresh attempt folder ``v=<n>-<attempt>``; readers take
+    one committed folder per version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
@@ -36,27 +45,34 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version}"
 
-    def _all_versions(self) -> list[int]:
-        found = [_version_of(n) for n in fs.child_dirs(self.spark, self.root)]
-        return sorted(v for v in found if v is not None)
+    def _folders(self) -> list[tuple[int, str]]:
+        found = [(_parse_version(n), n) for n in fs.child_dirs(self.spark, self.root)]
+        return sorted((v, n) for v, n in found if v is not None)
+
+    def _committed(self) -> dict[int, str]:
+        chosen: dict[int, str] = {}
+        for version, name in self._folders():
+            if version not in chosen and fs.is_committed(self.spark, f"{self.root}/{name}"):
+                chosen[version] = name
+        return chosen
 
     def committed_versions(self) -> list[int]:
-        return [v for v in self._all_versions() if fs.is_committed(self.spark, self.path(v))]
+        return sorted(self._committed())
 
     def exists(self) -> bool:
-        return bool(self.committed_versions())
+        return bool(self._committed())
 
     def next_version(self) -> int:
         """One above every version folder, committed or not, so a retry never reuses a stopped write."""
-        versions = self._all_versions()
-        return (versions[-1] + 1) if versions else 1
+        folders = self._folders()
+        return (folders[-1][0] + 1) if folders else 1
 
     def _reader(self):
         reader = self.spark.read
         return reader.schema(self.schema) if self.schema is not None else reader
 
     def read_version(self, version: int) -> DataFrame:
-        return self._reader().parquet(self.path(version))
+        return self._reader().parquet(f"{self.root}/{self._committed()[version]}")
 
     def read(self) -> DataFrame:
         versions = self.committed_versions()
@@ -71,20 +87,20 @@ class VersionedTable:
         """Write ``df`` as a new version in one Spark write; returns its number.
 
         With an explicit ``version`` (a stream's batch number) the commit is
-        idempotent: an already committed version is left alone, and the leftovers
-        of a stopped attempt at that version, never visible to readers, are replaced.
+        idempotent: an already committed version is left alone, and a version whose
+        earlier attempt stopped is written to a fresh attempt folder.
         """
         if version is None:
             version = self.next_version()
-            mode = "errorifexists"
-        elif fs.is_committed(self.spark, self.path(version)):
+            path = self.path(version)
+        elif version in self._committed():
             return version
         else:
-            mode = "overwrite"
-        writer = df.write.mode(mode)
+            path = f"{self.path(version)}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(version))
+        writer.parquet(path)
         return version
 
 

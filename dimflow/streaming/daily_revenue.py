@@ -61,8 +61,8 @@ class DailyRevenueSink:
         last = self.watermarks.latest_batch(before=batch_id)
         if last is None:
             return None, self.spark.createDataFrame([], DAY_TOTALS)
-        w = self.watermarks.read().where(F.col("batch_id") == last).first()["watermark"]
-        days = self.open_days.read().where(F.col("batch_id") == last).drop("batch_id")
+        w = self.watermarks.read_batch(last).first()["watermark"]
+        days = self.open_days.read_batch(last).drop("batch_id")
         return w, days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -105,5 +105,5 @@ class DailyRevenueSink:
         last = self.watermarks.latest_batch(before=2**62)
         if last is None:
             return final
-        still_open = self.open_days.read().where(F.col("batch_id") == last).drop("batch_id")
+        still_open = self.open_days.read_batch(last).drop("batch_id")
         return final.unionByName(still_open)

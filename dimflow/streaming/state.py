@@ -1,19 +1,26 @@
 """State and output tables of ``foreachBatch`` sinks, keyed by micro-batch id.
 
 Structured Streaming may run a micro-batch again after a failure. Each batch
-therefore writes only its own ``batch_id`` partition (dynamic partition
-overwrite), and reads of earlier state take ``batch_id`` below its own; a
-repeated batch recomputes from the same inputs and replaces its own output.
+writes its rows into its own folder ``batch_id=<n>/attempt=<id>``, committed by
+Spark's ``_SUCCESS`` marker; a batch that already committed is not written again,
+and a retry after a stopped write goes to a fresh attempt folder. Readers take one
+committed attempt per batch, and reads of earlier state take batches below the
+current one, so a repeated batch recomputes from the same inputs. Nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.sources import fs
 
+BATCH_PREFIX = "batch_id="
+
 
 class BatchTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -21,21 +28,49 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _with_batch(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+    def _committed(self) -> dict[int, str]:
+        """Batch id -> folder of its first committed attempt."""
+        chosen: dict[int, str] = {}
+        for name in fs.child_dirs(self.spark, self.root):
+            number = name[len(BATCH_PREFIX):] if name.startswith(BATCH_PREFIX) else ""
+            if not number.lstrip("-").isdigit():
+                continue
+            for attempt in fs.child_dirs(self.spark, f"{self.root}/{name}"):
+                path = f"{self.root}/{name}/{attempt}"
+                if fs.is_committed(self.spark, path):
+                    chosen[int(number)] = path
+                    break
+        return chosen
+
+    def batches(self, before: int | None = None) -> list[int]:
+        return sorted(b for b in self._committed() if before is None or b < before)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows (of batches before ``before``), with their ``batch_id``."""
-        if not fs.exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self._with_batch())
-        df = self.spark.read.schema(self._with_batch()).parquet(self.root)
-        return df if before is None else df.where(F.col("batch_id") < before)
+        """Rows of every committed batch (before ``before``), with their ``batch_id``.
+
+        All chosen attempt folders are read by one scan; ``batch_id`` comes from
+        the folder names.
+        """
+        paths = [p for b, p in sorted(self._committed().items()) if before is None or b < before]
+        return self._scan(paths)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        path = self._committed().get(batch_id)
+        return self._scan([path] if path else [])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            fields = list(self.schema.fields) + [T.StructField("batch_id", T.LongType())]
+            return self.spark.createDataFrame([], T.StructType(fields))
+        scanned = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        return scanned.select(*self.schema.fieldNames(), F.col("batch_id").cast("long"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.root))
+        if batch_id in self._committed():
+            return
+        path = f"{self.root}/{BATCH_PREFIX}{batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
 
     def latest_batch(self, before: int) -> int | None:
-        row = self.read(before).agg(F.max("batch_id")).first()
-        return row[0]
+        batches = self.batches(before)
+        return batches[-1] if batches else None
