@@ -8,7 +8,6 @@ each job returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.operators import scd2, star

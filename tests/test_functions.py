@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import record_hash
 from dimflow.functions.money import unit_price
