@@ -1,4 +1,4 @@
-"""Sales analytics jobs over the star's base rows, with reference SQL where a result is exact."""
+"""Sales analytics jobs over the star's base rows, with SQL statements of the results that are exact."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain SQL, what the jobs return.
+"""Shared pieces of the SQL that states, in plain SQL, what the jobs return.
 
 The SQL runs on an embedded SQL engine over the same tables registered as views
 under their names; the tests compare each job with it. Nothing here runs on Spark.

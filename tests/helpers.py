@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with the reference SQL run on an embedded engine."""
+"""Comparison of a Spark result with the SQL statement of its result, run on an embedded engine."""
 
 from __future__ import annotations
 

@@ -41,6 +41,7 @@ def test_csv_dialect_bytes(spark, tmp_dir):
 def test_csv_dialect_fails_on_bad_id(spark, tmp_dir):
     bad = os.path.join(tmp_dir, "bad")
     os.makedirs(bad)
+    # A deliberately malformed file made up for the test: its last id is not a number.
     with open(os.path.join(bad, "part.csv"), "wb") as fh:
         fh.write("\ufeffgenre_id;genre\r\n1;Roman\r\nx;Şiir".encode("utf-8"))
     schema = T.StructType([T.StructField("genre_id", T.LongType()),

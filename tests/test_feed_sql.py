@@ -1,4 +1,4 @@
-"""Feed jobs equal their reference SQL; the parsers follow the documented examples."""
+"""Feed jobs equal the SQL statements of their results; the parsers follow the documented examples."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""History and audit jobs equal their reference SQL on the small and the irregular tables."""
+"""History and audit jobs equal the SQL statements of their results on the small and the irregular tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality jobs equal their reference SQL on the small and the irregular tables."""
+"""Quality jobs equal the SQL statements of their results on the small and the irregular tables."""
 
 from __future__ import annotations
 

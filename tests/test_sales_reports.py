@@ -1,4 +1,4 @@
-"""Sales reports equal their reference SQL; approximate reports stay within their bounds."""
+"""Sales reports equal the SQL statements of their results; approximate reports stay within their bounds."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each warehouse job equals its reference SQL on the small and the irregular tables."""
+"""Each warehouse job equals the SQL statement of its result on the small and the irregular tables."""
 
 from __future__ import annotations
 
