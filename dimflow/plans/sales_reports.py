@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimflow import schemas
 from dimflow.operators import reports, sketches
+from dimflow.operators.quality import valid_sales
 from dimflow.operators.star import base_sales
 from dimflow.plans.sql_fragments import BASE_SALES_CTE, unit_price_sql
 from dimflow.sources.tables import read_bundle, read_table
@@ -17,9 +19,16 @@ def _base(spark: SparkSession, folder: str) -> DataFrame:
     return base_sales(read_bundle(spark, folder))
 
 
+def _totals(spark: SparkSession, folder: str, keys) -> DataFrame:
+    bundle = read_bundle(spark, folder)
+    valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    return reports.period_totals(valid, bundle, keys)
+
+
 def monthly_sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales volume and revenue per genre."""
-    return reports.monthly_sales_by_genre(_base(spark, folder), read_table(spark, folder, "genre_names"))
+    return reports.monthly_sales_by_genre(_totals(spark, folder, reports.month_keys()),
+                                          read_table(spark, folder, "genre_names"))
 
 
 MONTHLY_SALES_BY_GENRE_SQL = "WITH " + BASE_SALES_CTE + f"""
@@ -31,7 +40,7 @@ GROUP BY 1, 2, 3"""
 
 def top_books_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling books by revenue in each publication year."""
-    return reports.top_books_by_revenue(_base(spark, folder))
+    return reports.top_books_by_revenue(_totals(spark, folder, reports.year_key()))
 
 
 TOP_BOOKS_BY_REVENUE_SQL = "WITH " + BASE_SALES_CTE + """,
@@ -48,7 +57,7 @@ WHERE book_rank <= 10"""
 
 def author_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Authors ranked by revenue within each genre; ties share a rank."""
-    return reports.author_revenue_rank(_base(spark, folder))
+    return reports.author_revenue_rank(_totals(spark, folder, {}))
 
 
 AUTHOR_REVENUE_RANK_SQL = "WITH " + BASE_SALES_CTE + """
@@ -60,7 +69,7 @@ FROM (SELECT genre_id, author_id, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS re
 
 def language_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each book language in yearly revenue."""
-    return reports.language_share_by_year(_base(spark, folder),
+    return reports.language_share_by_year(_totals(spark, folder, reports.year_key()),
                                           read_table(spark, folder, "language_names"))
 
 
@@ -79,7 +88,7 @@ FROM per_lang p LEFT JOIN language_names l ON l.language_id = p.language_id"""
 
 def genre_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year revenue growth per genre."""
-    return reports.genre_yoy_growth(_base(spark, folder))
+    return reports.genre_yoy_growth(_totals(spark, folder, reports.year_key()))
 
 
 GENRE_YOY_GROWTH_SQL = "WITH " + BASE_SALES_CTE + """,
@@ -96,7 +105,7 @@ FROM per_year c LEFT JOIN per_year p ON p.genre_id = c.genre_id AND p.year = c.y
 
 def rolling_12m_book_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing twelve-month revenue per book at each month it sold."""
-    return reports.rolling_12m_book_revenue(_base(spark, folder))
+    return reports.rolling_12m_book_revenue(_totals(spark, folder, reports.month_keys()))
 
 
 ROLLING_12M_BOOK_REVENUE_SQL = "WITH " + BASE_SALES_CTE + """,
@@ -114,7 +123,7 @@ GROUP BY a.book_id, a.year, a.month, a.revenue"""
 
 def cumulative_author_units(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of units sold per author by day."""
-    return reports.cumulative_author_units(_base(spark, folder))
+    return reports.cumulative_author_units(_totals(spark, folder, reports.day_key()))
 
 
 CUMULATIVE_AUTHOR_UNITS_SQL = "WITH " + BASE_SALES_CTE + """
@@ -126,7 +135,7 @@ FROM (SELECT author_id, CAST(published_at AS DATE) AS sale_date, CAST(sum(units_
 
 def sales_rollup_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and units by month with year subtotals and a grand total."""
-    return reports.sales_rollup_year_month(_base(spark, folder))
+    return reports.sales_rollup_year_month(_totals(spark, folder, reports.month_keys()))
 
 
 SALES_ROLLUP_YEAR_MONTH_SQL = "WITH " + BASE_SALES_CTE + f"""
@@ -140,7 +149,7 @@ SELECT 'total', NULL, NULL, {_SUMS} FROM base HAVING count(*) > 0"""
 
 def sales_cube_language_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue over every combination of language and genre, with all subtotals."""
-    return reports.sales_cube_language_genre(_base(spark, folder))
+    return reports.sales_cube_language_genre(_totals(spark, folder, {}))
 
 
 SALES_CUBE_LANGUAGE_GENRE_SQL = "WITH " + BASE_SALES_CTE + f"""
@@ -152,7 +161,7 @@ UNION ALL SELECT 3, NULL, NULL, {_SUMS} FROM base HAVING count(*) > 0"""
 
 def approx_distinct_books_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of different books sold per genre (HyperLogLog++, 1% standard error)."""
-    return sketches.approx_distinct_books_per_genre(_base(spark, folder))
+    return sketches.approx_distinct_books_per_genre(_totals(spark, folder, {}))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
