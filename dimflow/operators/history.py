@@ -202,6 +202,24 @@ def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
     return per_book.select("book_id", status.alias("status"), "versions_before", "versions_after")
 
 
+def load_summary(history: DataFrame) -> DataFrame:
+    """Per load instant: versions it inserted, versions it closed, and books it touched.
+
+    Load instants are the distinct ``effective_from`` and ``effective_to`` values;
+    the figures reconcile the dimension with the new, changed and inserted counts
+    the audit recorded for each load.
+    """
+    starts = history.select(F.col("effective_from").alias("load_ts"), "book_id",
+                            F.lit(1).alias("__ins"), F.lit(0).alias("__cls"))
+    ends = (history.where(F.col("effective_to").isNotNull())
+            .select(F.col("effective_to").alias("load_ts"), "book_id",
+                    F.lit(0).alias("__ins"), F.lit(1).alias("__cls")))
+    return (starts.unionByName(ends).groupBy("load_ts")
+            .agg(F.sum("__ins").cast("bigint").alias("inserted"),
+                 F.sum("__cls").cast("bigint").alias("closed"),
+                 F.count_distinct("book_id").alias("books")))
+
+
 def stale_current_books(history: DataFrame, sales: DataFrame, cutoff) -> DataFrame:
     """Open versions of books with no sale at or after ``cutoff``, with their latest sale."""
     last = (sales.where(F.col("book_id").isNotNull()).groupBy("book_id")

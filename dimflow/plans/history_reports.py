@@ -214,6 +214,20 @@ LEFT JOIN (SELECT book_id, max(published_at) AS last_sale FROM book_sales
 WHERE h.is_current AND (s.last_sale IS NULL OR s.last_sale < TIMESTAMP '{STALE_CUTOFF_TS}')"""
 
 
+def history_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions inserted and closed, and books touched, at each load instant of the history."""
+    return h.load_summary(read_history(spark, folder))
+
+
+HISTORY_LOAD_SUMMARY_SQL = """
+SELECT load_ts, CAST(sum(ins) AS BIGINT) AS inserted, CAST(sum(cls) AS BIGINT) AS closed,
+       count(DISTINCT book_id) AS books
+FROM (SELECT effective_from AS load_ts, book_id, 1 AS ins, 0 AS cls FROM book_history
+      UNION ALL
+      SELECT effective_to, book_id, 0, 1 FROM book_history WHERE effective_to IS NOT NULL)
+GROUP BY load_ts"""
+
+
 def collapse_redundant_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The history with consecutive versions of identical stored values merged, committed."""
     return publish(spark, "book_history_collapsed", h.collapse_redundant_versions(read_history(spark, folder)))
