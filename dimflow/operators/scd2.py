@@ -134,19 +134,23 @@ class MergeResult:
     counts: DataFrame
 
 
-def merge(history: DataFrame, snapshot: DataFrame, run_ts) -> MergeResult:
+def merge(history: DataFrame, snapshot: DataFrame, run_ts, current: DataFrame | None = None,
+          id_source: DataFrame | None = None) -> MergeResult:
     """Apply one load of ``snapshot`` at ``run_ts`` to ``history``.
 
     Only open versions take part: closed versions pass through untouched and are
-    never joined or shuffled. The classification (one row per snapshot book) is
-    checkpointed once because the expiry, the inserts and the counts all read it.
+    never joined or shuffled. ``current`` (the open versions) and ``id_source`` (rows
+    holding the largest id) may be given when the caller keeps them apart from the
+    whole history. The classification (one row per snapshot book) is checkpointed
+    once because the expiry, the inserts and the counts all read it.
     """
     history = history.select(*schemas.HISTORY_COLUMNS)
-    current = history.where(F.col("is_current"))
+    if current is None:
+        current = history.where(F.col("is_current"))
     closed = history.where(~F.col("is_current"))
-    classified = materialize(classify(current, snapshot))
-    expired = expire(current, changed_keys(classified), run_ts)
-    inserted = versions_to_insert(classified, history, run_ts)
+    classified = materialize(classify(current.select(*schemas.HISTORY_COLUMNS), snapshot))
+    expired = expire(current.select(*schemas.HISTORY_COLUMNS), changed_keys(classified), run_ts)
+    inserted = versions_to_insert(classified, history if id_source is None else id_source, run_ts)
     # A committed load stores every version that was open before it: still open,
     # or closed by this load; plus the versions it inserts.
     stored = expired.unionByName(inserted)

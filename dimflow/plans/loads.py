@@ -37,16 +37,18 @@ def load_snapshot(store: HistoryStore, snapshot: DataFrame, run_ts) -> LoadOutco
     """Merge ``snapshot`` at ``run_ts`` and commit the result as one new load.
 
     A load that inserts nothing writes nothing, so repeating a load is free and
-    leaves the history as it was. The committed load holds every open version and
-    the versions this load closed; a write that stops before its commit marker is
-    ignored by readers, so a restarted load commits exactly once.
+    leaves the history as it was. Only the newest committed load is read: it holds
+    the open versions, the largest id and the latest load time. The committed load
+    holds every open version and the versions this load closed; a write that stops
+    before its commit marker is ignored by readers, so a restarted load commits once.
     """
-    history = store.read()
-    result = scd2.merge(history, snapshot, run_ts)
+    tail = store.read_tail()
+    result = scd2.merge(store.read(), snapshot, run_ts, current=tail.where(F.col("is_current")),
+                        id_source=tail)
     c = result.counts.first()
     if not c.inserted_count:
         return LoadOutcome(c.new_count, c.changed_count, 0, None)
-    newest = history.agg(F.max("effective_from")).first()[0]
+    newest = tail.agg(F.max("effective_from")).first()[0]
     if newest is not None and _as_datetime(run_ts) <= newest:
         raise RunTimeError(f"run time {run_ts} is not later than the newest version ({newest})")
     version = store.commit_load(result.stored_part)

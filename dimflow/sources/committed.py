@@ -59,6 +59,20 @@ class VersionedTable:
     def committed_versions(self) -> list[int]:
         return sorted(self._committed())
 
+    def latest_committed(self, upto: int | None = None) -> int | None:
+        """The newest committed version (at most ``upto``), checking folders newest first."""
+        for version, name in reversed(self._folders()):
+            if upto is not None and version > upto:
+                continue
+            if fs.is_committed(self.spark, f"{self.root}/{name}"):
+                return version
+        return None
+
+    def is_version_committed(self, version: int) -> bool:
+        prefix = f"{VERSION_PREFIX}{version}"
+        return any(fs.is_committed(self.spark, f"{self.root}/{name}")
+                   for v, name in self._folders() if v == version and name.split("-", 1)[0] == prefix)
+
     def exists(self) -> bool:
         return bool(self._committed())
 
@@ -72,15 +86,19 @@ class VersionedTable:
         return reader.schema(self.schema) if self.schema is not None else reader
 
     def read_version(self, version: int) -> DataFrame:
-        return self._reader().parquet(f"{self.root}/{self._committed()[version]}")
-
-    def read(self) -> DataFrame:
-        versions = self.committed_versions()
-        if not versions:
+        for v, name in self._folders():
+            if v == version and fs.is_committed(self.spark, f"{self.root}/{name}"):
+                return self._reader().parquet(f"{self.root}/{name}")
+        raise FileNotFoundError(f"version {version} under {self.root} is not committed")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The newest committed version (at most ``upto``); empty when there is none."""
+        version = self.latest_committed(upto)
+        if version is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return self.read_version(versions[-1])
+        return self.read_version(version)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None,
                version: int | None = None) -> int:
@@ -93,7 +111,7 @@ class VersionedTable:
         if version is None:
             version = self.next_version()
             path = self.path(version)
-        elif version in self._committed():
+        elif self.is_version_committed(version):
             return version
         else:
             path = f"{self.path(version)}-{uuid.uuid4().hex[:12]}"
@@ -139,16 +157,21 @@ class HistoryStore:
             out = out.unionByName(p)
         return out.select(*schemas.HISTORY_COLUMNS)
 
-    def read_current(self) -> DataFrame:
-        """The open versions only: one folder of the newest committed load."""
-        committed = self.loads.committed_versions()
-        if committed:
-            return self.loads.read_version(committed[-1]).where(F.col("is_current")).select(
-                *schemas.HISTORY_COLUMNS)
+    def read_tail(self) -> DataFrame:
+        """The newest committed load (or the base before any load).
+
+        Loads only ever add later versions with larger ids, so this one folder holds
+        every open version, the largest ``scd_id`` and the latest ``effective_from``.
+        """
+        newest = self.loads.latest_committed()
+        if newest is not None:
+            return self.loads.read_version(newest).select(*schemas.HISTORY_COLUMNS)
         base = self._base()
-        if base is None:
-            return self.spark.createDataFrame([], schemas.HISTORY)
-        return base.where(F.col("is_current"))
+        return base if base is not None else self.spark.createDataFrame([], schemas.HISTORY)
+
+    def read_current(self) -> DataFrame:
+        """The open versions only, from the newest committed load."""
+        return self.read_tail().where(F.col("is_current"))
 
     def commit_load(self, stored_part: DataFrame, version: int | None = None) -> int:
         return self.loads.commit(stored_part.select(*schemas.HISTORY_COLUMNS),

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from dimflow import schemas
 from dimflow.operators import feed as fd
 from dimflow.session import materialize
+from dimflow.sources.committed import VersionedTable
 from dimflow.streaming.feed_stream import LineRegistry
 from dimflow.streaming.state import BatchTable
 
@@ -53,20 +54,17 @@ class DailyRevenueSink:
         self.spark = spark
         self.allowance = allowance
         self.registry = LineRegistry(spark, f"{root}/line_keys", redelivery_horizon)
-        self.watermarks = BatchTable(spark, f"{root}/watermark", WATERMARK)
-        self.open_days = BatchTable(spark, f"{root}/open_days", DAY_TOTALS)
+        # Open days and the watermark are small state tables: batch n commits version n + 1.
+        self.watermarks = VersionedTable(spark, f"{root}/watermark", WATERMARK)
+        self.open_days = VersionedTable(spark, f"{root}/open_days", DAY_TOTALS)
         self.final_days = BatchTable(spark, f"{root}/final_days", DAY_TOTALS)
 
     def _previous(self, batch_id: int) -> tuple[dt.datetime | None, DataFrame]:
-        last = self.watermarks.latest_batch(before=batch_id)
-        if last is None:
-            return None, self.spark.createDataFrame([], DAY_TOTALS)
-        w = self.watermarks.read_batch(last).first()["watermark"]
-        days = self.open_days.read_batch(last).drop("batch_id")
-        return w, days
+        row = self.watermarks.read(upto=batch_id).first()
+        return (row["watermark"] if row else None), self.open_days.read(upto=batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.registry.fresh_lines(batch, batch_id)
+        fresh = materialize(self.registry.fresh_lines(batch, batch_id))
         kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
         w_prev, open_prev = self._previous(batch_id)
         allowance = F.make_dt_interval(F.lit(self.allowance.days))
@@ -95,15 +93,10 @@ class DailyRevenueSink:
             is_final = F.date_add(F.col("sale_date"), 1).cast("timestamp_ntz") <= _ts(w_new) - allowance
             final, still_open = totals.where(is_final), totals.where(~is_final)
         self.final_days.write(final, batch_id)
-        self.open_days.write(still_open, batch_id)
-        self.watermarks.write(self.spark.createDataFrame([(w_new,)], WATERMARK), batch_id)
+        self.open_days.commit(still_open, version=batch_id + 1)
+        self.watermarks.commit(self.spark.createDataFrame([(w_new,)], WATERMARK), version=batch_id + 1)
         self.registry.record(fresh, batch_id)
 
     def result(self) -> DataFrame:
         """Days appended as final plus the days still open after the last batch."""
-        final = self.final_days.read().drop("batch_id")
-        last = self.watermarks.latest_batch(before=2**62)
-        if last is None:
-            return final
-        still_open = self.open_days.read_batch(last).drop("batch_id")
-        return final.unionByName(still_open)
+        return self.final_days.read().drop("batch_id").unionByName(self.open_days.read())

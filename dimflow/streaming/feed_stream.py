@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dimflow import schemas
 from dimflow.operators import feed as fd
 from dimflow.session import materialize
+from dimflow.sources.committed import VersionedTable
 from dimflow.streaming.state import BatchTable
 
 LINE_KEYS = T.StructType([
@@ -40,25 +41,41 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 class LineRegistry:
-    """Keys of the file lines already emitted, to drop re-deliveries."""
+    """Keys of the file lines emitted within the re-delivery horizon, to drop re-deliveries.
+
+    The registry is a compacted versioned table: batch n commits version n + 1
+    holding the earlier keys still inside the horizon plus its own lines. Keys
+    older than the horizon can no longer match a re-delivery and are left out, so
+    the state stays bounded by the horizon however long the stream runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, horizon: dt.timedelta):
-        self.table = BatchTable(spark, root, LINE_KEYS)
+        self.table = VersionedTable(spark, root, LINE_KEYS)
         self.horizon = horizon
 
+    def _before(self, batch_id: int) -> DataFrame:
+        return self.table.read(upto=batch_id)
+
+    def _since(self, moment: dt.datetime) -> F.Column:
+        return F.lit((moment - self.horizon).isoformat(sep=" ")).cast("timestamp_ntz")
+
     def fresh_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's lines not emitted by an earlier batch, each once (earliest copy)."""
         earliest = fd.earliest_delivery(batch)
         low = batch.agg(F.min("loaded_at")).first()[0]
         if low is None:
             return earliest.limit(0)
-        since = F.lit((low - self.horizon).isoformat(sep=" ")).cast("timestamp_ntz")
-        seen = (self.table.read(before=batch_id).where(F.col("loaded_at") >= since)
+        seen = (self._before(batch_id).where(F.col("loaded_at") >= self._since(low))
                 .select(*fd.LINE_KEY))
         return earliest.join(seen, list(fd.LINE_KEY), "left_anti")
 
     def record(self, lines: DataFrame, batch_id: int) -> None:
-        self.table.write(lines.select(*LINE_KEYS.fieldNames()), batch_id)
+        keys = lines.select(*LINE_KEYS.fieldNames())
+        state = self._before(batch_id).unionByName(keys)
+        high = state.agg(F.max("loaded_at")).first()[0]
+        if high is not None:
+            state = state.where(F.col("loaded_at") >= self._since(high))
+        self.table.commit(state, version=batch_id + 1)
 
 
 class FeedIngestSink:

@@ -83,14 +83,14 @@ class Scd2StreamSink:
         self.store = HistoryStore(spark, f"{root}/book_history")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.registry.fresh_lines(batch, batch_id)
-        if batch_id + 1 in self.store.loads.committed_versions():
+        fresh = materialize(self.registry.fresh_lines(batch, batch_id))
+        if self.store.loads.is_version_committed(batch_id + 1):
             self.registry.record(fresh, batch_id)
             return
         kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
         snapshots = delivery_snapshots(kept, self.lookups)
-        history = self.store.read()
-        stored = apply_loads(self.store.read_current(), snapshots, scd2.max_scd_id(history))
+        tail = self.store.read_tail()
+        stored = apply_loads(tail.where(F.col("is_current")), snapshots, scd2.max_scd_id(tail))
         # History and stream progress commit together: load number = batch + 1.
         self.store.commit_load(stored, version=batch_id + 1)
         self.registry.record(fresh, batch_id)

@@ -65,8 +65,12 @@ class BatchTable:
         scanned = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return scanned.select(*self.schema.fieldNames(), F.col("batch_id").cast("long"))
 
+    def is_committed(self, batch_id: int) -> bool:
+        folder = f"{self.root}/{BATCH_PREFIX}{batch_id}"
+        return any(fs.is_committed(self.spark, f"{folder}/{a}") for a in fs.child_dirs(self.spark, folder))
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed():
+        if self.is_committed(batch_id):
             return
         path = f"{self.root}/{BATCH_PREFIX}{batch_id}/attempt={uuid.uuid4().hex[:12]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
