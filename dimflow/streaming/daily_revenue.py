@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from dimflow import schemas
 from dimflow.operators import feed as fd
@@ -100,3 +101,8 @@ class DailyRevenueSink:
     def result(self) -> DataFrame:
         """Days appended as final plus the days still open after the last batch."""
         return self.final_days.read().drop("batch_id").unionByName(self.open_days.read())
+
+
+def start_daily_revenue(feed_stream: DataFrame, sink: DailyRevenueSink, checkpoint: str) -> StreamingQuery:
+    return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
