@@ -19,6 +19,7 @@ from dimflow import schemas
 from dimflow.sources import fs
 
 VERSION_PREFIX = "v="
+COMPACTED_SUFFIX = "-compacted"
 
 
 def _parse_version(name: str) -> int | None:
@@ -100,8 +101,12 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.read_version(version)
 
+    def committed_names(self) -> dict[int, str]:
+        """Version -> folder name of its committed attempt."""
+        return dict(self._committed())
+
     def commit(self, df: DataFrame, partition_by: list[str] | None = None,
-               version: int | None = None) -> int:
+               version: int | None = None, suffix: str | None = None) -> int:
         """Write ``df`` as a new version in one Spark write; returns its number.
 
         With an explicit ``version`` (a stream's batch number) the commit is
@@ -110,7 +115,7 @@ class VersionedTable:
         """
         if version is None:
             version = self.next_version()
-            path = self.path(version)
+            path = self.path(version) + (f"-{suffix}" if suffix else "")
         elif self.is_version_committed(version):
             return version
         else:
@@ -144,10 +149,16 @@ class HistoryStore:
                 .select(*[F.col(f.name).cast(f.dataType) for f in schemas.HISTORY.fields]))
 
     def read(self) -> DataFrame:
-        committed = self.loads.committed_versions()
+        names = self.loads.committed_names()
+        committed = sorted(names)
         base = self._base()
         if not committed:
             return base if base is not None else self.spark.createDataFrame([], schemas.HISTORY)
+        # A compacted load holds the whole history; earlier folders are not needed.
+        full = [v for v in committed if names[v].endswith(COMPACTED_SUFFIX)]
+        if full:
+            committed = [v for v in committed if v >= full[-1]]
+            base = None
         parts = [self.loads.read_version(v).where(~F.col("is_current")) for v in committed]
         parts.append(self.loads.read_version(committed[-1]).where(F.col("is_current")))
         if base is not None:
@@ -173,6 +184,16 @@ class HistoryStore:
         """The open versions only, from the newest committed load."""
         return self.read_tail().where(F.col("is_current"))
 
+    def compact(self) -> int:
+        """Commit the whole history as one load, so later reads start from it.
+
+        The folder is named as compacted before it is written, so it becomes a
+        compacted load exactly when its commit marker appears; a stopped compaction
+        is ignored like any other stopped write. Older folders are left in place.
+        """
+        return self.loads.commit(self.read(), partition_by=["is_current"],
+                                 suffix=COMPACTED_SUFFIX.lstrip("-"))
+
     def commit_load(self, stored_part: DataFrame, version: int | None = None) -> int:
         return self.loads.commit(stored_part.select(*schemas.HISTORY_COLUMNS),
                                  partition_by=["is_current"], version=version)

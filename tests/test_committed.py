@@ -39,3 +39,29 @@ def test_batch_table_keeps_one_attempt_per_batch(spark, tmp_dir):
     assert sorted(r.x for r in table.read(before=1).collect()) == [1, 2]
     assert [r.x for r in table.read_batch(1).collect()] == [3]
     assert table.latest_batch(before=5) == 1
+
+
+def test_compacted_history_reads_the_same_and_keeps_loading(spark, tmp_dir):
+    import datetime as dt
+
+    from test_rules import BASE_SALES, _sale, make_bundle
+
+    from dimflow.operators import scd2, star
+    from dimflow.plans.loads import load_snapshot
+    from dimflow.sources.committed import HistoryStore
+
+    def rows(store):
+        return sorted(tuple(r) for r in store.read().collect())
+
+    plain = HistoryStore(spark, os.path.join(tmp_dir, "plain"))
+    packed = HistoryStore(spark, os.path.join(tmp_dir, "packed"))
+    inputs = [BASE_SALES, [_sale(1, 8, "240.00"), BASE_SALES[1]], BASE_SALES]
+    for i, sales in enumerate(inputs):
+        snap = scd2.book_snapshot(star.build_wide(make_bundle(spark, sales=sales)))
+        for store in (plain, packed):
+            load_snapshot(store, snap, dt.datetime(2022, i + 1, 1))
+        if i == 1:
+            packed.compact()
+            assert rows(packed) == rows(plain)
+    assert rows(packed) == rows(plain)
+    assert len(rows(plain)) == 4
