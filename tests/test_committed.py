@@ -65,3 +65,28 @@ def test_compacted_history_reads_the_same_and_keeps_loading(spark, tmp_dir):
             assert rows(packed) == rows(plain)
     assert rows(packed) == rows(plain)
     assert len(rows(plain)) == 4
+
+
+def test_line_registry_keeps_only_the_horizon(spark, tmp_dir):
+    import datetime as dt
+
+    from dimflow import schemas
+    from dimflow.streaming.feed_stream import LineRegistry
+
+    registry = LineRegistry(spark, os.path.join(tmp_dir, "keys"), dt.timedelta(days=2))
+
+    def lines(name, day):
+        # Made-up delivered lines: one file line per delivery day.
+        row = (name, 2, dt.datetime(2024, 1, day, 1, 15)) + ("1",) * 8
+        return spark.createDataFrame([row], schemas.FEED)
+
+    first = registry.fresh_lines(lines("a.csv", 1), 0)
+    assert first.count() == 1
+    registry.record(first, 0)
+    again = registry.fresh_lines(lines("a.csv", 2), 1)
+    assert again.count() == 0
+    registry.record(again, 1)
+    later = registry.fresh_lines(lines("b.csv", 9), 2)
+    registry.record(later, 2)
+    kept = [r.file_name for r in registry.table.read().collect()]
+    assert kept == ["b.csv"]
