@@ -51,16 +51,19 @@ def run_log(folded: DataFrame) -> DataFrame:
 
 
 def run_log_from_events(events: DataFrame) -> DataFrame:
+    """Fold raw audit events into the run log."""
     return run_log(fold_events(events))
 
 
 def audit_duration(events: DataFrame) -> DataFrame:
+    """Whole-second durations of runs that have both a START and an END."""
     log = run_log_from_events(events)
     return (log.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
             .select("run_id", "start_time", "end_time", "duration_sec"))
 
 
 def open_runs(events: DataFrame) -> DataFrame:
+    """Runs with a START and no END, which read as still running."""
     folded = fold_events(events)
     return (folded.where((F.col("n_starts") > 0) & (F.col("n_ends") == 0))
             .select("run_id", F.col("start_pipeline").alias("pipeline_name"), "start_time"))
@@ -87,6 +90,7 @@ def error_head(message: str | Column = "error_message") -> Column:
 
 
 def failure_stage_summary(log: DataFrame) -> DataFrame:
+    """Failed runs per stage and first line of the error, with the latest failure time."""
     failed = log.where(F.col("status") == "FAILED").withColumn("error_head", error_head())
     return (failed.groupBy("fail_stage", "error_head")
             .agg(F.count(F.lit(1)).alias("failed_runs"), F.max("end_time").alias("last_failure")))

@@ -64,20 +64,24 @@ def clean_feed(feed: DataFrame) -> DataFrame:
 
 
 def kept_lines(cleaned: DataFrame) -> DataFrame:
+    """Typed lines without a rejection reason, in the typed sales layout."""
     return cleaned.where(F.size("reasons") == 0).select(*schemas.TYPED_FEED.fieldNames())
 
 
 def rejected_lines(cleaned: DataFrame) -> DataFrame:
+    """Typed lines with at least one rejection reason, reasons included."""
     return cleaned.where(F.size("reasons") > 0)
 
 
 def clean_dates(feed: DataFrame) -> DataFrame:
+    """Each distinct delivered date text with its parsed timestamp (null when not a date)."""
     texts = feed.where(F.col("published_text").isNotNull()).select("published_text").distinct()
     return texts.withColumn("published_at",
                             parse_day_first_timestamp(clean_text("published_text")))
 
 
 def clean_amounts(feed: DataFrame) -> DataFrame:
+    """Each distinct delivered amount text with its parsed decimal (null when it does not fit)."""
     texts = feed.where(F.col("amount_text").isNotNull()).select("amount_text").distinct()
     return texts.withColumn("sales_amount", parse_turkish_decimal(clean_text("amount_text")))
 
@@ -98,6 +102,7 @@ def file_summary(feed: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def late_lines(kept: DataFrame, max_delay_seconds: int = 7 * 86400) -> DataFrame:
+    """Kept lines delivered more than ``max_delay_seconds`` after their sale, with whole days late."""
     delay = micros_between("published_at", "loaded_at")
     return (kept.where(delay > F.lit(max_delay_seconds * 1_000_000))
             .select(*LINE_KEY, "published_at", "loaded_at",

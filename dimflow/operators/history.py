@@ -23,6 +23,7 @@ VALUE_COLUMNS = ("title", "author", "genre", "language", "unit_price")
 
 
 def valid_at(t: Column, start: Column = None, end: Column = None) -> Column:
+    """True for versions whose half-open interval [start, end) contains ``t``."""
     start = F.col("effective_from") if start is None else start
     end = F.col("effective_to") if end is None else end
     return (start <= t) & (end.isNull() | (t < end))
@@ -64,6 +65,7 @@ def latest_version_at_sale(sales: DataFrame, history: DataFrame, cols: tuple[str
 
 
 def version_counts_per_book(history: DataFrame) -> DataFrame:
+    """Versions, open versions and first and last start per book."""
     return history.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("is_current")).alias("open_versions"),
@@ -72,6 +74,7 @@ def version_counts_per_book(history: DataFrame) -> DataFrame:
 
 
 def price_hold_durations(history: DataFrame) -> DataFrame:
+    """Whole days each version held; null while it is open."""
     return history.select(
         "scd_id", "book_id", "unit_price",
         whole_days_between("effective_from", "effective_to").cast("int").alias("held_days"))
@@ -85,6 +88,7 @@ def current_book_dimension(history: DataFrame) -> DataFrame:
 
 
 def rehash(history: DataFrame) -> DataFrame:
+    """Stored digest against the digest recomputed from the stored values."""
     computed = record_hash(*schemas.TRACKED)
     return history.select(
         "scd_id", "book_id", F.col("record_hash").alias("stored_hash"),

@@ -113,6 +113,7 @@ def rejection_reason_counts(rejected: DataFrame) -> DataFrame:
 
 
 def negative_measure_rows(sales: DataFrame) -> DataFrame:
+    """Rows with negative units or amount, flagged by which test failed."""
     conds = rule_conditions()
     return (sales.withColumn("negative_units", conds["negative_units"])
             .withColumn("negative_amount", conds["negative_amount"])
@@ -127,6 +128,7 @@ def coercion_failures(sales: DataFrame) -> DataFrame:
 
 
 def fk_null_counts(sales: DataFrame) -> DataFrame:
+    """Rows with a null in each foreign key column, one row per column."""
     counts = sales.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in schemas.ID_COLUMNS])
     return counts.unpivot([], list(schemas.ID_COLUMNS), "column_name", "null_rows")
 

@@ -34,14 +34,17 @@ def period_totals(valid: DataFrame, lookups: dict[str, DataFrame],
 
 
 def year_key() -> dict[str, Column]:
+    """Period keys for yearly totals."""
     return {"year": F.year("published_at").cast("int")}
 
 
 def month_keys() -> dict[str, Column]:
+    """Period keys for monthly totals."""
     return {"year": F.year("published_at").cast("int"), "month": F.month("published_at").cast("int")}
 
 
 def day_key() -> dict[str, Column]:
+    """Period key for daily totals."""
     return {"sale_date": F.to_date("published_at")}
 
 
@@ -83,6 +86,7 @@ def author_revenue_rank(totals: DataFrame) -> DataFrame:
 
 
 def language_share_by_year(totals: DataFrame, languages: DataFrame) -> DataFrame:
+    """Share of each language in a year's revenue (``totals`` by year); null for a zero year."""
     per_lang = totals.groupBy("year", "language_id").agg(_revenue())
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
     share = F.when(year_total != 0, F.col("revenue").cast("double") / year_total.cast("double"))
@@ -92,6 +96,7 @@ def language_share_by_year(totals: DataFrame, languages: DataFrame) -> DataFrame
 
 
 def genre_yoy_growth(totals: DataFrame) -> DataFrame:
+    """Revenue per genre and year against the year before (``totals`` by year)."""
     per_year = totals.groupBy("genre_id", "year").agg(_revenue())
     prev = per_year.select("genre_id", (F.col("year") + 1).alias("year"),
                            F.col("revenue").alias("prev_revenue"))
@@ -102,6 +107,7 @@ def genre_yoy_growth(totals: DataFrame) -> DataFrame:
 
 
 def rolling_12m_book_revenue(totals: DataFrame) -> DataFrame:
+    """Monthly revenue per book and its trailing twelve calendar months (``totals`` by month)."""
     per_month = totals.groupBy("book_id", "year", "month").agg(_revenue())
     idx = F.col("year") * 12 + F.col("month") - 1
     trailing = Window.partitionBy("book_id").orderBy(idx).rangeBetween(-11, 0)
@@ -109,6 +115,7 @@ def rolling_12m_book_revenue(totals: DataFrame) -> DataFrame:
 
 
 def cumulative_author_units(totals: DataFrame) -> DataFrame:
+    """Units per author and day with the running total to date (``totals`` by day)."""
     per_day = totals.groupBy("author_id", "sale_date").agg(F.sum("units").cast("bigint").alias("units"))
     running = (Window.partitionBy("author_id").orderBy("sale_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -116,12 +123,14 @@ def cumulative_author_units(totals: DataFrame) -> DataFrame:
 
 
 def sales_rollup_year_month(totals: DataFrame) -> DataFrame:
+    """Totals by month, by year and overall (``totals`` by month)."""
     rolled = totals.rollup("year", "month").agg(*_sums(), F.grouping_id().alias("__g"))
     level = (F.when(F.col("__g") == 0, "month").when(F.col("__g") == 1, "year").otherwise("total"))
     return rolled.select(level.alias("level"), "year", "month", "sales", "units", "revenue")
 
 
 def sales_cube_language_genre(totals: DataFrame) -> DataFrame:
+    """Totals over every combination of language and genre with all subtotals."""
     cubed = totals.cube("language_id", "genre_id").agg(*_sums(), F.grouping_id().alias("rolled"))
     return cubed.select(F.col("rolled").cast("int"), "language_id", "genre_id", "sales", "units",
                         "revenue")

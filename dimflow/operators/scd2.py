@@ -35,6 +35,7 @@ def ts_literal(ts: dt.datetime | str | Column) -> Column:
 
 
 def add_record_hash(wide: DataFrame, algorithm: str = "md5") -> DataFrame:
+    """Adds the change-detection digest of the tracked columns."""
     return wide.withColumn("record_hash", record_hash(*schemas.TRACKED, algorithm=algorithm))
 
 
@@ -61,6 +62,7 @@ def book_snapshot(wide: DataFrame, algorithm: str = "md5") -> DataFrame:
 
 
 def current_versions(history: DataFrame) -> DataFrame:
+    """Key and digest of every open version."""
     return history.where(F.col("is_current")).select("scd_id", "book_id", "record_hash")
 
 
@@ -84,6 +86,7 @@ def classify(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def changed_keys(classified: DataFrame) -> DataFrame:
+    """Books whose open versions a load closes."""
     return classified.where(F.col("outcome") == "changed").select("book_id")
 
 

@@ -70,6 +70,7 @@ def base_sales(bundle: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_fact_sales(bundle: dict[str, DataFrame]) -> DataFrame:
+    """The sales fact: one row per base sale with its date key, amount and quantity."""
     return base_sales(bundle).select(
         "book_id", date_id("published_at").alias("date_id"), "sales_amount",
         F.col("units_sold").alias("quantity"))

@@ -41,6 +41,7 @@ LAST_LOAD = "2026-01-01 02:00:00"
 
 
 def monthly_run_times(first: str = FIRST_LOAD, last: str = LAST_LOAD) -> list[dt.datetime]:
+    """Run times on the same day and time of every month from ``first`` to ``last``."""
     start, end = dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last)
     times, t = [], start
     while t <= end:

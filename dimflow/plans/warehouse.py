@@ -27,6 +27,7 @@ RERUN_TS = "2026-02-01 02:00:00"
 
 
 def wide_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table as a lazy plan (not written)."""
     return star.build_wide(read_bundle(spark, folder))
 
 

@@ -9,6 +9,7 @@ from dimflow import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -44,10 +45,12 @@ def read_csv_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored type 2 book history."""
     return read_table(spark, folder, "book_history")
 
 
 def read_run_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The append-only audit events."""
     return read_table(spark, folder, "run_events")
 
 

@@ -104,5 +104,6 @@ class DailyRevenueSink:
 
 
 def start_daily_revenue(feed_stream: DataFrame, sink: DailyRevenueSink, checkpoint: str) -> StreamingQuery:
+    """Run the sink over the feed stream until the files present are processed."""
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -34,6 +34,7 @@ REJECTED = T.StructType(list(schemas.TYPED_FEED.fields) + [
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered feed files as a stream with the explicit all-text schema."""
     reader = spark.readStream.schema(schemas.FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -99,5 +100,6 @@ class FeedIngestSink:
 
 
 def start_feed_ingest(feed_stream: DataFrame, sink: FeedIngestSink, checkpoint: str) -> StreamingQuery:
+    """Run the sink over the feed stream until the files present are processed."""
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

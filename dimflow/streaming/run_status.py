@@ -17,6 +17,7 @@ from dimflow.sources.committed import VersionedTable
 
 
 def read_events_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Audit event files as a stream with the explicit event schema."""
     return spark.readStream.schema(schemas.RUN_EVENTS).parquet(path)
 
 
@@ -38,6 +39,7 @@ class RunLogSink:
 
 
 def start_run_status(events_stream: DataFrame, sink: RunLogSink, checkpoint: str) -> StreamingQuery:
+    """Fold events in Spark's state store and hand each batch's changed runs to the sink."""
     return (audit.fold_events(events_stream).writeStream.outputMode("update")
             .foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
