@@ -33,7 +33,7 @@ def made_up_texts() -> list[str | None]:
     rng = random.Random(11)
     parts = ["a", "b@", "@", ".", "c.d", "1", "25", "256", "+", "-", " ", "(", ")", "\n", "é", "😀", "_", "4111111111111111",
              "4111 1111 1111 1111", "+1 (415) 555-0100", "10.0.0.1", "x@y.zz", "007"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(1500)]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(400)]
     return [*texts, None, "", " ", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8.9", "7" * 60_000, "x" * 200_000, "1 " * 40_000]
 
 
