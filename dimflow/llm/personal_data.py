@@ -74,7 +74,12 @@ def _digits(found: Column) -> Column:
 
 
 def passes_luhn(digits: Column) -> Column:
-    """The checksum of payment cards: every second digit from the right counts twice."""
+    """The checksum of payment cards: every second digit from the right counts twice.
+
+    Digits after the 20th are not read; no card has as many.
+    """
+    digits = F.left(digits, F.lit(20))
+
     def add(total: Column, place: Column) -> Column:
         digit = F.substring(F.reverse(digits), place, F.lit(1)).cast("int")
         twice = F.when(place % 2 == 0, digit * 2 - F.when(digit > 4, 9).otherwise(0)).otherwise(digit)

@@ -239,6 +239,21 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, chunk: int =
             .mapInArrow(linked, "a long, b long").distinct())
 
 
+def fingerprint_classes(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, class, component_id) of the different fingerprints in ``rows``.
+
+    ``class`` is the smallest fingerprint reachable over links, ``component_id`` the
+    smallest ``doc_id`` there, null if no row of the class has one. Written out, so that a
+    join with a fingerprint that very many rows share can still be split.
+    """
+    own = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(fingerprint_links(own, max_bits)).withColumnRenamed("node", "fingerprint")
+    own = own.join(groups, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("class"), "first_id")
+    least = own.groupBy("class").agg(F.min("first_id").alias("component_id"))
+    return materialize(own.join(least, "class").select("fingerprint", "class", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``.
 
@@ -247,15 +262,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     no row there has an id. Equal fingerprints are compared once, however many rows have them.
     """
     rows = materialize(fingerprints(docs, ["doc_id"], shingle))
-    own = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(fingerprint_links(own, max_bits))
-    linked = groups.union(groups.select("component", "component").distinct()).join(
-        own, F.col("node") == F.col("fingerprint")).select("fingerprint", "component", "first_id")
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    linked = linked.join(least, "component").select("fingerprint", "least_id")
-    classes = own.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
-    return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(fingerprint_classes(rows, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_class(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: the smallest id of each class stays.
+
+    Of rows that repeat that id one stays; a class without ids keeps one row too.
+    """
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    rows = materialize(fingerprints(keyed, ["doc_id", "_text_hash"], shingle))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text_hash")).alias("first")
+    # Per fingerprint first: the join below then meets one row for each, however many texts share it.
+    chosen = (rows.groupBy("fingerprint").agg(first).select("fingerprint", F.col("first").alias("own"))
+              .join(fingerprint_classes(rows, max_bits), "fingerprint")
+              .groupBy("class").agg(F.min("own").alias("first")).select("first.doc_id", "first._text_hash"))
+    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_text_hash"] == chosen["_text_hash"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

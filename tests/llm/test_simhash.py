@@ -72,3 +72,14 @@ def test_fingerprints_and_classes_of_odd_rows(spark):
     assert {classes[i] for i in (3, 7, 9, None)} == {3}
     assert {classes[i] for i in (1, 2, 4)} == {1}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    text = "The quick brown fox jumps over the lazy dog and runs far away from the old red barn " * 6
+    rows = [(7, text), (3, text), (3, text), (None, text), (1, None), (2, ""), (None, "all alone here"), (5, "one"),
+            (5, "two")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component_id string")
+    kept = simhash.keep_one_per_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str((r.doc_id, r.text)) for r in kept.collect()) == sorted(
+        map(str, [(3, text), (1, None), (None, "all alone here"), (5, "one"), (5, "two")]))
