@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimflow.llm import words
 
 FILTER_BITS = 27
+BLOCK_BITS = 20
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -52,12 +53,21 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
 
     found = docs.select(words.text_bytes()).mapInArrow(hashes, "anchor long")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    bit = [F.shiftrightunsigned("anchor", 64 - FILTER_BITS), F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)]
-    cells = (often.select(F.explode(F.array(*bit)).alias("bit"))
-             .groupBy(F.shiftright("bit", 6).cast("int").alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas())
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
+    bits = F.array(F.shiftrightunsigned("anchor", 64 - FILTER_BITS), F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1))
+
+    def block(table: pa.Table) -> pa.Table:
+        flags = np.zeros(1 << BLOCK_BITS, np.uint8)
+        flags[table["bit"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = 1
+        packed = np.packbits(flags, bitorder="little").tobytes()
+        return pa.table({"block": table["block"].slice(0, 1), "bits": pa.array([packed], pa.binary())})
+
+    blocks = (often.select(F.explode(bits).alias("bit")).distinct()
+              .withColumn("block", F.shiftright("bit", BLOCK_BITS).cast("int"))
+              .groupBy("block").applyInArrow(block, "block int, bits binary"))
+    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in blocks.toLocalIterator():
+        at = row["block"] << (BLOCK_BITS - 3)
+        out[at:at + (1 << (BLOCK_BITS - 3))] = np.frombuffer(row["bits"], np.uint8)
     return out
 
 
@@ -65,5 +75,5 @@ def may_recur(bloom: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Whether each anchor hash is in the filter."""
     out = np.ones(len(anchor), bool)
     for bit in (anchor >> np.uint64(64 - FILTER_BITS), anchor & np.uint64((1 << FILTER_BITS) - 1)):
-        out &= (bloom[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        out &= (bloom[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return out

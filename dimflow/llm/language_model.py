@@ -144,7 +144,7 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
         head = pd.DataFrame({"word": [int(END.view(np.int64))], "n": [0]})
     own = np.where(np.arange(len(head)) < CLASSES - 1, np.arange(len(head)) + 1, 0)
     rest_tokens = tokens - int(head["n"][own > 0].sum())
-    rest_different = different - int((own > 0).sum())
+    rest_different = max(0, different - int((own > 0).sum()))
     word = head["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     word, count, own = word[order], head["n"].to_numpy(np.int64)[order], own[order].astype(np.int32)
@@ -195,8 +195,8 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, keep: list[s
                 c = np.where(known, m.word_class[at], 0)
                 log_count = np.log10(np.where(known, m.count[at], 0) + 1.0)
                 own = m.table[_before(c, to, end_class), c] + np.where(c == 0, log_count - rest_log, 0)
-                sums = [np.add.reduceat(x, to[:-1]) for x in
-                        ((log_count > 0).astype(np.int64), log_count - base_log, own)]
+                seen = (log_count > 0).astype(np.int64)
+                sums = [np.add.reduceat(x, to[:-1]) for x in (seen, log_count - base_log, own)]
                 rare = np.flatnonzero(~known)
                 n = len(to) - 1
                 yield pa.RecordBatch.from_arrays(

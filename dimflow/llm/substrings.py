@@ -22,6 +22,8 @@ from dimflow.session import materialize
 
 LENGTH = 200
 ANCHOR = 16
+#: Windows compared at a time.
+BLOCK = 1 << 20
 
 
 def _anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -45,26 +47,35 @@ def _slice_anchors(length: int):
     return lambda data, offsets: _anchored_windows(data, offsets, length)[4]
 
 
-def _repeated_in_groups(key: np.ndarray, contexts: list[bytes], lead: np.ndarray, length: int):
-    """For each context, which of its windows occur again among the contexts with the same key.
+def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, length: int):
+    """Windows of the contexts that occur again among contexts with the same key.
 
-    A window is told by its distance to the anchor and its hash.
+    Returns for all windows, context by context, whether they do, and where each context's
+    windows start. Only windows at the same distance to the anchor can be equal, so the
+    distances are taken a few at a time; equal contexts are looked at once.
     """
-    sizes = np.array([len(c) for c in contexts])
-    ends = np.cumsum(sizes)
-    data = np.frombuffer(b"".join(contexts), np.uint8)
-    n = sizes - length + 1
-    row = np.repeat(np.arange(len(sizes)), n)
-    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = (ends - sizes)[row] + step
-    h = words.span_hash(words.byte_sums(data), at, at + length)
-    h = words.mix(h ^ words.mix(key[row] + (lead[row] - step).astype(np.uint64)))
-    order = np.argsort(h, kind="stable")
-    same = h[order][1:] == h[order][:-1]
-    again = np.zeros(len(h), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
-    return row, step, again
+    ends = np.frombuffer(contexts.buffers()[1], np.int32, len(contexts) + 1, contexts.offset * 4).astype(np.int64)
+    sums = words.byte_sums(np.frombuffer(contexts.buffers()[2], np.uint8)[ends[0]:ends[-1]])
+    ends -= ends[0]
+    n = np.diff(ends) - length + 1
+    base = np.append(0, np.cumsum(n))
+    whole = words.mix(words.span_hash(sums, ends[:-1], ends[1:]) ^ words.mix(key + lead.astype(np.uint64)))
+    _, one, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    again = np.zeros(base[-1], bool)
+    width = max(1, BLOCK // len(one))
+    for near in range(0, length, width):
+        distance = np.arange(near, near + width)
+        step = lead[one][:, None] - distance[None, :]
+        row, at = np.nonzero((step >= 0) & (step < n[one][:, None]))
+        step, row = step[row, at], one[row]
+        begin = ends[row] + step
+        h = words.mix(words.span_hash(sums, begin, begin + length) ^ words.mix(key[row] + distance[at].astype(np.uint64)))
+        order = np.argsort(h)
+        same = np.flatnonzero(h[order][1:] == h[order][:-1])
+        again[base[row[order[same]]] + step[order[same]]] = True
+        again[base[row[order[same + 1]]] + step[order[same + 1]]] = True
+    source = np.repeat(base[:-1][one][which] - base[:-1], n)
+    return again[source + np.arange(base[-1])] | np.repeat(copies[which] > 1, n), base
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -91,14 +102,16 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(table: pa.Table) -> pa.RecordBatch:
-            row, step, again = _repeated_in_groups(
-                table["anchor"].to_numpy().view(np.uint64), table["context"].to_pylist(),
+            again, base = _repeated_in_groups(
+                table["anchor"].to_numpy().view(np.uint64), table["context"].combine_chunks(),
                 table["lead"].to_numpy().astype(np.int64), length)
-            edge = np.append(True, row[1:] != row[:-1])
-            begin = np.flatnonzero(again & (edge | np.append(True, ~again[:-1])))
-            end = np.flatnonzero(again & np.append(edge[1:] | ~again[1:], True)) + 1
-            rows = pa.array(row[begin])
-            first = table["first"].to_numpy()[row[begin]] + step[begin]
+            edge = np.zeros(len(again) + 1, bool)
+            edge[base] = True
+            begin = np.flatnonzero(again & (edge[:-1] | np.append(True, ~again[:-1])))
+            end = np.flatnonzero(again & (edge[1:] | np.append(~again[1:], True))) + 1
+            row = np.searchsorted(base, begin, "right") - 1
+            rows = pa.array(row)
+            first = table["first"].to_numpy()[row] + begin - base[row]
             return pa.RecordBatch.from_arrays(
                 [table["id"].combine_chunks().take(rows), table["text_hash"].combine_chunks().take(rows),
                  pa.array(first.astype(np.int32)), pa.array((end - begin).astype(np.int32))],
