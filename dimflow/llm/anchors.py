@@ -65,7 +65,7 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
               .withColumn("block", F.shiftright("bit", BLOCK_BITS).cast("int"))
               .groupBy("block").applyInArrow(block, "block int, bits binary"))
     out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():
         at = row["block"] << (BLOCK_BITS - 3)
         out[at:at + (1 << (BLOCK_BITS - 3))] = np.frombuffer(row["bits"], np.uint8)
     return out
@@ -77,3 +77,22 @@ def may_recur(bloom: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     for bit in (anchor >> np.uint64(64 - FILTER_BITS), anchor & np.uint64((1 << FILTER_BITS) - 1)):
         out &= (bloom[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return out
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 4096) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from batches sorted by ``key``, never with a part of a group."""
+    held = None  # rows of the group that may go on in the next batch
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        keys = table[key].to_numpy()
+        whole = int(np.flatnonzero(keys != keys[-1]).max(initial=-1)) + 1 if len(keys) else 0
+        at = 0
+        while at < whole:
+            stop = min(at + rows, whole)
+            stop = whole if stop == whole else int(np.searchsorted(keys[:whole], keys[stop - 1], "right"))
+            yield table.slice(at, stop - at).combine_chunks()
+            at = stop
+        held = table.slice(whole)
+    if held is not None and len(held):
+        yield held.combine_chunks()

@@ -59,17 +59,41 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for row, data, offsets in words.slices(batch.column(0)):
                 doc, start, h, anchor = _window_hashes(data, offsets, window)
-                used = anchors.may_recur(shared.value, anchor)
-                rows = pa.array(doc[used] + row)
+                used = np.flatnonzero(anchors.may_recur(shared.value, anchor))
+                doc, start, h, anchor = doc[used], start[used], h[used], anchor[used]
+                # Windows in a row with one anchor share a row.
+                fresh = np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(used) > 1) | (np.diff(doc) > 0))
+                at = np.flatnonzero(fresh[:len(used)])
+                rows = pa.array(doc[at] + row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(rows), batch.column(2).take(rows), pa.array(start[used].astype(np.int32)),
-                     pa.array(h[used].view(np.int64))], ["id", "text_hash", "start", "window"])
+                    [pa.array(anchor[at].view(np.int64)), batch.column(1).take(rows), batch.column(2).take(rows),
+                     pa.array(start[at].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.append(at, len(used)).astype(np.int32)),
+                                              pa.array(h.view(np.int64)))],
+                    ["anchor", "id", "text_hash", "first", "windows"])
 
     found = docs.select(words.text_bytes(), *row_key()).mapInArrow(
-        candidates, "id long, text_hash long, start int, window long")
-    place = F.struct("id", "text_hash", "start")
-    first = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (found.join(first.select("window", "first"), "window").where(place != F.col("first"))
+        candidates, "anchor long, id long, text_hash long, first int, windows array<long>")
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in anchors.whole_groups(batches, "anchor"):
+            windows = table["windows"].combine_chunks()
+            windows = windows.chunk(0) if isinstance(windows, pa.ChunkedArray) else windows
+            n = windows.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(n)), n)
+            h = windows.flatten().to_numpy()
+            # Rows come in the order of documents, so the first of equal windows is the one that stays.
+            _, one, which = np.unique(h, return_index=True, return_inverse=True)
+            ident, text = table["id"].to_numpy(), table["text_hash"].to_numpy()
+            start = table["first"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            first = one[which]
+            gone = (ident[row] != ident[row[first]]) | (text[row] != text[row[first]]) | (start != start[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ident[row[gone]]), pa.array(text[row[gone]]), pa.array(start[gone].astype(np.int32))],
+                ["id", "text_hash", "start"])
+
+    return (found.repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "first")
+            .mapInArrow(later, "id long, text_hash long, start int")
             .groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts")))
 
 

@@ -55,25 +55,34 @@ def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, l
     distances are taken a few at a time; equal contexts are looked at once.
     """
     ends = np.frombuffer(contexts.buffers()[1], np.int32, len(contexts) + 1, contexts.offset * 4).astype(np.int64)
-    sums = words.byte_sums(np.frombuffer(contexts.buffers()[2], np.uint8)[ends[0]:ends[-1]])
-    ends -= ends[0]
+    data = np.frombuffer(contexts.buffers()[2], np.uint8)
     n = np.diff(ends) - length + 1
     base = np.append(0, np.cumsum(n))
-    whole = words.mix(words.span_hash(sums, ends[:-1], ends[1:]) ^ words.mix(key + lead.astype(np.uint64)))
+    whole = np.array([hash(x.as_py()) for x in contexts], np.int64).view(np.uint64)
+    whole = words.mix(whole ^ words.mix(key + lead.astype(np.uint64)))
     _, one, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
     again = np.zeros(base[-1], bool)
     width = max(1, BLOCK // len(one))
     for near in range(0, length, width):
         distance = np.arange(near, near + width)
-        step = lead[one][:, None] - distance[None, :]
-        row, at = np.nonzero((step >= 0) & (step < n[one][:, None]))
-        step, row = step[row, at], one[row]
-        begin = ends[row] + step
-        h = words.mix(words.span_hash(sums, begin, begin + length) ^ words.mix(key[row] + distance[at].astype(np.uint64)))
+        hashes, places = [], []
+        for at in range(0, len(one), 2048):
+            some = one[at:at + 2048]
+            sizes = ends[some + 1] - ends[some]
+            to = np.cumsum(sizes)
+            sums = words.byte_sums(data[np.repeat(ends[some] - to + sizes, sizes) + np.arange(to[-1])])
+            step = lead[some][:, None] - distance[None, :]
+            row, which_distance = np.nonzero((step >= 0) & (step < n[some][:, None]))
+            step = step[row, which_distance]
+            begin = (to - sizes)[row] + step
+            told = words.mix(key[some][row] + distance[which_distance].astype(np.uint64))
+            hashes.append(words.mix(words.span_hash(sums, begin, begin + length) ^ told))
+            places.append(base[some[row]] + step)
+        h, place = np.concatenate(hashes), np.concatenate(places)
         order = np.argsort(h)
         same = np.flatnonzero(h[order][1:] == h[order][:-1])
-        again[base[row[order[same]]] + step[order[same]]] = True
-        again[base[row[order[same + 1]]] + step[order[same + 1]]] = True
+        again[place[order[same]]] = True
+        again[place[order[same + 1]]] = True
     source = np.repeat(base[:-1][one][which] - base[:-1], n)
     return again[source + np.arange(base[-1])] | np.repeat(copies[which] > 1, n), base
 
@@ -117,21 +126,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                  pa.array(first.astype(np.int32)), pa.array((end - begin).astype(np.int32))],
                 ["id", "text_hash", "first", "count"])
 
-        held = None  # rows of the anchor that may go on in the next batch
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            key = table["anchor"].to_numpy()
-            whole = int(np.flatnonzero(key != key[-1]).max(initial=-1)) + 1 if len(key) else 0
-            at = 0
-            while at < whole:  # pieces of whole groups, so that memory follows the largest group only
-                stop = min(at + 4096, whole)
-                stop = whole if stop == whole else int(np.searchsorted(key[:whole], key[stop - 1], "right"))
-                yield judged(table.slice(at, stop - at))
-                at = stop
-            held = table.slice(whole)
-        if held is not None and len(held):
-            yield judged(held)
+        for table in anchors.whole_groups(batches, "anchor"):
+            yield judged(table)
 
     return (found.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(runs, "id long, text_hash long, first int, count int")
