@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dimflow import schemas
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# The patterns end in \z because $ also matches before a final line end.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # d.M.yyyy, optionally followed by HH:mm; or ISO yyyy-MM-dd.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?: ([0-9]{2}):([0-9]{2}))?$"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?: ([0-9]{2}):([0-9]{2}))?\z"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Dots group thousands, the comma is the decimal mark.
-TURKISH_NUMBER_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$"
+TURKISH_NUMBER_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -67,7 +68,7 @@ def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
     """
     c = _col(c)
     integer_part = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9.]+)", 1), r"\.", "")
-    fraction = F.substring(F.regexp_extract(c, r",([0-9]+)$", 1), 1, 3)
+    fraction = F.substring(F.regexp_extract(c, r",([0-9]+)\z", 1), 1, 3)
     text = F.concat(integer_part, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
     value = F.round(text.try_cast("decimal(38,3)"), 2).try_cast(data_type)
     return F.when(c.rlike(TURKISH_NUMBER_PATTERN), value)
@@ -80,10 +81,10 @@ def coerce_timestamp(c: str | Column) -> Column:
 
 def coerce_whole_number(c: str | Column, data_type: str = "bigint") -> Column:
     """A whole number; fractional, non-numeric or out-of-range values become null."""
-    value = _col(c).try_cast("decimal(38,6)")
+    value = _col(c).try_cast("decimal(38,18)")
     return F.when(value == F.floor(value), value.try_cast(data_type))
 
 
 def coerce_money(c: str | Column, data_type=schemas.MONEY) -> Column:
     """A number rounded half away from zero to cents; non-numeric values become null."""
-    return F.round(_col(c).try_cast("decimal(38,6)"), 2).try_cast(data_type)
+    return F.round(_col(c).try_cast("decimal(38,18)"), 2).try_cast(data_type)

@@ -323,18 +323,17 @@ def _message(gate, missing_tables, missing_columns, detail, bundle) -> str:
         return f"missing columns: {', '.join(missing_columns)}"
     if gate == "not_null":
         cols = [c for c in schemas.ID_COLUMNS if detail.get(f"null_{c}")]
-        return f"book_sales.{cols[0]} contains NULL ({detail['not_null']} rows)"
+        return f"{detail['not_null']} sales lack a key, first in column {cols[0]}"
     if gate == "unique_key":
         sample = ", ".join(f"(book_id={r.book_id}, published_at={r.published_at}, rows={r.occurrences})"
                            for r in duplicate_key_sample(bundle[schemas.SALES_TABLE]).collect())
-        return (f"book_sales has {detail['unique_key']} duplicated (book_id, published_at) pairs; "
-                f"first ones: {sample}")
+        return (f"{detail['unique_key']} books were sold more than once at one instant, among them {sample}")
     if gate == "non_negative":
         col = "units_sold" if detail.get("neg_units_sold") else "sales_amount"
-        return f"book_sales.{col} contains negative values"
+        return f"sales below zero in column {col}"
     if gate == "coercion":
         col = next(c for c in ("published_at", "units_sold", "sales_amount") if detail.get(f"null_{c}"))
-        return f"book_sales.{col} contains invalid values"
+        return f"sales without a readable {col}"
     return "wide output is not one row per (book_id, published_at)"
 
 

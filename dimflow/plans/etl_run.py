@@ -26,7 +26,7 @@ from dimflow.sources.tables import read_bundle, table_path
 
 log = logging.getLogger(__name__)
 
-PIPELINE_NAME = "book_analytics_scd2"
+PIPELINE_NAME = "book_dimension_load"
 DEFAULT_RUN_TS = "2026-01-01 02:00:00"
 
 

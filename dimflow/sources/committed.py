@@ -74,6 +74,11 @@ class VersionedTable:
         return any(fs.is_committed(self.spark, f"{self.root}/{name}")
                    for v, name in self._folders() if v == version and name.split("-", 1)[0] == prefix)
 
+    def is_labelled_committed(self, label: str) -> bool:
+        """Whether a version committed under ``label`` exists, whatever its number."""
+        return any(name.endswith(f"-{label}") and fs.is_committed(self.spark, f"{self.root}/{name}")
+                   for _, name in self._folders())
+
     def exists(self) -> bool:
         return bool(self._committed())
 
@@ -194,9 +199,10 @@ class HistoryStore:
         return self.loads.commit(self.read(), partition_by=["is_current"],
                                  suffix=COMPACTED_SUFFIX.lstrip("-"))
 
-    def commit_load(self, stored_part: DataFrame, version: int | None = None) -> int:
+    def commit_load(self, stored_part: DataFrame, version: int | None = None, label: str | None = None) -> int:
+        """Commit one load; ``label`` marks it as the work of one stream batch."""
         return self.loads.commit(stored_part.select(*schemas.HISTORY_COLUMNS),
-                                 partition_by=["is_current"], version=version)
+                                 partition_by=["is_current"], version=version, suffix=label)
 
 
 class AuditLog:

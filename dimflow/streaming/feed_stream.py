@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dimflow import schemas
 from dimflow.operators import feed as fd
 from dimflow.session import materialize
+from dimflow.sources import fs
 from dimflow.sources.committed import VersionedTable
 from dimflow.streaming.state import BatchTable
 
@@ -99,7 +100,14 @@ class FeedIngestSink:
         return self.sales.read().select(*schemas.TYPED_FEED.fieldNames())
 
 
+def refuse_new_checkpoint(spark: SparkSession, checkpoint: str, has_output: bool) -> None:
+    """Raise if a stream would count its batches from 0 again over output that it already has."""
+    if has_output and not fs.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{checkpoint} is new, but the output holds batches of another checkpoint")
+
+
 def start_feed_ingest(feed_stream: DataFrame, sink: FeedIngestSink, checkpoint: str) -> StreamingQuery:
     """Run the sink over the feed stream until the files present are processed."""
+    refuse_new_checkpoint(sink.spark, checkpoint, sink.registry.table.exists())
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -11,7 +11,7 @@ run time; a snapshot whose hash differs from the element before it becomes a new
 version, and each version is closed when the next one starts. This equals
 merging the deliveries one by one when every book has at most one open version,
 which holds for histories this stream builds. The whole batch commits as one
-load whose number is tied to the batch, so a repeated batch is applied once.
+load labelled with the batch, so a repeated batch is applied once.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from dimflow.operators.ids import assign_dense_ids
 from dimflow.operators.star import join_star
 from dimflow.session import materialize
 from dimflow.sources.committed import HistoryStore
-from dimflow.streaming.feed_stream import LineRegistry
+from dimflow.streaming.feed_stream import LineRegistry, refuse_new_checkpoint
 
 
 def delivery_snapshots(kept: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -84,15 +84,17 @@ class Scd2StreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(self.registry.fresh_lines(batch, batch_id))
-        if self.store.loads.is_version_committed(batch_id + 1):
+        label = f"batch{batch_id}"
+        if self.store.loads.is_labelled_committed(label):
             self.registry.record(fresh, batch_id)
             return
         kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
         snapshots = delivery_snapshots(kept, self.lookups)
         tail = self.store.read_tail()
         stored = apply_loads(tail.where(F.col("is_current")), snapshots, scd2.max_scd_id(tail))
-        # History and stream progress commit together: load number = batch + 1.
-        self.store.commit_load(stored, version=batch_id + 1)
+        # History and stream progress commit together. The batch is told by its label, not by
+        # the load's number, because compactions and other loads take numbers too.
+        self.store.commit_load(stored, label=label)
         self.registry.record(fresh, batch_id)
 
     def result(self) -> DataFrame:
@@ -100,6 +102,10 @@ class Scd2StreamSink:
 
 
 def start_scd2_stream(feed_stream: DataFrame, sink: Scd2StreamSink, checkpoint: str) -> StreamingQuery:
-    """Run the sink over the feed stream until the files present are processed."""
+    """Run the sink over the feed stream until the files present are processed.
+
+    A new checkpoint counts batches from 0 again, so it is refused over existing output.
+    """
+    refuse_new_checkpoint(sink.spark, checkpoint, sink.store.loads.is_labelled_committed("batch0"))
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

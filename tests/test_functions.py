@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 
+from dimflow.functions import cleaning
 from dimflow.functions.hashing import record_hash
 from dimflow.functions.money import unit_price
 from dimflow.functions.text import clean_name, match_key
@@ -73,3 +74,14 @@ def test_name_keys(spark):
     assert got[4].c is None and got[5].c is None
     assert df.select(clean_name(clean_name("n")).alias("c")).collect() == \
         df.select(clean_name("n").alias("c")).collect()
+
+
+def test_line_ends_and_rounding_of_delivered_numbers(spark):
+    rows = [("1.234,50", "1.2349999999", "12"), ("1.234,50\r", "1.235", "1.0000001"), ("1.234,50\n", "x", "7\n")]
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(
+        cleaning.parse_turkish_decimal("a"), cleaning.coerce_money("b"), cleaning.coerce_whole_number("c"),
+        cleaning.parse_integer("c")).collect()
+    assert [r[0] for r in got] == [Decimal("1234.50"), None, None]
+    assert [r[1] for r in got] == [Decimal("1.23"), Decimal("1.24"), None]
+    assert [r[2] for r in got][:2] == [12, None]
+    assert [r[3] for r in got] == [12, None, None]
