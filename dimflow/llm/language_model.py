@@ -29,7 +29,7 @@ from dimflow.llm.toxicity import in_fold
 from dimflow.session import materialize
 
 CLASSES = 2048
-HEAD = 1_000_000
+HEAD = 1 << 17
 DIMENSIONS = 32
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -139,7 +139,7 @@ def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
 
     counts = materialize(texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow().to_pandas()
     if head.empty:
         head = pd.DataFrame({"word": [int(END.view(np.int64))], "n": [0]})
     own = np.where(np.arange(len(head)) < CLASSES - 1, np.arange(len(head)) + 1, 0)
