@@ -49,19 +49,48 @@ def versions_at_sale(sales: DataFrame, history: DataFrame, cols: tuple[str, ...]
     return sales.join(h, cond, how).drop("__h_book", "__h_from", "__h_to")
 
 
+def disjoint_versions(history: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Intervals per book that do not overlap, each with the valid version of largest ``scd_id``.
+
+    Returns book_id, effective_from, effective_to and ``__v``, a struct of scd_id and
+    ``cols``. A book has at most one version per load, which bounds its list.
+    """
+    version = F.struct("scd_id", *cols, F.col("effective_from").alias("__from"), F.col("effective_to").alias("__to"))
+    books = history.groupBy("book_id").agg(F.collect_list(version).alias("__all"))
+    edges = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform(
+        "__all", lambda v: F.array(v["__from"], v["__to"]))))))
+
+    def piece(start: Column, i: Column) -> Column:
+        valid = F.filter("__all", lambda v: valid_at(start, v["__from"], v["__to"]))
+        return F.struct(start.alias("effective_from"), F.get("__edges", i + 1).alias("effective_to"),
+                        F.array_max(valid).alias("__v"))
+
+    return (books.withColumn("__edges", edges).select("book_id", F.inline(F.transform("__edges", piece)))
+            .where(F.col("__v").isNotNull()))
+
+
 def latest_version_at_sale(sales: DataFrame, history: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Each sale (unique on book and instant) with the valid version of largest ``scd_id``.
+    """Each sale with the valid version of largest ``scd_id``.
 
-    A sale with no valid version keeps null version columns.
+    A sale with no valid version keeps null version columns. Sales meet intervals that do
+    not overlap, so they are not grouped again and a hot book's join can be split.
     """
     keep = tuple(c for c in cols if c != "scd_id")
-    paired = versions_at_sale(sales, history, ("scd_id",) + keep)
-    sale_cols = [c for c in sales.columns if c not in schemas.GRAIN]
-    best = F.max_by(F.struct(*[F.col(c) for c in ("scd_id",) + keep]), F.col("scd_id"))
-    picked = paired.groupBy(*schemas.GRAIN).agg(
-        *[F.first(c).alias(c) for c in sale_cols], best.alias("__v"))
-    return picked.select(*schemas.GRAIN, *sale_cols,
-                         *[F.col(f"__v.{c}").alias(c) for c in ("scd_id",) + keep])
+    paired = versions_at_sale(sales, disjoint_versions(history, keep), ("__v",))
+    return paired.select(*sales.columns, *[F.col(f"__v.{c}").alias(c) for c in ("scd_id",) + keep])
+
+
+def rolled_back(history: DataFrame, cut) -> DataFrame:
+    """The history as it was after the last load up to ``cut``.
+
+    Versions that start later are gone and those closed later are open again; every other
+    row stays as stored.
+    """
+    t = ts_literal(cut)
+    reopened = F.coalesce(F.col("effective_to") > t, F.lit(False))
+    kept = history.where(F.coalesce(F.col("effective_from") <= t, F.lit(True)))
+    return kept.withColumns({"effective_to": F.when(~reopened, F.col("effective_to")),
+                             "is_current": reopened | F.col("is_current")})
 
 
 def version_counts_per_book(history: DataFrame) -> DataFrame:

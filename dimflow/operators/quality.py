@@ -92,12 +92,14 @@ def with_reasons(sales: DataFrame) -> DataFrame:
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:
-    """Rows with all ids, date and measures present, measures not negative, and a unique pair."""
-    conds = rule_conditions()
-    broken = reduce(lambda a, b: a | b, conds.values())
-    clean = sales.where(~broken)
-    return null_safe_join(clean, duplicate_pairs(sales).select(*schemas.GRAIN), schemas.GRAIN,
-                          "left_anti")
+    """Rows with all ids, date and measures present, measures not negative, and a unique pair.
+
+    One grouping by pair finds them: a pair that one row holds gives back that row.
+    """
+    broken = reduce(lambda a, b: a | b, rule_conditions().values())
+    others = [F.first(c).alias(c) for c in sales.columns if c not in schemas.GRAIN]
+    pairs = sales.groupBy(*schemas.GRAIN).agg(F.count(F.lit(1)).alias("__rows"), *others)
+    return pairs.where((F.col("__rows") == 1) & ~broken).select(*sales.columns)
 
 
 def reject_invalid_rows(sales: DataFrame) -> DataFrame:
@@ -204,7 +206,8 @@ def lookup_duplicate_keys(lookups: dict[str, DataFrame]) -> DataFrame:
 def _as_text(c: Column, data_type) -> Column:
     name = data_type.typeName()
     if name.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        # A cast keeps the wall clock; date_format would pass through the session's zone.
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 
@@ -222,7 +225,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         v = F.col("v")
         parts.append(per_value.agg(
             F.lit(fld.name).alias("column_name"),
-            F.sum("n").cast("long").alias("n_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
             F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
             F.count(v).alias("distinct_values"),
             _as_text(F.min(v), fld.dataType).alias("min_value"),

@@ -90,6 +90,29 @@ def changed_keys(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "changed").select("book_id")
 
 
+class RepeatedBooksError(ValueError):
+    """A snapshot holds books more than once; ``books`` has their rows and different digests."""
+
+    def __init__(self, examples: list[int], books: DataFrame):
+        super().__init__(f"the snapshot repeats books, among them {', '.join(map(str, examples))}")
+        self.books = books
+
+
+def repeated_books(snapshot: DataFrame) -> DataFrame:
+    """Books that several snapshot rows hold, with those rows and their different digests."""
+    return (snapshot.groupBy("book_id", "record_hash").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("book_id").agg(F.sum("n").alias("snapshot_rows"), F.count("record_hash").alias("distinct_hashes"))
+            .where(F.col("snapshot_rows") > 1))
+
+
+def refuse_repeated_books(snapshot: DataFrame) -> None:
+    """Raise ``RepeatedBooksError`` if a book has several rows: one load opens one version a book."""
+    books = repeated_books(snapshot)
+    examples = [r.book_id for r in books.orderBy("book_id").limit(5).collect()]
+    if examples:
+        raise RepeatedBooksError(examples, books)
+
+
 def expire(history: DataFrame, keys: DataFrame, run_ts) -> DataFrame:
     """Close the current rows of ``keys`` at the run time; every other row is unchanged."""
     marked = history.join(keys.select("book_id", F.lit(True).alias("__close")), "book_id", "left")
@@ -145,13 +168,15 @@ def merge(history: DataFrame, snapshot: DataFrame, run_ts, current: DataFrame |
     never joined or shuffled. ``current`` (the open versions) and ``id_source`` (rows
     holding the largest id) may be given when the caller keeps them apart from the
     whole history. The classification (one row per snapshot book) is checkpointed
-    once because the expiry, the inserts and the counts all read it.
+    once because the expiry, the inserts and the counts all read it. A snapshot with
+    several rows for a book is refused as a whole.
     """
     history = history.select(*schemas.HISTORY_COLUMNS)
     if current is None:
         current = history.where(F.col("is_current"))
     closed = history.where(~F.col("is_current"))
     classified = materialize(classify(current.select(*schemas.HISTORY_COLUMNS), snapshot))
+    refuse_repeated_books(classified)
     expired = expire(current.select(*schemas.HISTORY_COLUMNS), changed_keys(classified), run_ts)
     inserted = versions_to_insert(classified, history if id_source is None else id_source, run_ts)
     # A committed load stores every version that was open before it: still open,

@@ -22,7 +22,7 @@ from dimflow.operators import audit, quality, scd2, star
 from dimflow.plans.loads import load_snapshot
 from dimflow.session import materialize, work_dir
 from dimflow.sources.committed import AuditLog, HistoryStore, VersionedTable
-from dimflow.sources.tables import read_bundle, table_path
+from dimflow.sources.tables import read_present_bundle, table_path
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +116,7 @@ def book_etl_run(spark: SparkSession, folder: str, pipeline_name: str = PIPELINE
     folder itself is never written.
     """
     store, audit_log, root = _workspace(spark, folder, "book_etl_run")
-    run = BookEtlRun(spark, lambda: read_bundle(spark, folder), store, audit_log,
+    run = BookEtlRun(spark, lambda: read_present_bundle(spark, folder), store, audit_log,
                      pipeline_name, run_ts)
     try:
         run.run()
@@ -130,7 +130,7 @@ def book_etl_run_quarantine(spark: SparkSession, folder: str, pipeline_name: str
     """The run with invalid rows quarantined instead of stopping it; returns the new history."""
     store, audit_log, root = _workspace(spark, folder, "book_etl_run_quarantine")
     quarantine = VersionedTable(spark, f"{root}/sales_quarantine")
-    run = BookEtlRun(spark, lambda: read_bundle(spark, folder), store, audit_log,
+    run = BookEtlRun(spark, lambda: read_present_bundle(spark, folder), store, audit_log,
                      pipeline_name, run_ts, quarantine=quarantine)
     run.run()
     return store.read()

@@ -9,7 +9,7 @@ from dimflow import schemas
 from dimflow.functions import text
 from dimflow.operators import quality
 from dimflow.plans.publish import publish
-from dimflow.sources.tables import read_bundle, read_table
+from dimflow.sources.tables import read_bundle, read_present_bundle, read_table
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def validate_sales_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Every input gate with its violations, in firing order, marking the one that stops a run."""
-    return quality.gate_report(spark, read_bundle(spark, folder))
+    return quality.gate_report(spark, read_present_bundle(spark, folder))
 
 
 _GATE_ROWS = """(VALUES (1, 'required_tables'), (2, 'required_columns'), (3, 'not_null'),

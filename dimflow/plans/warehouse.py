@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow import schemas
-from dimflow.operators import scd2, star
+from dimflow.operators import quality, scd2, star
+from dimflow.operators.history import rolled_back
 from dimflow.plans.sql_fragments import (
     BASE_SALES_CTE, CLASSIFIED_CTE, SNAPSHOT_CTE, WIDE_CTE, md5_sql, sha256_sql,
     unit_price_sql, upserted_history_sql,
@@ -101,7 +102,9 @@ FROM wide"""
 
 def book_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One latest wide row per book, hashed: the input of a dimension load."""
-    return scd2.book_snapshot(wide_sales(spark, folder))
+    bundle = read_bundle(spark, folder)
+    valid = quality.valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    return scd2.book_snapshot(star.build_wide(bundle, star.latest_sales(valid)))
 
 
 BOOK_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + "\nSELECT * FROM snap"
@@ -208,3 +211,31 @@ def scd2_idempotent_rerun(spark: SparkSession, folder: str, run_ts: str = DEFAUL
 
 
 SCD2_IDEMPOTENT_RERUN_SQL = SCD2_UPSERT_SQL
+
+
+def refuse_repeated_snapshot_books(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Offer the whole wide table as a snapshot; return the repeated books for which the load refuses it."""
+    store = _store(spark, folder, "refuse_repeated_snapshot_books")
+    snapshot = scd2.add_record_hash(wide_sales(spark, folder)).select(*schemas.SNAPSHOT.fieldNames())
+    try:
+        load_snapshot(store, snapshot, run_ts)
+    except scd2.RepeatedBooksError as refused:
+        return refused.books
+    return scd2.repeated_books(snapshot)
+
+
+REFUSE_REPEATED_SNAPSHOT_BOOKS_SQL = "WITH " + WIDE_CTE + f"""
+SELECT book_id, count(*) AS snapshot_rows, count(DISTINCT {md5_sql()}) AS distinct_hashes
+FROM wide GROUP BY book_id HAVING count(*) > 1"""
+
+
+def rollback_history_load(spark: SparkSession, folder: str, cut: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Undo every load after ``cut``: write the history as it was then, and read it back."""
+    return publish(spark, "book_history", rolled_back(read_history(spark, folder), cut))
+
+
+ROLLBACK_HISTORY_LOAD_SQL = """
+SELECT scd_id, book_id, title, author, genre, language, unit_price, record_hash, effective_from,
+       CASE WHEN effective_to > TIMESTAMP '2025-07-01' THEN NULL ELSE effective_to END AS effective_to,
+       coalesce(effective_to > TIMESTAMP '2025-07-01', false) OR is_current AS is_current
+FROM book_history WHERE effective_from IS NULL OR effective_from <= TIMESTAMP '2025-07-01'"""

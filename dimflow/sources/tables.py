@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimflow import schemas
+from dimflow.sources import fs
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,6 +25,12 @@ def read_bundle(spark: SparkSession, folder: str,
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def read_present_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The bundle's tables that exist, so that the gates can report the missing ones."""
+    return read_bundle(spark, folder, tuple(
+        t for t in schemas.BUNDLE_TABLES if fs.exists(spark, table_path(folder, t))))
+
+
 def read_csv_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five tables from ``<name>.csv`` folders in the semicolon dialect.
 

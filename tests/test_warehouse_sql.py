@@ -23,6 +23,8 @@ CASES = [
     (w.scd2_counts, w.SCD2_COUNTS_SQL),
     (w.scd2_upsert, w.SCD2_UPSERT_SQL),
     (w.scd2_idempotent_rerun, w.SCD2_IDEMPOTENT_RERUN_SQL),
+    (w.refuse_repeated_snapshot_books, w.REFUSE_REPEATED_SNAPSHOT_BOOKS_SQL),
+    (w.rollback_history_load, w.ROLLBACK_HISTORY_LOAD_SQL),
 ]
 
 
