@@ -5,6 +5,10 @@ strings are parsed alike. Only anchors that recur are looked at again: each goes
 the bytes around it, to the group of its hash. There the windows around all its
 occurrences are sorted, which puts equal strings side by side as a suffix array does,
 and every string with an equal neighbour is repeated.
+
+Equal surroundings of an anchor are one phrase. A task sends a phrase on twice at most,
+however often it meets it, so a passage that very many texts share is a few rows in its
+group; what is found for a phrase then goes back to all its places by a join.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ LENGTH = 200
 ANCHOR = 16
 #: Windows compared at a time.
 BLOCK = 1 << 20
+#: Phrases that a task remembers to have sent; it starts afresh beyond that.
+REMEMBERED = 1 << 19
 
 
 def _anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -47,20 +53,40 @@ def _slice_anchors(length: int):
     return lambda data, offsets: _anchored_windows(data, offsets, length)[4]
 
 
-def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, length: int):
+def _recurring_phrases(data: np.ndarray, offsets: np.ndarray, length: int, bloom: np.ndarray):
+    """Runs of windows whose anchor may recur: document, first window, windows, lead to the anchor, anchor, phrase."""
+    found = _anchored_windows(data, offsets, length)
+    used = np.flatnonzero(anchors.may_recur(bloom, found[4]))
+    doc, first, count, place, anchor = (x[used] for x in found)
+    lead = place - first
+    content = words.span_hash(words.byte_sums(data), first, first + count + length - 1)
+    return doc, first, count, lead, anchor, words.mix(content ^ words.mix(anchor + lead.astype(np.uint64)))
+
+
+def _unsent(phrase: np.ndarray, sent: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to send on so that each phrase goes out for two occurrences at most, and the occurrences each stands for."""
+    if len(sent) > REMEMBERED:
+        sent.clear()
+    keys, one, copies = np.unique(phrase, return_index=True, return_counts=True)
+    before = np.array([sent.get(k, 0) for k in keys.tolist()], np.int64)
+    times = np.minimum(copies, 2 - before)
+    sent.update(zip(keys.tolist(), (before + times).tolist(), strict=True))
+    return one[times > 0], times[times > 0]
+
+
+def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, phrase: np.ndarray, times: np.ndarray,
+                        length: int):
     """Windows of the contexts that occur again among contexts with the same key.
 
     Returns for all windows, context by context, whether they do, and where each context's
     windows start. Only windows at the same distance to the anchor can be equal, so the
-    distances are taken a few at a time; equal contexts are looked at once.
+    distances are taken a few at a time. Of contexts with equal phrases only one is marked.
     """
     ends = np.frombuffer(contexts.buffers()[1], np.int32, len(contexts) + 1, contexts.offset * 4).astype(np.int64)
     data = np.frombuffer(contexts.buffers()[2], np.uint8)
     n = np.diff(ends) - length + 1
     base = np.append(0, np.cumsum(n))
-    whole = np.array([hash(x.as_py()) for x in contexts], np.int64).view(np.uint64)
-    whole = words.mix(whole ^ words.mix(key + lead.astype(np.uint64)))
-    _, one, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    _, one, which = np.unique(phrase, return_index=True, return_inverse=True)
     again = np.zeros(base[-1], bool)
     width = max(1, BLOCK // len(one))
     for near in range(0, length, width):
@@ -83,8 +109,9 @@ def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, l
         same = np.flatnonzero(h[order][1:] == h[order][:-1])
         again[place[order[same]]] = True
         again[place[order[same + 1]]] = True
-    source = np.repeat(base[:-1][one][which] - base[:-1], n)
-    return again[source + np.arange(base[-1])] | np.repeat(copies[which] > 1, n), base
+    whole = np.zeros(len(n), bool)
+    whole[one] = np.bincount(which, times) > 1
+    return again | np.repeat(whole, n), base
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -92,46 +119,50 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(anchors.recurring_filter(docs, _slice_anchors(length)))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[int, int] = {}
         for batch in batches:
-            for row, data, offsets in words.slices(batch.column(0)):
-                doc, first, count, place, h = _anchored_windows(data, offsets, length)
-                used = np.flatnonzero(anchors.may_recur(shared.value, h))
-                doc, first, count, place = doc[used], first[used], count[used], place[used]
+            for _, data, offsets in words.slices(batch.column(0)):
+                _, first, count, lead, anchor, phrase = _recurring_phrases(data, offsets, length, shared.value)
+                at, times = _unsent(phrase, sent)
                 text = data.tobytes()
-                parts = [text[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist(), strict=True)]
-                rows = pa.array(doc + row)
+                parts = [text[a:b] for a, b in
+                         zip(first[at].tolist(), (first + count + length - 1)[at].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h[used].view(np.int64)), pa.array(parts, pa.binary()),
-                     pa.array((place - first).astype(np.int32)), batch.column(1).take(rows), batch.column(2).take(rows),
-                     pa.array((first - offsets[doc]).astype(np.int32))],
-                    ["anchor", "context", "lead", "id", "text_hash", "first"])
+                    [pa.array(anchor[at].view(np.int64)), pa.array(parts, pa.binary()), pa.array(lead[at].astype(np.int32)),
+                     pa.array(phrase[at].view(np.int64)), pa.array(times.astype(np.int32))],
+                    ["anchor", "context", "lead", "phrase", "times"])
 
-    found = docs.select(words.text_bytes(), *row_key()).mapInArrow(
-        contexts, "anchor long, context binary, lead int, id long, text_hash long, first int")
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in words.slices(batch.column(0)):
+                doc, first, _, _, _, phrase = _recurring_phrases(data, offsets, length, shared.value)
+                rows = pa.array(doc + row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(phrase.view(np.int64)), batch.column(1).take(rows), batch.column(2).take(rows),
+                     pa.array((first - offsets[doc]).astype(np.int32))], ["phrase", "id", "text_hash", "first"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def judged(table: pa.Table) -> pa.RecordBatch:
+        for table in anchors.whole_groups(batches, "anchor"):
+            phrase = table["phrase"].to_numpy()
             again, base = _repeated_in_groups(
                 table["anchor"].to_numpy().view(np.uint64), table["context"].combine_chunks(),
-                table["lead"].to_numpy().astype(np.int64), length)
+                table["lead"].to_numpy().astype(np.int64), phrase, table["times"].to_numpy(), length)
             edge = np.zeros(len(again) + 1, bool)
             edge[base] = True
             begin = np.flatnonzero(again & (edge[:-1] | np.append(True, ~again[:-1])))
             end = np.flatnonzero(again & (edge[1:] | np.append(~again[1:], True))) + 1
             row = np.searchsorted(base, begin, "right") - 1
-            rows = pa.array(row)
-            first = table["first"].to_numpy()[row] + begin - base[row]
-            return pa.RecordBatch.from_arrays(
-                [table["id"].combine_chunks().take(rows), table["text_hash"].combine_chunks().take(rows),
-                 pa.array(first.astype(np.int32)), pa.array((end - begin).astype(np.int32))],
-                ["id", "text_hash", "first", "count"])
-
-        for table in anchors.whole_groups(batches, "anchor"):
-            yield judged(table)
-
-    return (found.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(runs, "id long, text_hash long, first int, count int")
-            .groupBy("id", "text_hash").agg(F.collect_list(F.struct("first", "count")).alias("runs")))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(phrase[row]), pa.array((begin - base[row]).astype(np.int32)),
+                 pa.array((end - begin).astype(np.int32))], ["phrase", "skip", "count"])
+
+    texts = docs.select(words.text_bytes(), *row_key())
+    repeated = (texts.select("text").mapInArrow(contexts, "anchor long, context binary, lead int, phrase long, times int")
+                .repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(runs, "phrase long, skip int, count int"))
+    return (texts.mapInArrow(places, "phrase long, id long, text_hash long, first int").join(repeated, "phrase")
+            .groupBy("id", "text_hash")
+            .agg(F.collect_set(F.struct((F.col("first") + F.col("skip")).alias("first"), "count")).alias("runs")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
