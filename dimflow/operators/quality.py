@@ -326,7 +326,7 @@ def _message(gate, missing_tables, missing_columns, detail, bundle) -> str:
         return f"missing columns: {', '.join(missing_columns)}"
     if gate == "not_null":
         cols = [c for c in schemas.ID_COLUMNS if detail.get(f"null_{c}")]
-        return f"{detail['not_null']} sales lack a key, first in column {cols[0]}"
+        return f"{detail['not_null']} sales lack a key, first in column {schemas.SALES_TABLE}.{cols[0]}"
     if gate == "unique_key":
         sample = ", ".join(f"(book_id={r.book_id}, published_at={r.published_at}, rows={r.occurrences})"
                            for r in duplicate_key_sample(bundle[schemas.SALES_TABLE]).collect())
