@@ -22,25 +22,26 @@ ANCHOR = 6
 
 
 def _window_hashes(data: np.ndarray, offsets: np.ndarray, window: int):
-    """Document, first word in it, hash and anchor hash of every window of a slice."""
+    """Document, first word in it, hash, anchor's place and anchor hash of every window of a slice."""
     starts, ends, first = words.find_words(data, offsets)
     if len(starts) < window:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int64, np.uint64))
     size = min(ANCHOR, window)
     sums = words.prefix_sums(words.hash_words(data, starts, ends))
     at = np.arange(len(starts) - size + 1)
     gram = words.span_hash(sums, at, at + size)
-    anchor = gram[anchors.window_anchors(gram, window - size + 1)]
+    place = anchors.window_anchors(gram, window - size + 1)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     at = np.flatnonzero(doc[:len(starts) - window + 1] == doc[window - 1:])
-    return doc[at], at - first[doc[at]], words.span_hash(sums, at, at + window), anchor[at]
+    return doc[at], at - first[doc[at]], words.span_hash(sums, at, at + window), place[at], gram[place[at]]
 
 
 def _slice_anchors(window: int):
     def found(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        # Windows with the same anchor follow each other, so one of each run counts.
-        doc, _, _, anchor = _window_hashes(data, offsets, window)
-        return anchor[np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]))] if len(anchor) else anchor
+        # Windows with one anchor follow each other, so one of each run counts. Where a short phrase
+        # repeats back to back, the next anchor has the same hash at another place.
+        *_, place, anchor = _window_hashes(data, offsets, window)
+        return anchor[np.append(True, place[1:] != place[:-1])[:len(anchor)]]
 
     return found
 
@@ -58,7 +59,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in words.slices(batch.column(0)):
-                doc, start, h, anchor = _window_hashes(data, offsets, window)
+                doc, start, h, _, anchor = _window_hashes(data, offsets, window)
                 used = np.flatnonzero(anchors.may_recur(shared.value, anchor))
                 doc, start, h, anchor = doc[used], start[used], h[used], anchor[used]
                 # Windows in a row with one anchor share a row.

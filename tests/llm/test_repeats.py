@@ -20,6 +20,8 @@ def rows():
     texts = [prose(rng.randrange(5, 80)) + rng.choice(shared) + prose(rng.randrange(60)) for _ in range(60)]
     texts += [texts[3], texts[3], texts[7].replace("word1", "term1"), "same word " * 300, "same word " * 41, "", " ", None]
     texts += [shared[2][:199], shared[2][5:210], prose(30) * 3, "x" * 5000]
+    # Short phrases, each over and over in one document and in no other.
+    texts += [prose(7) * 20, "alone " * 308]
     ids = rng.sample(range(1000), len(texts))
     return list(zip(ids, texts, strict=True))
 
