@@ -5,6 +5,10 @@ the smallest hash. Equal windows have equal anchors at equal places, so only win
 whose anchor recurs in the corpus can recur themselves. A Bloom filter of fixed size
 carries the recurring anchors to every task; a false positive costs a comparison later
 on and changes no result.
+
+An anchor can be crowded: so common that its windows are too many for one task. A second
+filter tells those, and their windows are compared by their own hashes instead. Equal
+windows have one anchor, so they always go the same way.
 """
 
 from __future__ import annotations
@@ -40,10 +44,11 @@ def window_anchors(gram: np.ndarray, reach: int) -> np.ndarray:
     return (low & _PLACE).astype(np.int64)
 
 
-def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Bloom filter of the anchors that occur at two places or more in ``docs``.
+def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                     crowded: int) -> np.ndarray:
+    """Two Bloom filters: of the anchors at two places or more in ``docs``, and of those at over ``crowded``.
 
-    ``slice_anchors`` gives the hashes of a slice's anchors. The filter has at most
+    ``slice_anchors`` gives the hashes of a slice's anchors. Each filter has
     ``2 ** FILTER_BITS`` bits, however large the corpus is.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +58,8 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
 
     found = docs.select(words.text_bytes()).mapInArrow(hashes, "anchor long")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    bits = F.array(F.shiftrightunsigned("anchor", 64 - FILTER_BITS), F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1))
+    bits = [F.shiftrightunsigned("anchor", 64 - FILTER_BITS), F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)]
+    bits = F.when(F.col("n") > crowded, F.array(*bits, *(b + (1 << FILTER_BITS) for b in bits))).otherwise(F.array(*bits))
 
     def block(table: pa.Table) -> pa.Table:
         flags = np.zeros(1 << BLOCK_BITS, np.uint8)
@@ -64,15 +70,15 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
     blocks = (often.select(F.explode(bits).alias("bit")).distinct()
               .withColumn("block", F.shiftright("bit", BLOCK_BITS).cast("int"))
               .groupBy("block").applyInArrow(block, "block int, bits binary"))
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    out = np.zeros(2 << (FILTER_BITS - 3), np.uint8)
     for row in blocks.collect():
         at = row["block"] << (BLOCK_BITS - 3)
         out[at:at + (1 << (BLOCK_BITS - 3))] = np.frombuffer(row["bits"], np.uint8)
-    return out
+    return out.reshape(2, -1)
 
 
-def may_recur(bloom: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Whether each anchor hash is in the filter."""
+def is_in(bloom: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether each anchor hash is in one of the filters."""
     out = np.ones(len(anchor), bool)
     for bit in (anchor >> np.uint64(64 - FILTER_BITS), anchor & np.uint64((1 << FILTER_BITS) - 1)):
         out &= (bloom[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1

@@ -9,6 +9,9 @@ and every string with an equal neighbour is repeated.
 Equal surroundings of an anchor are one phrase. A task sends a phrase on twice at most,
 however often it meets it, so a passage that very many texts share is a few rows in its
 group; what is found for a phrase then goes back to all its places by a join.
+
+An anchor can also be crowded with very many different surroundings. Each window around
+such an anchor is a phrase of its own, with a group of its own, so no task has them all.
 """
 
 from __future__ import annotations
@@ -17,15 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm import anchors, words
-from dimflow.llm.passages import row_key
+from dimflow.llm.passages import row_key, steps
 from dimflow.session import materialize
 
 LENGTH = 200
 ANCHOR = 16
+#: Places from which on an anchor is crowded.
+CROWDED = 1 << 16
 #: Windows compared at a time.
 BLOCK = 1 << 20
 #: Phrases that a task remembers to have sent; it starts afresh beyond that.
@@ -54,13 +60,21 @@ def _slice_anchors(length: int):
 
 
 def _recurring_phrases(data: np.ndarray, offsets: np.ndarray, length: int, bloom: np.ndarray):
-    """Runs of windows whose anchor may recur: document, first window, windows, lead to the anchor, anchor, phrase."""
+    """Runs of windows whose anchor may recur: document, first window, windows, lead to the anchor, group, phrase.
+
+    The lead of a window on its own is -1.
+    """
     found = _anchored_windows(data, offsets, length)
-    used = np.flatnonzero(anchors.may_recur(bloom, found[4]))
-    doc, first, count, place, anchor = (x[used] for x in found)
-    lead = place - first
+    used = np.flatnonzero(anchors.is_in(bloom[0], found[4]))
+    crowd = anchors.is_in(bloom[1], found[4][used])
+    parts = np.where(crowd, found[2][used], 1)
+    doc, first, count, place, anchor = (np.repeat(x[used], parts) for x in found)
+    first, alone = first + steps(parts), np.repeat(crowd, parts)
+    count = np.where(alone, 1, count)
+    lead = np.where(alone, -1, place - first)
     content = words.span_hash(words.byte_sums(data), first, first + count + length - 1)
-    return doc, first, count, lead, anchor, words.mix(content ^ words.mix(anchor + lead.astype(np.uint64)))
+    phrase = words.mix(content ^ words.mix(anchor + lead.astype(np.uint64)))
+    return doc, first, count, lead, np.where(alone, phrase, anchor), phrase
 
 
 def _unsent(phrase: np.ndarray, sent: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,19 +95,21 @@ def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, p
     Returns for all windows, context by context, whether they do, and where each context's
     windows start. Only windows at the same distance to the anchor can be equal, so the
     distances are taken a few at a time. Of contexts with equal phrases only one is marked.
+    A window on its own has no context, only its phrase.
     """
     ends = np.frombuffer(contexts.buffers()[1], np.int32, len(contexts) + 1, contexts.offset * 4).astype(np.int64)
     data = np.frombuffer(contexts.buffers()[2], np.uint8)
-    n = np.diff(ends) - length + 1
+    n = np.where(lead < 0, 1, np.diff(ends) - length + 1)
     base = np.append(0, np.cumsum(n))
     _, one, which = np.unique(phrase, return_index=True, return_inverse=True)
     again = np.zeros(base[-1], bool)
-    width = max(1, BLOCK // len(one))
-    for near in range(0, length, width):
+    around = one[lead[one] >= 0]
+    width = max(1, BLOCK // max(1, len(around)))
+    for near in range(0, length if len(around) else 0, width):
         distance = np.arange(near, near + width)
         hashes, places = [], []
-        for at in range(0, len(one), 2048):
-            some = one[at:at + 2048]
+        for at in range(0, len(around), 2048):
+            some = around[at:at + 2048]
             sizes = ends[some + 1] - ends[some]
             to = np.cumsum(sizes)
             sums = words.byte_sums(data[np.repeat(ends[some] - to + sizes, sizes) + np.arange(to[-1])])
@@ -114,23 +130,33 @@ def _repeated_in_groups(key: np.ndarray, contexts: pa.Array, lead: np.ndarray, p
     return again | np.repeat(whole, n), base
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, text_hash, runs): first byte and number of consecutive windows that occur elsewhere too."""
-    shared = docs.sparkSession.sparkContext.broadcast(anchors.recurring_filter(docs, _slice_anchors(length)))
+def _shared_filters(docs: DataFrame, length: int, crowded: int) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(anchors.recurring_filter(docs, _slice_anchors(length), crowded))
+
 
+def compared_phrases(docs: DataFrame, shared: Broadcast, length: int = LENGTH) -> DataFrame:
+    """Phrases that can recur, by group: their bytes, lead to the anchor, hash, and the occurrences a row stands for."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
         for batch in batches:
             for _, data, offsets in words.slices(batch.column(0)):
-                _, first, count, lead, anchor, phrase = _recurring_phrases(data, offsets, length, shared.value)
+                _, first, count, lead, group, phrase = _recurring_phrases(data, offsets, length, shared.value)
                 at, times = _unsent(phrase, sent)
                 text = data.tobytes()
-                parts = [text[a:b] for a, b in
-                         zip(first[at].tolist(), (first + count + length - 1)[at].tolist(), strict=True)]
+                ends = np.where(lead < 0, first, first + count + length - 1)
+                parts = [text[a:b] for a, b in zip(first[at].tolist(), ends[at].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[at].view(np.int64)), pa.array(parts, pa.binary()), pa.array(lead[at].astype(np.int32)),
+                    [pa.array(group[at].view(np.int64)), pa.array(parts, pa.binary()), pa.array(lead[at].astype(np.int32)),
                      pa.array(phrase[at].view(np.int64)), pa.array(times.astype(np.int32))],
-                    ["anchor", "context", "lead", "phrase", "times"])
+                    ["group", "context", "lead", "phrase", "times"])
+
+    return docs.select(words.text_bytes()).mapInArrow(
+        contexts, "group long, context binary, lead int, phrase long, times int")
+
+
+def repeated_runs(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
+    """(id, text_hash, runs): first byte and number of consecutive windows that occur elsewhere too."""
+    shared = _shared_filters(docs, length, crowded)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,10 +168,10 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      pa.array((first - offsets[doc]).astype(np.int32))], ["phrase", "id", "text_hash", "first"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in anchors.whole_groups(batches, "anchor"):
+        for table in anchors.whole_groups(batches, "group"):
             phrase = table["phrase"].to_numpy()
             again, base = _repeated_in_groups(
-                table["anchor"].to_numpy().view(np.uint64), table["context"].combine_chunks(),
+                table["group"].to_numpy().view(np.uint64), table["context"].combine_chunks(),
                 table["lead"].to_numpy().astype(np.int64), phrase, table["times"].to_numpy(), length)
             edge = np.zeros(len(again) + 1, bool)
             edge[base] = True
@@ -157,21 +183,20 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                  pa.array((end - begin).astype(np.int32))], ["phrase", "skip", "count"])
 
     texts = docs.select(words.text_bytes(), *row_key())
-    repeated = (texts.select("text").mapInArrow(contexts, "anchor long, context binary, lead int, phrase long, times int")
-                .repartition("anchor").sortWithinPartitions("anchor")
+    repeated = (compared_phrases(docs, shared, length).repartition("group").sortWithinPartitions("group")
                 .mapInArrow(runs, "phrase long, skip int, count int"))
     return (texts.mapInArrow(places, "phrase long, id long, text_hash long, first int").join(repeated, "phrase")
             .groupBy("id", "text_hash")
             .agg(F.collect_set(F.struct((F.col("first") + F.col("skip")).alias("first"), "count")).alias("runs")))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): the bytes of each row that no repeated string covers.
 
     A string of ``length`` bytes is repeated if it starts at any other place of any row;
     rows with the same text repeat each other. Null texts count as empty.
     """
-    cut = materialize(repeated_runs(docs, length))
+    cut = materialize(repeated_runs(docs, length, crowded))
     joined = docs.select("doc_id", "text", *row_key()).join(cut, ["id", "text_hash"], "left").select(
         words.text_bytes(), "doc_id", "runs.first", "runs.count")
 

@@ -26,7 +26,8 @@ def rows():
     return list(zip(ids, texts, strict=True))
 
 
-def test_later_passages_go(spark, rows):
+@pytest.mark.parametrize("crowded", [2, passages.CROWDED])
+def test_later_passages_go(spark, rows, crowded):
     seen, want = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         found = (text or "").encode().split()
@@ -38,11 +39,12 @@ def test_later_passages_go(spark, rows):
             seen.add(window)
         want[doc_id] = (len(found), sum(gone), b" ".join(w for w, g in zip(found, gone, strict=True) if not g))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
-    got = {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in passages.remove_repeats(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in passages.remove_repeats(docs, crowded=crowded).collect()}
     assert got == want
 
 
-def test_repeated_strings_go_everywhere(spark, rows):
+@pytest.mark.parametrize("crowded", [2, substrings.CROWDED])
+def test_repeated_strings_go_everywhere(spark, rows, crowded):
     counts, want = {}, {}
     for _, text in rows:
         data = (text or "").encode()
@@ -57,10 +59,25 @@ def test_repeated_strings_go_everywhere(spark, rows):
         spans = sum(g and not p for g, p in zip(gone, [False, *gone], strict=False))
         want[doc_id] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone, strict=True) if not g))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.remove_repeats(docs).collect()}
+    found = substrings.remove_repeats(docs, crowded=crowded).collect()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found}
     assert got == want
 
 
+def test_no_group_grows_with_a_common_line(spark):
+    rng = random.Random(5)
+    line = " ".join(f"licence{k}" for k in range(12))
+
+    def prose() -> str:
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+
+    docs = spark.createDataFrame([(k, f"{prose()} {line} {prose()}") for k in range(400)], "doc_id long, text string")
+    shared = substrings._shared_filters(docs, substrings.LENGTH, 50)
+    for found in (passages.compared_windows(docs, crowded=50), substrings.compared_phrases(docs, shared)):
+        sizes = [r["count"] for r in found.groupBy("group").count().collect()]
+        assert len(sizes) > 400 and max(sizes) <= 50
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b " * 200), (None, None), (4, "a b " * 200), (4, "a b " * 200)],
                                  "doc_id long, text string")
