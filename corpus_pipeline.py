@@ -37,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of likely good quality, and as many of the others as the target weights allow."""
     labels = mixing.quality_domains(spark.read.parquet(f"{folder}/labels.parquet"))
-    mix = mixing.fit_mix(docs, labels, mixing.QUALITY_TARGETS, keep_from=0.5, repeat=False)
+    mix = mixing.fit_mix(docs, labels, mixing.QUALITY_TARGETS, keep_from=0.5, repeat=False, spare_short=True)
     return mixing.draw(docs, mix)
 
 

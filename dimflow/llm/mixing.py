@@ -33,6 +33,8 @@ STATISTICS = {
     "chars_per_word": (3.0, 4.5, 6.0, 7.5, 9.0, 12.0, 20.0),
     "words": (0, 4, 16, 64, 256, 1024),
 }
+#: Statistics that tell little about a document of few words, and the last class of ``words`` that is few.
+LENGTHS, FEW = ("chars_per_word", "words"), 3
 #: Shares of the corpus's tokens that well-formed and low-quality prose should have.
 QUALITY_TARGETS = {"good": 0.96, "poor": 0.04}
 
@@ -47,6 +49,7 @@ class Mix:
     steps: tuple[tuple[float, ...], ...]
     keep_from: float | None
     repeat: bool
+    spare_short: bool = False
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -68,12 +71,19 @@ def _class_columns() -> list[str]:
     return [f"_{k}_class" for k in STATISTICS]
 
 
-def posterior(domains: Sequence[str], prior: Sequence[float], table: Mapping[str, Sequence[Sequence[float]]]) -> Column:
-    """Array of the domains' probabilities given the statistic classes of a row."""
+def posterior(domains: Sequence[str], prior: Sequence[float], table: Mapping[str, Sequence[Sequence[float]]],
+              spare_short: bool = False) -> Column:
+    """Array of the domains' probabilities given the statistic classes of a row.
+
+    With ``spare_short``, neither their length nor that of their words counts in documents of few words.
+    """
     weights = []
     for k in range(len(domains)):
         factors = [F.element_at(F.array(*(F.lit(float(row[k])) for row in table[name])), F.col(f"_{name}_class") + 1)
                    for name in STATISTICS]
+        if spare_short:
+            factors = [F.when(F.col("_words_class") <= FEW, 1.0).otherwise(f) if name in LENGTHS else f
+                       for name, f in zip(STATISTICS, factors, strict=True)]
         weights.append(functools.reduce(operator.mul, factors, F.lit(float(prior[k]))))
     total = functools.reduce(operator.add, weights)
     return F.array(*(w / total for w in weights))
@@ -115,7 +125,7 @@ def rate(p: Column, mix: Mix) -> Column:
 
 
 def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], keep_from: float | None = None,
-            repeat: bool = True, rounds: int = 30, tolerance: float = 1e-3) -> Mix:
+            repeat: bool = True, rounds: int = 30, tolerance: float = 1e-3, spare_short: bool = False) -> Mix:
     """Find rates for ``docs`` (doc_id, text) that meet ``targets``, shares by domain that sum to one.
 
     ``labels`` has doc_id and domain; other domains and nulls are left out, and an id in
@@ -124,13 +134,14 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], ke
     that likely to belong to the first domain have a rate of 1 or more; without
     ``repeat`` no rate exceeds 1. The descent ends when all totals are within ``tolerance``
     of their targets or come no nearer. Without any word in ``docs`` all rates are 1.
+    ``spare_short`` is explained at ``posterior``.
     """
     domains = tuple(targets)
     stats = materialize(with_statistics(docs.select("doc_id", "text")).drop("text"))
     prior, table = _tables(stats, labels, domains)
     cells = materialize(stats.groupBy(*_class_columns()).agg(F.sum("_words").alias("tokens"))
-                        .select(posterior(domains, prior, table).alias("p"), "tokens"))
-    mix = Mix(domains, prior, table, (), keep_from, repeat)
+                        .select(posterior(domains, prior, table, spare_short).alias("p"), "tokens"))
+    mix = Mix(domains, prior, table, (), keep_from, repeat, spare_short)
     want: list[float] = []
     before = [float("inf")] * len(domains)
     for _ in range(rounds):
@@ -146,14 +157,14 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], ke
             break
         before = off
         step = tuple((total - w) / max(s, 1) for total, w, s in zip(totals, want, start, strict=True))
-        mix = Mix(domains, prior, table, (*mix.steps, step), keep_from, repeat)
+        mix = Mix(domains, prior, table, (*mix.steps, step), keep_from, repeat, spare_short)
     return mix
 
 
 def with_rates(docs: DataFrame, mix: Mix) -> DataFrame:
     """``docs`` and the columns ``tokens``, ``posterior`` and ``rate`` (replaced if there)."""
     kept = [c for c in docs.columns if c not in ("tokens", "posterior", "rate")]
-    found = with_statistics(docs).withColumn("_p", posterior(mix.domains, mix.prior, mix.table))
+    found = with_statistics(docs).withColumn("_p", posterior(mix.domains, mix.prior, mix.table, mix.spare_short))
     return found.select(*kept, F.col("_words").alias("tokens"), F.col("_p").alias("posterior"),
                         rate(F.col("_p"), mix).alias("rate"))
 
@@ -165,7 +176,7 @@ def draw(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(F.col("_rate") + share).cast("int")
-    rated = with_statistics(docs).withColumn("_p", posterior(mix.domains, mix.prior, mix.table)).withColumn(
+    rated = with_statistics(docs).withColumn("_p", posterior(mix.domains, mix.prior, mix.table, mix.spare_short)).withColumn(
         "_rate", rate(F.col("_p"), mix)).withColumn("_copies", copies)
     # A filter on the count itself would be pushed to the scan and compute the rate there again.
     return (rated.withColumn("_copy", F.explode_outer(F.array_repeat(F.lit(True), F.col("_copies"))))

@@ -5,6 +5,18 @@ import random
 import corpus_pipeline
 
 
+def test_clean_short_documents_stay(spark, tmp_dir):
+    # Invented texts: long ones of short words are good, short ones of long words with symbols are poor.
+    good = {k: "some words in a row " * 20 for k in range(100)}
+    poor = {1000 + k: "extraordinary## considerations$$ " * 2 for k in range(200)}
+    short = {2000 + k: f"Extraordinary considerations notwithstanding{k}" for k in range(100)}
+    docs = spark.createDataFrame([*good.items(), *poor.items(), *short.items()], "doc_id long, text string")
+    spark.createDataFrame([(k, int(k in good)) for k in [*good, *poor]], "doc_id long, quality int").write.parquet(
+        f"{tmp_dir}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, tmp_dir).collect()}
+    assert {*good, *short} <= kept
+
+
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     rng = random.Random(2)
     vocabulary = [f"term{k}" for k in range(300)]
