@@ -91,7 +91,7 @@ def _tokenizer(ranks: bytes) -> Tokenizer:
     pieces = {base64.b64decode(a): int(b) for a, b in pairs}
     lengths = np.array([len(p) for p in pieces])
     ends = np.cumsum(lengths)
-    h = words.span_hash(words.byte_sums(np.frombuffer(b"".join(pieces), np.uint8)), ends - lengths, ends)
+    h = words.hash_words(np.frombuffer(b"".join(pieces), np.uint8), ends - lengths, ends)
     shift, slot = _perfect_hash(h)
     slot_hash, slot_id = np.zeros(len(h), np.uint64), np.zeros(len(h), np.int32)
     slot_hash[slot], slot_id[slot] = h, np.array(list(pieces.values()), np.int32)
@@ -200,7 +200,7 @@ def encode_slice(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) ->
     ends = np.append(starts[1:], len(data))
     if not len(starts):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    h = words.span_hash(words.byte_sums(data), starts, ends)
+    h = words.hash_words(data, starts, ends)
     slot = _slots(h, tokenizer.shift[(h % np.uint64(len(tokenizer.shift))).astype(np.int64)], len(tokenizer.slot_id))
     hit = tokenizer.slot_hash[slot] == h
     counts = np.ones(len(h), np.int64)

@@ -67,7 +67,7 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     of = np.searchsorted(offsets, begin, "right") - 1
     filled = np.searchsorted(starts, end) > np.searchsorted(starts, begin)
     begin, end, of = begin[filled], end[filled], of[filled]
-    h = words.span_hash(words.byte_sums(data), begin, end)
+    h = words.hash_words(data, begin, end)
     out[3] = np.bincount(of[_again(h ^ words.mix(of.astype(np.uint64) + np.uint64(1)))[0]], minlength=n)
 
     if len(starts) >= 5:

@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+# Running sums tell spans apart up to this many codes; regular longer ones, such as Thue-Morse words, could collide.
+SUMMED = 128
 U64 = np.uint64
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
@@ -89,13 +92,20 @@ def prefix_sums(codes: np.ndarray) -> np.ndarray:
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span [start, end): equal for equal content wherever the span lies."""
+    """Hash of each span [start, end): equal for equal content wherever the span lies.
+
+    Made for spans of a few hundred codes at most; ``hash_words`` takes bytes of any length.
+    """
     _, inverse = _power_tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hash(prefix_sums(_BYTE_CODES[data]), starts, ends)
+    """Hash of the bytes of each span, which may be of any length."""
+    h = span_hash(byte_sums(data), starts, ends)
+    for k in np.flatnonzero(ends - starts > SUMMED).tolist():
+        h[k] = xxhash.xxh3_64_intdigest(data[starts[k]:ends[k]])
+    return h
 
 
 def byte_sums(data: np.ndarray) -> np.ndarray:
