@@ -24,7 +24,7 @@ from dimflow import schemas
 from dimflow.operators import feed as fd
 from dimflow.session import materialize
 from dimflow.sources.committed import VersionedTable
-from dimflow.streaming.feed_stream import LineRegistry
+from dimflow.streaming.feed_stream import LineRegistry, refuse_new_checkpoint
 from dimflow.streaming.state import BatchTable
 
 DAY_TOTALS = T.StructType([
@@ -104,6 +104,10 @@ class DailyRevenueSink:
 
 
 def start_daily_revenue(feed_stream: DataFrame, sink: DailyRevenueSink, checkpoint: str) -> StreamingQuery:
-    """Run the sink over the feed stream until the files present are processed."""
+    """Run the sink over the feed stream until the files present are processed.
+
+    A new checkpoint counts batches from 0 again, so it is refused over existing output.
+    """
+    refuse_new_checkpoint(sink.spark, checkpoint, sink.watermarks.exists())
     return (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
