@@ -16,6 +16,9 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 # d.M.yyyy, optionally followed by HH:mm; or ISO yyyy-MM-dd.
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?: ([0-9]{2}):([0-9]{2}))?\z"
 ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+# dd.MM.yyyy HH:mm:ss, with a fraction of up to six digits if there is one.
+EXPORTED_TIME_PATTERN = (
+    r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?)\z")
 # Dots group thousands, the comma is the decimal mark.
 TURKISH_NUMBER_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
 
@@ -60,6 +63,15 @@ def parse_day_first_timestamp(c: str | Column) -> Column:
             .when(c.rlike(ISO_DATE_PATTERN), iso))
 
 
+def parse_exported_timestamp(c: str | Column) -> Column:
+    """``dd.MM.yyyy HH:mm:ss`` as a wall-clock timestamp; impossible dates and other shapes are null."""
+    c = _col(c)
+    day, month, year, hour, minute = (
+        F.regexp_extract(c, EXPORTED_TIME_PATTERN, k).try_cast("int") for k in range(1, 6))
+    second = F.regexp_extract(c, EXPORTED_TIME_PATTERN, 6).try_cast("decimal(16,6)")
+    return F.when(c.rlike(EXPORTED_TIME_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
 def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
     """``1.234,50`` style text rounded half away from zero to cents.
 

@@ -1,5 +1,7 @@
-"""The lookup exchange format: UTF-8 with a byte-order mark, a header line, ``;`` separators,
-CRLF line ends and no quoting.
+"""Semicolon CSV: UTF-8 with a byte-order mark, a header line, ``;`` separators and CRLF line ends.
+
+Lookups are exchanged without quoting. Exports of other systems quote fields that hold a
+separator, a quote or a line end; ``read_exported_csv`` reads those.
 
 Spark writes one file per partition, each a complete file in the dialect. Spark's
 writer ends every line, the last one included, with the separator; readers of the
@@ -38,3 +40,18 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("quote", "\u0000").option("mode", "FAILFAST").option("nullValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    """Read exported files whose fields may be quoted, a quote in them doubled.
+
+    The header must name the schema's columns in order, and every line must have a field
+    for each; otherwise the read fails. Empty fields are null, spaces are kept. Line ends
+    in quoted text need ``multi_line``, which reads a file in one task; they come back as
+    line feeds. Without it large files are split.
+    """
+    return (spark.read.schema(schema).options(
+        sep=SEPARATOR, header=True, enforceSchema=False, mode="FAILFAST", quote='"', escape='"',
+        nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        # All fields are parsed even if a query needs few, so no malformed line passes unseen.
+        columnPruning=False, multiLine=multi_line).csv(path))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimflow import schemas
+from dimflow.functions.cleaning import parse_exported_timestamp, parse_turkish_decimal
+from dimflow.operators.quality import coerce_sales
 from dimflow.sources import fs
+from dimflow.sources.csv_dialect import read_exported_csv
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,22 +35,21 @@ def read_present_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame
 
 
 def read_csv_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five tables from ``<name>.csv`` folders in the semicolon dialect.
+    """The five tables from exported semicolon files, ``<name>.csv`` each.
 
-    Lookups are read with declared schemas; the sales fact is read as text and
-    typed by ``coerce_sales``, so malformed values reach the gates as nulls.
+    Dates are day-first and amounts Turkish style (``1.234,50``). A sales value that doesn't
+    fit its form is null, so the row rules see it; a lookup id that isn't a number, another
+    header or a line with missing or surplus fields fails the read.
     """
-    from dimflow.operators.quality import coerce_sales
-    from dimflow.sources.csv_dialect import read_lookup_csv
-
     base = folder.rstrip("/")
-    text_sales = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.SALES.fields])
-    bundle = {schemas.SALES_TABLE: coerce_sales(
-        read_lookup_csv(spark, f"{base}/{schemas.SALES_TABLE}.csv", text_sales))}
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.SALES.fields])
+    sales = read_exported_csv(spark, f"{base}/{schemas.SALES_TABLE}.csv", text, multi_line=False)
+    bundle = {schemas.SALES_TABLE: coerce_sales(sales.withColumns({
+        "published_at": parse_exported_timestamp("published_at"),
+        "sales_amount": parse_turkish_decimal("sales_amount")}))}
     for table, id_col, name_col in schemas.LOOKUPS:
-        lookup_schema = T.StructType([T.StructField(id_col, T.LongType()),
-                                      T.StructField(name_col, T.StringType())])
-        bundle[table] = read_lookup_csv(spark, f"{base}/{table}.csv", lookup_schema)
+        lookup = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(name_col, T.StringType())])
+        bundle[table] = read_exported_csv(spark, f"{base}/{table}.csv", lookup, multi_line=True)
     return bundle
 
 

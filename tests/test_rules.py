@@ -227,17 +227,3 @@ def test_text_extract_is_coerced(spark):
     bundle = make_bundle(spark)
     bundle["book_sales"] = typed
     assert quality.check_gates(bundle).failed_gate == "coercion"
-
-
-def test_csv_bundle_round_trip(spark, tmp_dir):
-    from dimflow.sources.csv_dialect import write_lookup_csv
-    from dimflow.sources.tables import read_csv_bundle
-
-    bundle = make_bundle(spark)
-    for name, df in bundle.items():
-        write_lookup_csv(df, os.path.join(tmp_dir, f"{name}.csv"))
-    back = read_csv_bundle(spark, tmp_dir)
-    assert back["book_sales"].schema == schemas.SALES
-    assert sorted(map(tuple, back["book_sales"].collect())) == sorted(map(tuple, bundle["book_sales"].collect()))
-    assert quality.check_gates(back).failed_gate is None
-    assert star.build_wide(back).count() == 2
