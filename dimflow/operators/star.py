@@ -81,17 +81,21 @@ def base_sales(bundle: dict[str, DataFrame]) -> DataFrame:
     return out.select(*schemas.SALES.fieldNames())
 
 
+def fact_rows(sales: DataFrame) -> DataFrame:
+    """Each sale with its date key, amount and quantity."""
+    return sales.select("book_id", date_id("published_at").alias("date_id"), "sales_amount",
+                        F.col("units_sold").alias("quantity"))
+
+
 def build_fact_sales(bundle: dict[str, DataFrame]) -> DataFrame:
-    """The sales fact: one row per base sale with its date key, amount and quantity."""
-    return base_sales(bundle).select(
-        "book_id", date_id("published_at").alias("date_id"), "sales_amount",
-        F.col("units_sold").alias("quantity"))
+    """The sales fact: one row per base sale."""
+    return fact_rows(base_sales(bundle))
 
 
-def build_dim_date(wide: DataFrame) -> DataFrame:
-    """One row per calendar date with a wide-table sale."""
+def build_dim_date(sales: DataFrame) -> DataFrame:
+    """One row per calendar date of ``published_at`` in the wide table or in base sales."""
     day = F.to_date("published_at")
-    return (wide.select(day.alias("d")).distinct()
+    return (sales.select(day.alias("d")).distinct()
             .select(date_id(F.col("d")).alias("date_id"),
                     F.year("d").cast("int").alias("year"),
                     F.month("d").cast("int").alias("month"),

@@ -1,12 +1,14 @@
-"""Writing a job's result as a committed table and reading it back."""
+"""Writing results as committed tables, one by one or several as one release, and reading them back."""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow import schemas
 from dimflow.operators import star
@@ -24,6 +26,35 @@ def publish(spark: SparkSession, name: str, df: DataFrame,
     return table.read()
 
 
+RELEASED = T.StructType([T.StructField("name", T.StringType()), T.StructField("folder", T.StringType())])
+
+
+def _releases(spark: SparkSession, place: str) -> VersionedTable:
+    return VersionedTable(spark, f"{place}/releases", RELEASED)
+
+
+def release(spark: SparkSession, place: str, tables: dict[str, DataFrame]) -> int:
+    """Publish tables together under ``place``; they replace the earlier release as a whole.
+
+    The tables are written to a new folder first. Readers go by the newest list of tables,
+    which is written last, so until then, and if any write fails, they see the earlier
+    release. Returns the number of the release.
+    """
+    folder = f"tables/{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{place}/{folder}/{name}")
+    listed = spark.createDataFrame([(name, f"{folder}/{name}") for name in tables], RELEASED)
+    return _releases(spark, place).commit(listed.coalesce(1))
+
+
+def read_release(spark: SparkSession, place: str) -> dict[str, DataFrame]:
+    """The tables of the newest release under ``place`` by name; an error if there is none."""
+    releases = _releases(spark, place)
+    if not releases.exists():
+        raise FileNotFoundError(f"nothing was released under {place}")
+    return {r.name: spark.read.parquet(f"{place}/{r.folder}") for r in releases.read().collect()}
+
+
 @dataclass
 class LoadReport:
     rows_read: int
