@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.functions.hashing import record_hash
 from dimflow.functions.timestamps import whole_days_between
-from dimflow.operators.scd2 import ts_literal
+from dimflow.operators.ids import assign_dense_ids
+from dimflow.operators.scd2 import max_scd_id, refuse_repeated_books, ts_literal
+from dimflow.session import materialize
 
 VALUE_COLUMNS = ("title", "author", "genre", "language", "unit_price")
 
@@ -93,6 +95,35 @@ def rolled_back(history: DataFrame, cut) -> DataFrame:
                              "is_current": reopened | F.col("is_current")})
 
 
+def backdated(history: DataFrame, snapshot: DataFrame, run_ts) -> DataFrame:
+    """The history after a load of ``snapshot`` that comes late: at ``run_ts``, between stored versions.
+
+    A book changes unless all its versions in force at that time have the snapshot's digest.
+    Those versions then end at ``run_ts`` and the snapshot's version starts; it ends when the
+    next stored version starts or ends. All other rows stay as stored, so the same load
+    again changes nothing.
+    """
+    t = ts_literal(run_ts)
+    in_force = valid_at(t)
+    later = [F.min(F.when(F.col(c) > t, F.col(c))) for c in ("effective_from", "effective_to")]
+    stored = history.groupBy("book_id").agg(
+        F.min(F.when(in_force, F.col("record_hash"))).alias("__low"),
+        F.max(F.when(in_force, F.col("record_hash"))).alias("__high"),
+        F.least(*later).alias("effective_to"))
+    same = (F.col("__low") == F.col("record_hash")) & (F.col("__high") == F.col("record_hash"))
+    judged = materialize(snapshot.join(stored, "book_id", "left")
+                         .withColumn("__same", F.coalesce(same, F.lit(False))).drop("__low", "__high"))
+    refuse_repeated_books(judged)
+    changed = judged.where(~F.col("__same"))
+    ending = F.col("__changed").isNotNull() & in_force
+    kept = history.join(changed.select("book_id", F.lit(True).alias("__changed")), "book_id", "left").withColumns({
+        "effective_to": F.when(ending, t).otherwise(F.col("effective_to")),
+        "is_current": F.col("is_current") & ~ending})
+    fitted = assign_dense_ids(changed, [F.col("book_id")], "scd_id", start=max_scd_id(history)).withColumns({
+        "effective_from": t, "is_current": F.col("effective_to").isNull()})
+    return kept.select(*schemas.HISTORY_COLUMNS).unionByName(fitted.select(*schemas.HISTORY_COLUMNS))
+
+
 def version_counts_per_book(history: DataFrame) -> DataFrame:
     """Versions, open versions and first and last start per book."""
     return history.groupBy("book_id").agg(
@@ -220,6 +251,54 @@ def price_change_report(history: DataFrame, t1, t2) -> DataFrame:
                         & ~F.col("price_before").eqNullSafe(F.col("price_after")))
 
 
+def price_changes(history: DataFrame) -> DataFrame:
+    """book_id, changed_at, old_price and new_price wherever a book's next version has another price.
+
+    Of versions with the same start only the one of largest ``scd_id`` counts; a version
+    without a price is never compared.
+    """
+    versions = (history.groupBy("book_id", F.col("effective_from").alias("changed_at"))
+                .agg(F.max_by("unit_price", "scd_id").alias("new_price")))
+    by_book = Window.partitionBy("book_id").orderBy("changed_at")
+    return (versions.withColumn("old_price", F.lag("new_price").over(by_book))
+            .where(F.col("old_price") != F.col("new_price"))
+            .select("book_id", "changed_at", "old_price", "new_price"))
+
+
+def sales_around(changes: DataFrame, sales: DataFrame, days: int = 90) -> DataFrame:
+    """Adds units and revenue of the book's sales in the ``days`` before and after each change.
+
+    The edges of all a book's windows cut time into pieces. A sale is added to the one piece
+    it falls into, and a window adds up its pieces, so sales aren't repeated for windows that
+    overlap. A book has a few pieces per version. Pieces are summed under a key of their own:
+    sales of a hot book needn't meet in one task, neither for the join nor for the sums.
+    """
+    span = F.make_dt_interval(F.lit(days))
+    edges = [F.col("changed_at") - span, F.col("changed_at"), F.col("changed_at") + span]
+    books = changes.groupBy("book_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array(*edges))))).alias("edges"))
+    passed = F.size(F.filter("edges", lambda edge: edge <= F.col("published_at")))
+    pieces = (sales.join(books, "book_id").select(F.struct("book_id", passed.alias("piece")).alias("key"),
+                                                  "units_sold", "sales_amount")
+              .groupBy("key").agg(F.sum("units_sold").alias("units"), F.sum("sales_amount").alias("revenue")))
+    sold = (pieces.groupBy("key.book_id")
+            .agg(F.collect_list(F.struct("key.piece", "units", "revenue")).alias("pieces")).join(books, "book_id"))
+
+    def total(measure: str, start: Column, end: Column, kind) -> Column:
+        low, high = F.array_position("edges", start), F.array_position("edges", end)
+        inside = F.filter("pieces", lambda p: (p["piece"] >= low) & (p["piece"] < high))
+        added = F.aggregate(inside, F.lit(0).cast(kind), lambda sum_, p: (sum_ + p[measure]).cast(kind))
+        return F.coalesce(added, F.lit(0).cast(kind))
+
+    before, at, after = edges
+    return changes.join(sold, "book_id", "left").select(
+        *changes.columns,
+        total("units", before, at, "bigint").alias("units_before"),
+        total("revenue", before, at, schemas.TOTAL).alias("revenue_before"),
+        total("units", at, after, "bigint").alias("units_after"),
+        total("revenue", at, after, schemas.TOTAL).alias("revenue_after"))
+
+
 def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
     """Each book valid at either instant as added, removed, changed or unchanged."""
     a, b = ts_literal(t1), ts_literal(t2)

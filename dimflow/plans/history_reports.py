@@ -297,3 +297,26 @@ SELECT {_H_COLS} FROM (
   FROM book_history WHERE is_current)
 WHERE rn = 1"""
 
+
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue of a book in the 90 days before and after each of its price changes."""
+    return h.sales_around(h.price_changes(read_history(spark, folder)), _valid(spark, folder))
+
+
+PRICE_CHANGE_EFFECT_SQL = "WITH " + VALID_SALES_CTE + """,
+versions AS (
+  SELECT book_id, effective_from AS changed_at, unit_price AS new_price FROM book_history
+  QUALIFY row_number() OVER (PARTITION BY book_id, effective_from ORDER BY scd_id DESC) = 1
+),
+changes AS (
+  SELECT * FROM (SELECT *, lag(new_price) OVER (PARTITION BY book_id ORDER BY changed_at) AS old_price FROM versions)
+  WHERE old_price <> new_price
+)
+SELECT c.book_id, c.changed_at, c.old_price, c.new_price,
+       CAST(coalesce(sum(units_sold) FILTER (WHERE published_at < changed_at), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(sales_amount) FILTER (WHERE published_at < changed_at), 0) AS DECIMAL(28,2)) AS revenue_before,
+       CAST(coalesce(sum(units_sold) FILTER (WHERE published_at >= changed_at), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(sales_amount) FILTER (WHERE published_at >= changed_at), 0) AS DECIMAL(28,2)) AS revenue_after
+FROM changes c LEFT JOIN valid v ON v.book_id = c.book_id
+  AND v.published_at >= c.changed_at - INTERVAL 90 DAY AND v.published_at < c.changed_at + INTERVAL 90 DAY
+GROUP BY ALL"""

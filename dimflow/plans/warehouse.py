@@ -8,10 +8,11 @@ each job returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.operators import quality, scd2, star
-from dimflow.operators.history import rolled_back
+from dimflow.operators.history import backdated, rolled_back
 from dimflow.plans.sql_fragments import (
     BASE_SALES_CTE, CLASSIFIED_CTE, SNAPSHOT_CTE, WIDE_CTE, md5_sql, sha256_sql,
     unit_price_sql, upserted_history_sql,
@@ -25,6 +26,8 @@ from dimflow.sources.tables import read_bundle, read_history, read_table, table_
 # The run time of the standard monthly load and of its repeat a month later.
 DEFAULT_RUN_TS = "2026-01-01 02:00:00"
 RERUN_TS = "2026-02-01 02:00:00"
+# The run time of a load that was missed and is made up for later.
+MISSED_TS = "2024-06-15 02:00:00"
 
 
 def wide_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,3 +242,44 @@ SELECT scd_id, book_id, title, author, genre, language, unit_price, record_hash,
        CASE WHEN effective_to > TIMESTAMP '2025-07-01' THEN NULL ELSE effective_to END AS effective_to,
        coalesce(effective_to > TIMESTAMP '2025-07-01', false) OR is_current AS is_current
 FROM book_history WHERE effective_from IS NULL OR effective_from <= TIMESTAMP '2025-07-01'"""
+
+
+def backdated_history_load(spark: SparkSession, folder: str, run_ts: str = MISSED_TS) -> DataFrame:
+    """Make up for a missed load: fit each book's latest sale before it between the stored versions."""
+    bundle = read_bundle(spark, folder)
+    valid = quality.valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    before = valid.where(F.col("published_at") < scd2.ts_literal(run_ts))
+    snapshot = scd2.book_snapshot(star.build_wide(bundle, star.latest_sales(before)))
+    return publish(spark, "book_history", backdated(read_history(spark, folder), snapshot, run_ts))
+
+
+BACKDATED_HISTORY_LOAD_SQL = "WITH " + WIDE_CTE + f""",
+snap AS (
+  SELECT book_id, title, author, genre, language, unit_price, {md5_sql()} AS record_hash
+  FROM wide WHERE published_at < TIMESTAMP '{MISSED_TS}'
+  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY published_at DESC, title ASC NULLS FIRST,
+                             author ASC NULLS FIRST) = 1
+),
+stored AS (
+  SELECT *, effective_from <= TIMESTAMP '{MISSED_TS}'
+            AND (effective_to IS NULL OR effective_to > TIMESTAMP '{MISSED_TS}') AS in_force
+  FROM book_history
+),
+changed AS (
+  SELECT * FROM snap s
+  WHERE NOT EXISTS (SELECT 1 FROM stored h WHERE h.book_id = s.book_id AND in_force)
+     OR EXISTS (SELECT 1 FROM stored h WHERE h.book_id = s.book_id AND in_force AND h.record_hash <> s.record_hash)
+),
+later AS (
+  SELECT book_id, min(t) AS t
+  FROM (SELECT book_id, effective_from AS t FROM stored UNION ALL SELECT book_id, effective_to FROM stored)
+  WHERE t > TIMESTAMP '{MISSED_TS}' GROUP BY book_id
+)
+SELECT h.scd_id, h.book_id, h.title, h.author, h.genre, h.language, h.unit_price, h.record_hash, h.effective_from,
+       CASE WHEN in_force AND c.book_id IS NOT NULL THEN TIMESTAMP '{MISSED_TS}' ELSE h.effective_to END AS effective_to,
+       h.is_current AND NOT (in_force AND c.book_id IS NOT NULL) AS is_current
+FROM stored h LEFT JOIN changed c ON c.book_id = h.book_id
+UNION ALL
+SELECT CAST((SELECT coalesce(max(scd_id), 0) FROM book_history) + row_number() OVER (ORDER BY c.book_id) AS BIGINT),
+       c.book_id, title, author, genre, language, unit_price, record_hash, TIMESTAMP '{MISSED_TS}', l.t, l.t IS NULL
+FROM changed c LEFT JOIN later l ON l.book_id = c.book_id"""

@@ -73,3 +73,39 @@ def test_profile_keeps_wall_clock_times_and_counts_an_empty_table(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert profile["published_at"].min_value == "2024-03-31 02:30:00"
     assert {r.n_rows for r in quality.column_profile(sales.limit(0)).collect()} == {0}
+
+
+def test_late_load_is_fitted_between_versions(spark):
+    stored = [version(1, 1, 5), version(2, 5, 20), version(3, 20, None),  # changed in between
+              version(4, 12, None, book=2),  # first sold before its first version
+              version(5, 1, None, book=3),  # unchanged
+              version(6, 1, 15, book=4), version(7, 1, None, book=4),  # two in force, one with another digest
+              version(8, 1, 8, book=5)]  # out of the dimension since
+    digests = {6: "other"}
+    rows = [(*v[:7], digests.get(v[0], v[7]), *v[8:]) for v in stored]
+    snapshot = spark.createDataFrame(
+        [(b, "new", "a", "g", "l", Decimal("2.00"), "h" if b in (3, 4) else "n") for b in (1, 2, 3, 4, 5, 6)], schemas.SNAPSHOT)
+    once = history.backdated(spark.createDataFrame(rows, schemas.HISTORY), snapshot, day(10))
+    got = sorted((r.book_id, r.effective_from, r.effective_to or day(31), r.title, r.is_current) for r in once.collect())
+    assert got == sorted([
+        (1, day(1), day(5), "t", False), (1, day(5), day(10), "t", False), (1, day(10), day(20), "new", False),
+        (1, day(20), day(31), "t", True), (2, day(10), day(12), "new", False), (2, day(12), day(31), "t", True),
+        (3, day(1), day(31), "t", True), (4, day(1), day(10), "t", False), (4, day(1), day(10), "t", False),
+        (4, day(10), day(15), "new", False), (5, day(1), day(8), "t", False), (5, day(10), day(31), "new", True),
+        (6, day(10), day(31), "new", True)])
+    assert sorted(r.scd_id for r in once.collect()) == list(range(1, 14))
+    assert sorted(history.backdated(once, snapshot, day(10)).collect()) == sorted(once.collect())
+
+
+def test_sales_in_overlapping_windows_count_in_each(spark):
+    prices = {1: "1.00", 2: "1.50", 3: "1.50", 4: None, 5: "2.00", 6: "9.00", 7: "3.00"}
+    starts = {1: 1, 2: 10, 3: 12, 4: 13, 5: 14, 6: 16, 7: 16}
+    rows = [(k, 1, *[None] * 4, p and Decimal(p), "h", day(starts[k]), None, False) for k, p in prices.items()]
+    changes = history.price_changes(spark.createDataFrame(rows, schemas.HISTORY))
+    assert sorted((r.changed_at, str(r.old_price), str(r.new_price)) for r in changes.collect()) == [
+        (day(10), "1.00", "1.50"), (day(16), "2.00", "3.00")]
+    sales = spark.createDataFrame([(1, day(d), 1 << k, Decimal(1)) for k, d in enumerate((1, 2, 8, 10, 15, 16, 18, 24))]
+                                  + [(2, day(10), 999, Decimal(1))],
+                                  "book_id long, published_at timestamp_ntz, units_sold long, sales_amount decimal(18,2)")
+    got = {r.changed_at: (r.units_before, r.units_after) for r in history.sales_around(changes, sales, days=8).collect()}
+    assert got == {day(10): (0b110, 0b11000 + 0b100000), day(16): (0b11100, 0b1100000)}

@@ -24,6 +24,7 @@ CASES = [
     (h.rehash_history, h.REHASH_HISTORY_SQL),
     (h.current_book_dimension, h.CURRENT_BOOK_DIMENSION_SQL),
     (h.history_load_summary, h.HISTORY_LOAD_SUMMARY_SQL),
+    (h.price_change_effect, h.PRICE_CHANGE_EFFECT_SQL),
     (a.run_log_from_events, a.RUN_LOG_FROM_EVENTS_SQL),
     (a.audit_duration, a.AUDIT_DURATION_SQL),
     (a.open_runs, a.OPEN_RUNS_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (w.derive_unit_price, w.DERIVE_UNIT_PRICE_SQL),
     (w.record_hash_md5, w.RECORD_HASH_MD5_SQL),
     (w.record_hash_sha256, w.RECORD_HASH_SHA256_SQL),
+    (w.backdated_history_load, w.BACKDATED_HISTORY_LOAD_SQL),
     (w.book_snapshot, w.BOOK_SNAPSHOT_SQL),
     (w.current_versions, w.CURRENT_VERSIONS_SQL),
     (w.scd2_classify, w.SCD2_CLASSIFY_SQL),
