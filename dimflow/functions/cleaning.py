@@ -21,6 +21,8 @@ EXPORTED_TIME_PATTERN = (
     r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?)\z")
 # Dots group thousands, the comma is the decimal mark.
 TURKISH_NUMBER_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
+# The other way round: commas group thousands, the dot is the decimal mark and must be there.
+DOT_DECIMAL_PATTERN = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\.[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -72,20 +74,40 @@ def parse_exported_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(EXPORTED_TIME_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
-    """``1.234,50`` style text rounded half away from zero to cents.
+def _cents(whole: Column, fraction: Column, data_type) -> Column:
+    """Whole part and fraction as text to a decimal, rounded half away from zero to cents.
 
     Only the first three fractional digits can change a rounding to cents, so the
     fraction is cut there before the exact decimal cast.
     """
+    fraction = F.substring(fraction, 1, 3)
+    text = F.concat(whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    return F.round(text.try_cast("decimal(38,3)"), 2).try_cast(data_type)
+
+
+def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
+    """``1.234,50`` style text rounded half away from zero to cents."""
     c = _col(c)
-    integer_part = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9.]+)", 1), r"\.", "")
-    fraction = F.substring(F.regexp_extract(c, r",([0-9]+)\z", 1), 1, 3)
-    text = F.concat(integer_part, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
-    value = F.round(text.try_cast("decimal(38,3)"), 2).try_cast(data_type)
+    whole = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9.]+)", 1), r"\.", "")
+    value = _cents(whole, F.regexp_extract(c, r",([0-9]+)\z", 1), data_type)
     return F.when(c.rlike(TURKISH_NUMBER_PATTERN), value)
 
 
+def parse_dot_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
+    """``1,234.50`` or ``1234.50`` rounded half away from zero to cents; text without a dot is null."""
+    c = _col(c)
+    whole = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9,]+)", 1), ",", "")
+    value = _cents(whole, F.regexp_extract(c, r"\.([0-9]+)\z", 1), data_type)
+    return F.when(c.rlike(DOT_DECIMAL_PATTERN), value)
+
+
+def parse_any_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
+    """Turkish style, or dot-decimal where the text can't be Turkish: ``1.234`` stays 1234."""
+    c = _col(c)
+    return F.when(c.rlike(TURKISH_NUMBER_PATTERN), parse_turkish_decimal(c, data_type)).otherwise(
+        parse_dot_decimal(c, data_type))
+
+
 def coerce_timestamp(c: str | Column) -> Column:
     """A value as a wall-clock timestamp: typed values pass, ISO text parses, anything else is null."""
     return _col(c).try_cast("timestamp_ntz")

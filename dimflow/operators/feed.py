@@ -7,7 +7,9 @@ is a grouped ``min`` over a struct led by ``loaded_at``, combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow import schemas
@@ -32,15 +34,19 @@ def earliest_delivery(feed: DataFrame) -> DataFrame:
             .select(*LINE_KEY, "__b.loaded_at", *[F.col(f"__b.{c}").alias(c) for c in texts]))
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
-    """Typed sales columns from the delivered text; unparseable values become null."""
+def type_lines(lines: DataFrame, parse_amount: Callable[[Column], Column] = parse_turkish_decimal) -> DataFrame:
+    """Typed sales columns from the delivered text; unparseable values become null.
+
+    The text itself stays with the line as ``delivered``, so a rejected line can be judged again.
+    """
     return lines.select(
         *LINE_KEY, "loaded_at",
         *[parse_integer(clean_text(c)).alias(c) for c in schemas.ID_COLUMNS],
         parse_integer(clean_text("page_count"), "int").alias("page_count"),
         parse_day_first_timestamp(clean_text("published_text")).alias("published_at"),
         parse_integer(clean_text("units_text")).alias("units_sold"),
-        parse_turkish_decimal(clean_text("amount_text")).alias("sales_amount"),
+        parse_amount(clean_text("amount_text")).alias("sales_amount"),
+        F.struct(*schemas.FEED_TEXT_COLUMNS).alias("delivered"),
     )
 
 
@@ -63,6 +69,11 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return with_feed_reasons(type_lines(earliest_delivery(feed)))
 
 
+def judge_again(rejected: DataFrame, parse_amount: Callable[[Column], Column]) -> DataFrame:
+    """Rejected lines typed from their delivered text once more, with new reasons."""
+    return with_feed_reasons(type_lines(rejected.select(*LINE_KEY, "loaded_at", "delivered.*"), parse_amount))
+
+
 def kept_lines(cleaned: DataFrame) -> DataFrame:
     """Typed lines without a rejection reason, in the typed sales layout."""
     return cleaned.where(F.size("reasons") == 0).select(*schemas.TYPED_FEED.fieldNames())

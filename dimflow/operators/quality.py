@@ -169,9 +169,22 @@ def lookup_multiplicity(sales: DataFrame, lookups: dict[str, DataFrame]) -> Data
     return out.withColumn("matches", matches).drop(*[f"__m_{c}" for _, c, _ in schemas.LOOKUPS])
 
 
+def sale_matches(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``matches`` to every sales row, looked up once per combination of ids.
+
+    Few combinations make no row or several; only those are joined back. The join is on all
+    ids, so what groups the sales afterwards deals them out anew, and a bestseller's
+    part of the join can be split.
+    """
+    combinations = lookup_multiplicity(sales.select(*schemas.ID_COLUMNS).distinct(), lookups)
+    unusual = combinations.where(F.col("matches") != 1).withColumnRenamed("matches", "__unusual")
+    return (null_safe_join(sales, unusual, schemas.ID_COLUMNS, "left")
+            .withColumn("matches", F.coalesce(F.col("__unusual"), F.lit(1))).drop("__unusual"))
+
+
 def wide_grain_violations(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Pairs that occur more than once in the star join of all sales rows, nulls equal."""
-    joined = lookup_multiplicity(sales.select(*schemas.ID_COLUMNS, "published_at"), lookups)
+    joined = sale_matches(sales.select(*schemas.ID_COLUMNS, "published_at"), lookups)
     return (joined.groupBy(*schemas.GRAIN).agg(F.sum("matches").alias("joined_rows"))
             .where(F.col("joined_rows") > 1))
 
@@ -270,7 +283,7 @@ def gate_counts(bundle: dict[str, DataFrame]) -> DataFrame:
     sales = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
     lookups = {t: bundle[t] for t in schemas.LOOKUP_TABLES}
     conds = rule_conditions()
-    rows = lookup_multiplicity(sales, lookups)
+    rows = sale_matches(sales, lookups)
     per_pair = rows.groupBy(*schemas.GRAIN).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("matches").alias("joined"),
@@ -337,7 +350,7 @@ def _message(gate, missing_tables, missing_columns, detail, bundle) -> str:
     if gate == "coercion":
         col = next(c for c in ("published_at", "units_sold", "sales_amount") if detail.get(f"null_{c}"))
         return f"sales without a readable {col}"
-    return "wide output is not one row per (book_id, published_at)"
+    return f"{detail['output_grain']} pairs of a book and an instant would have several rows in the wide table"
 
 
 def gate_report(spark: SparkSession, bundle: dict[str, DataFrame]) -> DataFrame:

@@ -7,34 +7,50 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from dimflow import schemas
+from dimflow.functions.cleaning import parse_any_decimal
 from dimflow.operators import feed as fd
-from dimflow.session import materialize, work_dir
-from dimflow.sources.committed import VersionedTable
+from dimflow.plans.publish import read_release, release
+from dimflow.session import stage, work_dir
 from dimflow.sources.tables import read_feed
 
 log = logging.getLogger(__name__)
 
 
-def ingest_feed(feed: DataFrame, sales_table: VersionedTable,
-                quarantine_table: VersionedTable) -> dict:
-    """Clean the delivered lines; commit kept lines as typed sales and the rest to quarantine.
+def ingest_feed(spark: SparkSession, feed: DataFrame, place: str) -> None:
+    """Clean the delivered lines and release the tables sales and quarantine under ``place``.
 
-    The cleaned lines are checkpointed once so both writes see the same rows.
+    The cleaned lines are staged once so both tables come from the same rows.
     """
-    cleaned = materialize(fd.clean_feed(feed))
-    sales_version = sales_table.commit(fd.kept_lines(cleaned))
-    quarantine_version = quarantine_table.commit(fd.rejected_lines(cleaned))
-    return {"sales_version": sales_version, "quarantine_version": quarantine_version}
+    cleaned = stage(fd.clean_feed(feed), "cleaned_feed")
+    number = release(spark, place, {"sales": fd.kept_lines(cleaned), "quarantine": fd.rejected_lines(cleaned)})
+    log.info("feed ingest released sales and quarantine under %s (release %d)", place, number)
 
 
 def ingest_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales from the delivered lines, each file line once; bad lines go to quarantine."""
-    root = work_dir(spark, "sales_feed_ingest")
-    sales = VersionedTable(spark, f"{root}/sales", schemas.TYPED_FEED)
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
-    result = ingest_feed(read_feed(spark, folder), sales, quarantine)
-    log.info("feed ingest committed %s under %s", result, root)
-    return sales.read()
+    place = work_dir(spark, "sales_feed_ingest")
+    ingest_feed(spark, read_feed(spark, folder), place)
+    return read_release(spark, place)["sales"]
+
+
+def recover_quarantined(spark: SparkSession, place: str) -> DataFrame:
+    """Judge the quarantined lines again, now with dot-decimal amounts; returns those recovered.
+
+    They move from quarantine to sales in one release, so a stopped run moves none of them
+    and a repeated one none twice. The other lines stay with their reasons.
+    """
+    judged = stage(fd.judge_again(read_release(spark, place)["quarantine"], parse_any_decimal), "judged_lines")
+    recovered = fd.kept_lines(judged)
+    if not recovered.isEmpty():
+        release(spark, place, {"quarantine": fd.rejected_lines(judged)}, added={"sales": recovered})
+    return recovered
+
+
+def reprocess_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the feed, then recover the lines that only a dot-decimal amount kept out."""
+    place = work_dir(spark, "feed_quarantine")
+    ingest_feed(spark, read_feed(spark, folder), place)
+    return recover_quarantined(spark, place)
 
 
 def clean_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +136,19 @@ kept AS (
 
 INGEST_SALES_FEED_SQL = "WITH " + KEPT_FEED_CTE + "\nSELECT * FROM kept"
 
+# The same lines once more with the amount read as dot-decimal, where it isn't Turkish.
+REPROCESS_FEED_QUARANTINE_SQL = "WITH " + KEPT_FEED_CTE + """,
+recovered AS (
+  SELECT t.* REPLACE (TRY_CAST(round(TRY_CAST(replace(trim(f.amount_text), ',', '') AS DECIMAL(38,10)), 2)
+                               AS DECIMAL(18,2)) AS sales_amount)
+  FROM typed t JOIN first_copy f USING (file_name, line_no)
+  WHERE t.sales_amount IS NULL
+    AND regexp_full_match(trim(f.amount_text), '-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\\.[0-9]+')
+)
+SELECT * FROM recovered
+WHERE book_id IS NOT NULL AND author_id IS NOT NULL AND genre_id IS NOT NULL AND language_id IS NOT NULL
+  AND published_at IS NOT NULL AND units_sold >= 0 AND sales_amount >= 0"""
+
 FEED_FILE_SUMMARY_SQL = "WITH " + KEPT_FEED_CTE + """
 SELECT f.file_name, f.n_rows, f.lines, coalesce(k.kept, 0) AS kept,
        f.lines - coalesce(k.kept, 0) AS rejected, f.first_loaded_at, f.last_loaded_at

@@ -33,18 +33,25 @@ def _releases(spark: SparkSession, place: str) -> VersionedTable:
     return VersionedTable(spark, f"{place}/releases", RELEASED)
 
 
-def release(spark: SparkSession, place: str, tables: dict[str, DataFrame]) -> int:
+def release(spark: SparkSession, place: str, tables: dict[str, DataFrame],
+            added: dict[str, DataFrame] | None = None) -> int:
     """Publish tables together under ``place``; they replace the earlier release as a whole.
 
-    The tables are written to a new folder first. Readers go by the newest list of tables,
+    With ``added`` the other tables of the earlier release stay, and these rows are added to
+    theirs without writing them again: rows can so move from one table to another in one step.
+
+    All rows are written to a new folder first. Readers go by the newest list of tables,
     which is written last, so until then, and if any write fails, they see the earlier
     release. Returns the number of the release.
     """
     folder = f"tables/{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
+    listed = []
+    if added is not None:
+        listed = [tuple(r) for r in _releases(spark, place).read().collect() if r.name not in tables]
+    for name, df in {**tables, **(added or {})}.items():
         df.write.parquet(f"{place}/{folder}/{name}")
-    listed = spark.createDataFrame([(name, f"{folder}/{name}") for name in tables], RELEASED)
-    return _releases(spark, place).commit(listed.coalesce(1))
+        listed.append((name, f"{folder}/{name}"))
+    return _releases(spark, place).commit(spark.createDataFrame(listed, RELEASED).coalesce(1))
 
 
 def read_release(spark: SparkSession, place: str) -> dict[str, DataFrame]:
@@ -52,7 +59,10 @@ def read_release(spark: SparkSession, place: str) -> dict[str, DataFrame]:
     releases = _releases(spark, place)
     if not releases.exists():
         raise FileNotFoundError(f"nothing was released under {place}")
-    return {r.name: spark.read.parquet(f"{place}/{r.folder}") for r in releases.read().collect()}
+    folders: dict[str, list[str]] = {}
+    for name, folder in releases.read().collect():
+        folders.setdefault(name, []).append(f"{place}/{folder}")
+    return {name: spark.read.parquet(*paths) for name, paths in folders.items()}
 
 
 @dataclass

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.functions import text
 from dimflow.operators import quality
+from dimflow.operators.ledger import sales_ledger
 from dimflow.plans.publish import publish
+from dimflow.plans.sql_fragments import WIDE_CTE
 from dimflow.sources.tables import read_bundle, read_present_bundle, read_table
 
 
@@ -267,3 +269,30 @@ HAVING count(DISTINCT {name_col}) >= 2 OR count(DISTINCT {id_col}) >= 2"""
 
 NORMALIZED_TITLE_GROUPS_SQL = _groups_sql("book_titles", "book_id", "title", "books")
 NORMALIZED_AUTHOR_GROUPS_SQL = _groups_sql("author_names", "author_id", "author", "authors")
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every sales row and its money, per month: loaded, rejected or lost at a lookup."""
+    return sales_ledger(_sales(spark, folder), _lookups(spark, folder))
+
+
+LOAD_RECONCILIATION_SQL = "WITH " + WIDE_CTE + """,
+judged AS (
+  SELECT year(published_at) AS y, month(published_at) AS m, sales_amount AS amount,
+         CASE WHEN pair_rows > 1 OR book_id IS NULL OR author_id IS NULL OR genre_id IS NULL OR language_id IS NULL
+                OR published_at IS NULL OR units_sold IS NULL OR sales_amount IS NULL
+                OR units_sold < 0 OR sales_amount < 0 THEN 'rejected'
+              WHEN book_id IN (SELECT book_id FROM book_titles) AND author_id IN (SELECT author_id FROM author_names)
+               AND genre_id IN (SELECT genre_id FROM genre_names)
+               AND language_id IN (SELECT language_id FROM language_names) THEN 'loaded' ELSE 'unmatched' END AS class
+  FROM (SELECT *, count(*) OVER (PARTITION BY book_id, published_at) AS pair_rows FROM book_sales)
+),
+wide_months AS (SELECT pub_year AS y, pub_month AS m, count(*) AS n FROM wide GROUP BY ALL)
+SELECT CAST(j.y AS INTEGER) AS pub_year, CAST(j.m AS INTEGER) AS pub_month, count(*) AS extracted_rows,
+       count(*) FILTER (class = 'rejected') AS rejected_rows, count(*) FILTER (class = 'unmatched') AS unmatched_rows,
+       count(*) FILTER (class = 'loaded') AS loaded_rows, coalesce(any_value(w.n), 0) AS wide_rows,
+       coalesce(sum(amount), 0) AS extracted_amount, coalesce(sum(amount) FILTER (class = 'rejected'), 0) AS rejected_amount,
+       coalesce(sum(amount) FILTER (class = 'unmatched'), 0) AS unmatched_amount,
+       coalesce(sum(amount) FILTER (class = 'loaded'), 0) AS loaded_amount
+FROM judged j LEFT JOIN wide_months w ON w.y = j.y AND w.m = j.m
+GROUP BY j.y, j.m"""

@@ -8,11 +8,14 @@ from decimal import Decimal
 import pytest
 from helpers import assert_same_rows, duck, sf_dir
 
+from dimflow import schemas
 from dimflow.functions.cleaning import clean_text, parse_day_first_timestamp, parse_turkish_decimal
 from dimflow.plans import feed_jobs as f
+from dimflow.plans.publish import read_release
 
 CASES = [
     (f.ingest_sales_feed, f.INGEST_SALES_FEED_SQL),
+    (f.reprocess_feed_quarantine, f.REPROCESS_FEED_QUARANTINE_SQL),
     (f.clean_feed_dates, f.CLEAN_FEED_DATES_SQL),
     (f.clean_feed_amounts, f.CLEAN_FEED_AMOUNTS_SQL),
     (f.feed_file_summary, f.FEED_FILE_SUMMARY_SQL),
@@ -68,3 +71,18 @@ def test_turkish_amounts(spark):
     df = spark.createDataFrame([(t,) for t, _ in AMOUNTS], "t string")
     got = dict(df.select("t", parse_turkish_decimal(clean_text("t")).alias("v")).collect())
     assert got == dict(AMOUNTS)
+
+
+def test_quarantined_lines_are_recovered_once(spark, tmp_dir):
+    # Made-up lines: amounts as text, the last with an impossible date too.
+    amounts = ["1.234,50", "1,234.50", "1234.505", "-1.50", "abc", None, "7.5"]
+    lines = [("f", k, dt.datetime(2024, 5, 2), "1", "1", "1", "1", "9", "31.02.2024" if k == 6 else "01.05.2024", "2", a)
+             for k, a in enumerate(amounts)]
+    f.ingest_feed(spark, spark.createDataFrame(lines, schemas.FEED), tmp_dir)
+    assert [r.line_no for r in f.recover_quarantined(spark, tmp_dir).orderBy("line_no").collect()] == [1, 2]
+    assert f.recover_quarantined(spark, tmp_dir).count() == 0
+    tables = read_release(spark, tmp_dir)
+    assert sorted((r.line_no, str(r.sales_amount)) for r in tables["sales"].collect()) == [
+        (0, "1234.50"), (1, "1234.50"), (2, "1234.51")]
+    assert {r.line_no: r.reasons for r in tables["quarantine"].collect()} == {
+        3: ["negative_amount"], 4: ["bad_amount"], 5: ["bad_amount"], 6: ["bad_published_at"]}

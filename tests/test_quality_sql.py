@@ -23,6 +23,7 @@ CASES = [
     (q.normalize_lookup_names, q.NORMALIZE_LOOKUP_NAMES_SQL),
     (q.normalized_title_groups, q.NORMALIZED_TITLE_GROUPS_SQL),
     (q.normalized_author_groups, q.NORMALIZED_AUTHOR_GROUPS_SQL),
+    (q.load_reconciliation, q.LOAD_RECONCILIATION_SQL),
 ]
 
 
@@ -31,3 +32,10 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     path = sf_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_the_account_balances(spark, folder):
+    for r in q.load_reconciliation(spark, sf_dir(folder)).collect():
+        assert r.extracted_rows == r.rejected_rows + r.unmatched_rows + r.loaded_rows <= r.rejected_rows + r.unmatched_rows + r.wide_rows
+        assert r.extracted_amount == r.rejected_amount + r.unmatched_amount + r.loaded_amount
