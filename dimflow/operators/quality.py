@@ -182,6 +182,13 @@ def sale_matches(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
             .withColumn("matches", F.coalesce(F.col("__unusual"), F.lit(1))).drop("__unusual"))
 
 
+def joined_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> int:
+    """How many rows the inner star join makes of ``sales``, without making them."""
+    combinations = sales.groupBy(*schemas.ID_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum(F.col("n") * F.col("matches"))
+    return lookup_multiplicity(combinations, lookups).agg(F.coalesce(total, F.lit(0)).cast("long")).first()[0]
+
+
 def wide_grain_violations(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Pairs that occur more than once in the star join of all sales rows, nulls equal."""
     joined = sale_matches(sales.select(*schemas.ID_COLUMNS, "published_at"), lookups)
@@ -304,6 +311,7 @@ def gate_counts(bundle: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         F.count_if(F.col("rows") > 1).alias("unique_key"),
         F.count_if(F.col("joined") > 1).alias("output_grain"),
+        F.coalesce(F.sum("joined"), F.lit(0)).cast("long").alias("joined_rows"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in summed],
     )
 

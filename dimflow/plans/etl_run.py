@@ -2,9 +2,11 @@
 
 A run appends a START event before extraction and an END event with its outcome,
 stage and counts; a failure is recorded and then re-raised. All gates run before
-any write, so a failed run leaves the history untouched. The extract is
-checkpointed so that gates, counts and load all see the same rows even if the
-source changes or executors are lost mid-run.
+any write, so a failed run leaves the history untouched. The extract is staged
+once so that gates, counts and load all see the same rows even if the source
+changes or executors are lost mid-run. Nothing else of the fact's size is written:
+the wide rows are counted from the lookups' matches, and the dimension needs only
+the latest sale of each combination of ids.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.operators import audit, quality, scd2, star
 from dimflow.plans.loads import load_snapshot
-from dimflow.session import materialize, work_dir
+from dimflow.session import stage, work_dir
 from dimflow.sources.committed import AuditLog, HistoryStore, VersionedTable
 from dimflow.sources.tables import read_present_bundle, table_path
 
@@ -73,24 +75,22 @@ class BookEtlRun:
         self.stage = "transform"
         if self.quarantine is None:
             if schemas.SALES_TABLE in bundle:
-                bundle[schemas.SALES_TABLE] = materialize(bundle[schemas.SALES_TABLE])
+                bundle[schemas.SALES_TABLE] = stage(bundle[schemas.SALES_TABLE], "extract")
             outcome = quality.check_gates(bundle)
             if outcome.details:
                 self.counts["extract_rows"] = int(outcome.details["rows"])
             outcome.raise_if_failed()
             # Every gate passed, so every row is valid: no second uniqueness shuffle.
-            wide = star.build_wide(bundle, bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+            valid = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
+            self.counts["transform_rows"] = int(outcome.details["joined_rows"])
         else:
-            # One pass flags every row; the checkpoint is both the fixed extract and
-            # the source of the quarantine and of the valid rows.
-            sales = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
-            flagged = materialize(quality.with_reasons(sales))
-            self.counts["extract_rows"] = flagged.count()
-            self.quarantine.commit(flagged.where(F.size("reasons") > 0))
-            valid = flagged.where(F.size("reasons") == 0).drop("reasons")
-            wide = star.build_wide(bundle, valid)
-        wide = materialize(wide)
-        self.counts["transform_rows"] = wide.count()
+            # One pass judges every row; the staged rows are the fixed extract for all that follows.
+            judged = stage(quality.with_reasons(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())), "extract")
+            self.counts["extract_rows"] = judged.count()
+            self.quarantine.commit(judged.where(F.size("reasons") > 0))
+            valid = judged.where(F.size("reasons") == 0).drop("reasons")
+            self.counts["transform_rows"] = quality.joined_rows(valid, bundle)
+        wide = star.build_wide(bundle, star.latest_sales(valid))
         self.stage = "load"
         loaded = load_snapshot(self.store, scd2.book_snapshot(wide), self.run_ts)
         self.counts.update(scd_new_count=loaded.new_count, scd_changed_count=loaded.changed_count,
@@ -120,7 +120,7 @@ def book_etl_run(spark: SparkSession, folder: str, pipeline_name: str = PIPELINE
                      pipeline_name, run_ts)
     try:
         run.run()
-    except Exception as exc:  # the failure is in the audit row returned below
+    except quality.GateError as exc:  # the failure is in the audit row returned below
         log.warning("run %s failed in stage %s: %s", run.run_id, run.stage, exc)
     return run.log_row()
 
