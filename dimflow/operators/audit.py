@@ -6,7 +6,7 @@ are combined map-side), so no run's events are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow import schemas
@@ -96,6 +96,27 @@ def failure_stage_summary(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("failed_runs"), F.max("end_time").alias("last_failure")))
 
 
+def outages(log: DataFrame) -> DataFrame:
+    """Unbroken series of runs without success per pipeline: first run, runs lost, and the recovery.
+
+    Runs that follow the same number of successes belong together: an outage and the run
+    that ended it. A pipeline's runs are sorted in one task; there is one per load.
+    """
+    order = Window.partitionBy("pipeline_name").orderBy("start_time", "run_id")
+    success = F.col("status") == "SUCCESS"
+    before = F.count_if(success).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    lost = F.when(~success, F.struct("start_time", "run_id"))
+    series = (log.where(F.col("start_time").isNotNull()).withColumn("series", F.coalesce(before, F.lit(0)))
+              .groupBy("pipeline_name", "series")
+              .agg(F.min(lost).alias("first"), F.count_if(~success).alias("lost_runs"),
+                   F.max(F.when(success, F.col("end_time"))).alias("recovered_at"))
+              .where(F.col("lost_runs") > 0))
+    return series.select(
+        "pipeline_name", F.col("first.run_id").alias("first_run_id"), F.col("first.start_time").alias("outage_start"),
+        "lost_runs", "recovered_at",
+        whole_seconds(F.col("first.start_time"), F.col("recovered_at")).cast("bigint").alias("outage_sec"))
+
+
 def run_consistency_checks(events: DataFrame) -> DataFrame:
     """One row per run and rule it breaks."""
     folded = fold_events(events)

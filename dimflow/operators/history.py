@@ -235,6 +235,49 @@ def repair_duplicate_current(history: DataFrame) -> DataFrame:
         else F.col(c) for c in schemas.HISTORY_COLUMNS])
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """A history that keeps its own laws: per book, versions that differ and follow each other without gap.
+
+    Of versions with the same start the one of largest ``scd_id`` stays, of neighbours with
+    equal values the first. Each ends where the next one starts and the last is open, since a
+    load closes a version only to insert the next. Digests are computed anew.
+    """
+    values = F.struct(*schemas.HISTORY_COLUMNS)
+    single = history.groupBy("book_id", "effective_from").agg(F.max_by(values, "scd_id").alias("__v")).select("__v.*")
+    by_book = Window.partitionBy("book_id").orderBy("effective_from")
+    marked = single.withColumns({f"__p_{c}": F.lag(c).over(by_book) for c in ("scd_id", *VALUE_COLUMNS)})
+    kept = marked.where(F.col("__p_scd_id").isNull() | ~_same_values("__p_"))
+    following = F.lead("effective_from").over(by_book)
+    return (kept.withColumns({"effective_to": following, "is_current": following.isNull(),
+                              "record_hash": record_hash(*schemas.TRACKED)}).select(*schemas.HISTORY_COLUMNS))
+
+
+def yearly_price_change(history: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """How prices moved within a year, per month and genre, each book compared with itself.
+
+    A book counts in a month if exactly one version is valid at its start and exactly one a
+    year before, both with a price above zero. A version is listed under every month that it
+    is valid for, so one grouping by book and month finds both.
+    """
+    months = F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.make_ym_interval(months=F.lit(1)))
+
+    def months_at(years_before: int) -> Column:
+        valid = F.filter(months, lambda m: valid_at(F.add_months(m, -12 * years_before).cast("timestamp_ntz")))
+        return F.transform(valid, lambda m: F.struct(m.alias("month"), F.lit(years_before).alias("before")))
+
+    listed = history.select("book_id", "genre", F.col("unit_price").alias("price"),
+                            F.inline(F.concat(months_at(0), months_at(1))))
+    now, then = F.col("before") == 0, F.col("before") == 1
+    books = (listed.groupBy("book_id", "month")
+             .agg(F.count_if(now).alias("n"), F.count_if(then).alias("n_then"), F.max(F.when(now, F.col("genre"))).alias("genre"),
+                  F.max(F.when(now, F.col("price"))).alias("price"), F.max(F.when(then, F.col("price"))).alias("price_then"))
+             .where("n = 1 AND n_then = 1 AND price > 0 AND price_then > 0"))
+    ratio = F.log(F.col("price").cast("double") / F.col("price_then").cast("double"))
+    return books.groupBy("month", "genre").agg(
+        F.count(F.lit(1)).alias("books"), F.count_if(F.col("price") > F.col("price_then")).alias("raised"),
+        F.exp(F.avg(ratio)).alias("price_ratio"))
+
+
 def price_change_report(history: DataFrame, t1, t2) -> DataFrame:
     """Books with exactly one version at each instant whose versions and prices differ."""
     def single(t, suffix: str) -> DataFrame:

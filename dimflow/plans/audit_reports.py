@@ -104,3 +104,26 @@ UNION ALL SELECT run_id, 'inserted_mismatch' FROM log
     AND NOT coalesce(scd_inserted_count = scd_new_count + scd_changed_count, false)
 UNION ALL SELECT run_id, 'rows_grew' FROM log WHERE transform_rows > extract_rows
 UNION ALL SELECT run_id, 'several_ends' FROM log WHERE n_ends > 1"""
+
+
+def load_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a load kept failing: when each began, the runs it took and the recovery."""
+    return audit.outages(audit.run_log_from_events(read_run_events(spark, folder)))
+
+
+LOAD_OUTAGES_SQL = "WITH " + RUN_LOG_CTE + f""",
+ordered AS (
+  SELECT *, row_number() OVER w AS place, lag(status) OVER w AS before FROM log WHERE start_time IS NOT NULL
+  WINDOW w AS (PARTITION BY pipeline_name ORDER BY start_time, run_id)
+),
+begun AS (SELECT * FROM ordered WHERE status <> 'SUCCESS' AND (before IS NULL OR before = 'SUCCESS')),
+ended AS (
+  SELECT b.*, (SELECT min(o.place) FROM ordered o WHERE o.pipeline_name = b.pipeline_name
+                 AND o.status = 'SUCCESS' AND o.place > b.place) AS recovery,
+         (SELECT max(o.place) FROM ordered o WHERE o.pipeline_name = b.pipeline_name) AS newest
+  FROM begun b
+)
+SELECT e.pipeline_name, e.run_id AS first_run_id, e.start_time AS outage_start,
+       coalesce(e.recovery, e.newest + 1) - e.place AS lost_runs, o.end_time AS recovered_at,
+       {_seconds_sql('e.start_time', 'o.end_time')} AS outage_sec
+FROM ended e LEFT JOIN ordered o ON o.pipeline_name = e.pipeline_name AND o.place = e.recovery"""

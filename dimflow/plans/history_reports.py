@@ -18,6 +18,8 @@ PRICE_CHANGE_FROM_TS = "2024-01-01 00:00:00"
 PRICE_CHANGE_TO_TS = "2025-01-01 00:00:00"
 DIFF_FROM_TS = "2025-01-01 00:00:00"
 DIFF_TO_TS = "2025-12-15 00:00:00"
+INFLATION_FROM = "2022-01-01"
+INFLATION_TO = "2026-01-01"
 STALE_CUTOFF_TS = "2025-01-01 00:00:00"
 
 _H_COLS = ", ".join(schemas.HISTORY_COLUMNS)
@@ -320,3 +322,46 @@ SELECT c.book_id, c.changed_at, c.old_price, c.new_price,
 FROM changes c LEFT JOIN valid v ON v.book_id = c.book_id
   AND v.published_at >= c.changed_at - INTERVAL 90 DAY AND v.published_at < c.changed_at + INTERVAL 90 DAY
 GROUP BY ALL"""
+
+
+def repair_book_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the whole history so that it keeps its own laws; write it and read it back."""
+    return publish(spark, "book_history", h.repaired(read_history(spark, folder)))
+
+
+REPAIR_BOOK_HISTORY_SQL = f"""
+WITH single AS (
+  SELECT * FROM book_history QUALIFY row_number() OVER (PARTITION BY book_id, effective_from ORDER BY scd_id DESC) = 1
+),
+kept AS (
+  SELECT * FROM single WINDOW w AS (PARTITION BY book_id ORDER BY effective_from)
+  QUALIFY lag(scd_id) OVER w IS NULL OR row(title, author, genre, language, unit_price)
+          IS DISTINCT FROM lag(row(title, author, genre, language, unit_price)) OVER w
+)
+SELECT scd_id, book_id, title, author, genre, language, unit_price, {md5_sql()} AS record_hash, effective_from,
+       lead(effective_from) OVER w AS effective_to, lead(effective_from) OVER w IS NULL AS is_current
+FROM kept WINDOW w AS (PARTITION BY book_id ORDER BY effective_from)"""
+
+
+def book_price_inflation(spark: SparkSession, folder: str, first_month: str = INFLATION_FROM,
+                         last_month: str = INFLATION_TO) -> DataFrame:
+    """Yearly book price inflation per genre and month, as the mean ratio of each book's own prices."""
+    return h.yearly_price_change(read_history(spark, folder), first_month, last_month)
+
+
+BOOK_PRICE_INFLATION_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '{INFLATION_FROM}', DATE '{INFLATION_TO}', INTERVAL 1 MONTH)) AS DATE) AS month
+),
+now AS (
+  SELECT m.month, h.* FROM months m JOIN book_history h ON {_valid_at_sql('m.month', 'h')}
+  QUALIFY count(*) OVER (PARTITION BY m.month, book_id) = 1
+),
+before AS (
+  SELECT m.month, h.* FROM months m JOIN book_history h ON {_valid_at_sql("(m.month - INTERVAL 1 YEAR)", 'h')}
+  QUALIFY count(*) OVER (PARTITION BY m.month, book_id) = 1
+)
+SELECT n.month, n.genre, count(*) AS books, count(*) FILTER (n.unit_price > b.unit_price) AS raised,
+       exp(avg(ln(CAST(n.unit_price AS DOUBLE) / CAST(b.unit_price AS DOUBLE)))) AS price_ratio
+FROM now n JOIN before b ON b.month = n.month AND b.book_id = n.book_id
+WHERE n.unit_price > 0 AND b.unit_price > 0 GROUP BY n.month, n.genre"""

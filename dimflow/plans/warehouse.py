@@ -283,3 +283,41 @@ UNION ALL
 SELECT CAST((SELECT coalesce(max(scd_id), 0) FROM book_history) + row_number() OVER (ORDER BY c.book_id) AS BIGINT),
        c.book_id, title, author, genre, language, unit_price, record_hash, TIMESTAMP '{MISSED_TS}', l.t, l.t IS NULL
 FROM changed c LEFT JOIN later l ON l.book_id = c.book_id"""
+
+
+# Column names of the book dimension under SHA-256, by those of the history.
+DIM_BOOK_NAMES = {"unit_price": "price", "record_hash": "hash_sha256", "effective_from": "start_date",
+                  "effective_to": "end_date", "is_current": "is_active"}
+
+
+def migrate_dimension_to_sha256(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                                next_ts: str = RERUN_TS) -> DataFrame:
+    """Load the history, give it SHA-256 digests, and run the next load on the new dimension.
+
+    Digests are computed from the stored values, so the change of digest alone makes no book
+    look changed. dim_book appears with migration and load done; the history stays as it was.
+    """
+    snapshot = materialize(book_snapshot(spark, folder))
+    loaded = scd2.merge(read_history(spark, folder), snapshot, run_ts).history
+    moved = scd2.merge(scd2.add_record_hash(loaded, "sha256"), scd2.add_record_hash(snapshot, "sha256"), next_ts)
+    order = ["scd_id", "book_id", "title", "author", "genre", "language", *DIM_BOOK_NAMES.values()]
+    return publish(spark, "dim_book", moved.history.withColumnsRenamed(DIM_BOOK_NAMES).select(*order))
+
+
+MIGRATE_DIMENSION_TO_SHA256_SQL = f"""
+WITH loaded AS (SELECT * REPLACE ({sha256_sql()} AS record_hash) FROM ({SCD2_UPSERT_SQL})),
+snapshot AS (SELECT * REPLACE ({sha256_sql()} AS record_hash) FROM ({BOOK_SNAPSHOT_SQL})),
+changed AS (
+  SELECT * FROM snapshot s
+  WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.is_current AND l.book_id = s.book_id)
+     OR EXISTS (SELECT 1 FROM loaded l WHERE l.is_current AND l.book_id = s.book_id AND l.record_hash <> s.record_hash)
+)
+SELECT l.scd_id, l.book_id, l.title, l.author, l.genre, l.language, l.unit_price AS price, l.record_hash AS hash_sha256,
+       l.effective_from AS start_date,
+       CASE WHEN l.is_current AND c.book_id IS NOT NULL THEN TIMESTAMP '{RERUN_TS}' ELSE l.effective_to END AS end_date,
+       l.is_current AND c.book_id IS NULL AS is_active
+FROM loaded l LEFT JOIN changed c ON c.book_id = l.book_id
+UNION ALL
+SELECT CAST((SELECT max(scd_id) FROM loaded) + row_number() OVER (ORDER BY book_id) AS BIGINT), book_id, title, author,
+       genre, language, unit_price, record_hash, TIMESTAMP '{RERUN_TS}', NULL, true
+FROM changed"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duck, sf_dir
 
+from dimflow.operators.history import integrity_problems, repaired
 from dimflow.plans import audit_reports as a
 from dimflow.plans import history_reports as h
 
@@ -25,6 +26,9 @@ CASES = [
     (h.current_book_dimension, h.CURRENT_BOOK_DIMENSION_SQL),
     (h.history_load_summary, h.HISTORY_LOAD_SUMMARY_SQL),
     (h.price_change_effect, h.PRICE_CHANGE_EFFECT_SQL),
+    (h.repair_book_history, h.REPAIR_BOOK_HISTORY_SQL),
+    (h.book_price_inflation, h.BOOK_PRICE_INFLATION_SQL),
+    (a.load_outages, a.LOAD_OUTAGES_SQL),
     (a.run_log_from_events, a.RUN_LOG_FROM_EVENTS_SQL),
     (a.audit_duration, a.AUDIT_DURATION_SQL),
     (a.open_runs, a.OPEN_RUNS_SQL),
@@ -39,3 +43,11 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     path = sf_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repaired_history_keeps_its_laws(spark, folder):
+    once = h.repair_book_history(spark, sf_dir(folder))
+    assert integrity_problems(once).count() == 0
+    assert once.where("is_current").count() == once.select("book_id").distinct().count()
+    assert sorted(map(str, repaired(once).collect())) == sorted(map(str, once.collect()))

@@ -15,6 +15,7 @@ CASES = [
     (w.record_hash_md5, w.RECORD_HASH_MD5_SQL),
     (w.record_hash_sha256, w.RECORD_HASH_SHA256_SQL),
     (w.backdated_history_load, w.BACKDATED_HISTORY_LOAD_SQL),
+    (w.migrate_dimension_to_sha256, w.MIGRATE_DIMENSION_TO_SHA256_SQL),
     (w.book_snapshot, w.BOOK_SNAPSHOT_SQL),
     (w.current_versions, w.CURRENT_VERSIONS_SQL),
     (w.scd2_classify, w.SCD2_CLASSIFY_SQL),
