@@ -1,16 +1,18 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The model scores a word after the word before it by the product of a context vector and
-a target vector plus a bias. It covers the ``CLASSES`` - 1 most frequent words; all other
-words share one class, within which they are told apart by smoothed counts. Training
-is noise-contrastive: observed pairs against words drawn by frequency. One matrix
-product of all context with all target vectors then gives every normalised
-log-probability, so a text is scored by look-up.
-
-Every training text counts: word counts and counts of class pairs are summed over the
-whole corpus. The pair counts, at most ``CLASSES ** 2`` rows, are all that one task
-trains on. The counts of the most frequent ``HEAD`` words go to every task; rarer words
-get theirs by a join.
+The model scores a class of words after the class before it by the product of a context
+vector and a target vector plus a bias. Frequent words are classes of their own, the more
+of them the more text there is. Rarer words share a class with others of the same ending,
+so context tells of them too; within it they are told apart by smoothed counts.
+
+Training is noise-contrastive: observed pairs against classes drawn by frequency. Counts of
+pairs are summed over the whole corpus and dealt out to tasks. In each round every task
+trains on its pairs, for as long as their number asks, and what the tasks learned is
+averaged, each class by how often a task met it. Matrix products of all context with all
+target vectors then give the totals that normalise every probability.
+
+The counts of the most frequent ``HEAD`` words go to every task; rarer words get theirs by
+a join.
 """
 
 from __future__ import annotations
@@ -19,7 +21,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,39 +29,55 @@ from dimflow.llm import words
 from dimflow.llm.toxicity import in_fold
 from dimflow.session import materialize
 
-CLASSES = 2048
 HEAD = 1 << 17
+ENDINGS = 256
 DIMENSIONS = 32
+ROUNDS = 3
+#: Pairs drawn in training: some for any corpus, and one for every so many tokens.
+DRAWS, TOKENS_PER_DRAW = 2_000_000, 16
+#: Tokens whose pairs one task trains on.
+SHARE = 1 << 24
 END = np.uint64(0x5851F42D4C957F2D)
 
 
+def named_words(tokens: int) -> int:
+    """Words with a class of their own: 2,048 for a million tokens, twice as many for sixteen times the text."""
+    return min(HEAD, int(2048 * max(1.0, tokens / 1e6) ** 0.25))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of the corpus and the log10-probabilities of class after class.
+    """Counts of the corpus, and the vectors of every class.
 
-    ``head`` has the hashes of the frequent words in order, ``count`` and ``word_class``
-    what belongs to each; class 0 holds the words without one of their own.
+    ``head`` has the hashes of the frequent words in order, ``count`` and ``word_class`` what
+    belongs to each; words outside it, and those of class -1, belong to the class of their
+    ending, which comes first. ``total`` is the logarithm that normalises a context.
     """
 
     head: np.ndarray
     count: np.ndarray
     word_class: np.ndarray
-    table: np.ndarray
+    context: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    total: np.ndarray
     tokens: int
     different: int
-    rest_tokens: int
-    rest_different: int
+    rest_log: np.ndarray
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a slice with an end after each document, and the documents' offsets."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a slice with an end after each document, their endings, and the documents' offsets."""
     data = words.LOWER[data]
     starts, ends, first = words.find_words(data, offsets)
     n = len(offsets) - 1
     to = first + np.arange(n + 1)
-    out = np.full(to[-1], END, np.uint64)
-    out[np.arange(len(starts)) + np.repeat(np.arange(n), np.diff(first))] = words.hash_words(data, starts, ends)
-    return out, to
+    at = np.arange(len(starts)) + np.repeat(np.arange(n), np.diff(first))
+    hashes, endings = np.full(to[-1], END, np.uint64), np.zeros(to[-1], np.int64)
+    hashes[at] = words.hash_words(data, starts, ends)
+    last, before = data[ends - 1].astype(np.int64), data[np.maximum(ends - 2, starts)].astype(np.int64)
+    endings[at] = (5 * last + before) % ENDINGS
+    return hashes, endings, to
 
 
 def _before(classes: np.ndarray, to: np.ndarray, end_class: int) -> np.ndarray:
@@ -82,95 +99,165 @@ def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return at, sorted_keys[at] == keys
 
 
-def _train(pairs: pd.DataFrame, steps: int = 1500, batch: int = 2048, noise: int = 128) -> pd.DataFrame:
-    """Noise-contrastive training on counts of (context, target) class pairs."""
-    rng = np.random.default_rng(12)
-    pairs = pairs.sort_values("pair")
-    context, target = np.divmod(pairs["pair"].to_numpy(), CLASSES)
-    share = np.cumsum(pairs["n"].to_numpy(float))
-    seen = np.bincount(target, pairs["n"], CLASSES) + 1.0
-    unigram = seen / seen.sum()
-    bias = np.log(unigram)
-    vectors = [0.05 * rng.standard_normal((CLASSES, DIMENSIONS)) for _ in range(2)]
-    squares = [np.full((CLASSES, 1), 1e-2) for _ in range(2)]
-    bias_square = np.full(CLASSES, 1e-2)
-    offset = np.log(noise * unigram)
-
-    def learn(k: int, at: np.ndarray, gradient: np.ndarray) -> None:
-        total = np.zeros_like(vectors[k])
-        np.add.at(total, at, gradient)
-        squares[k] += (total**2).mean(1, keepdims=True)
-        vectors[k] -= 0.1 * total / np.sqrt(squares[k])
-
-    for _ in range(steps):
-        drawn = np.searchsorted(share, rng.random(batch) * share[-1], "right")
-        c, w = context[drawn], target[drawn]
-        x = rng.choice(CLASSES, noise, p=unigram)
-        q, r, rx = vectors[0][c], vectors[1][w], vectors[1][x]
-        good = 1 / (1 + np.exp(-((q * r).sum(1) + bias[w] - offset[w]))) - 1
-        false = 1 / (1 + np.exp(-(q @ rx.T + bias[x] - offset[x])))
-        good, false = good / batch, false / batch
-        bias_step = np.bincount(w, good, CLASSES) + np.bincount(x, false.sum(0), CLASSES)
-        bias_square += bias_step**2
-        bias -= 0.05 * bias_step / np.sqrt(bias_square)
-        learn(1, np.append(w, x), np.concatenate([good[:, None] * q, false.T @ q]))
-        learn(0, c, good[:, None] * r + false @ rx)
-    return pd.DataFrame({"context": [vectors[0].tobytes()], "target": [vectors[1].tobytes()], "bias": [bias.tobytes()]})
-
-
-def _log_table(context: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """log10 of the probability of every class (column) after every class (row)."""
-    s = context @ target.T + bias
-    s -= s.max(1, keepdims=True)
-    return ((s - np.log(np.exp(s).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
+def _classes(head: np.ndarray, word_class: np.ndarray, found: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    at, known = _places(head, found)
+    own = np.where(known, word_class[at], -1)
+    return np.where(own >= 0, own, endings)
+
+
+class Learner:
+    """The vectors and biases of all classes while they are trained.
+
+    ``state`` has a row per class: context vector, target vector, bias, and the sums of
+    squared gradients of the three.
+    """
+
+    def __init__(self, state: np.ndarray, unigram: np.ndarray, seed: int):
+        self.state, self.unigram = state, unigram
+        self.draws = np.cumsum(unigram)
+        self.rng = np.random.default_rng(seed)
+        self.met = np.full((2, len(state)), 1e-3)
+
+    @staticmethod
+    def start(unigram: np.ndarray) -> np.ndarray:
+        vectors = 0.05 * np.random.default_rng(12).standard_normal((len(unigram), 2 * DIMENSIONS))
+        return np.concatenate([vectors, np.log(unigram)[:, None], np.full((len(unigram), 3), 1e-2)], 1)
+
+    def _learn(self, part: int, classes: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        rows, of = np.unique(classes, return_inverse=True)
+        total = np.zeros((len(rows), gradient.shape[1]))
+        np.add.at(total, of, gradient)
+        square = 2 * DIMENSIONS + 1 + part
+        self.state[rows, square] += np.square(total).mean(1)
+        columns = slice(part * DIMENSIONS, part * DIMENSIONS + gradient.shape[1])
+        self.state[rows, columns] -= rate * total / np.sqrt(self.state[rows, square])[:, None]
+
+    def train(self, context: np.ndarray, target: np.ndarray, n: np.ndarray, draws: int,
+              batch: int = 2048, noise: int = 128) -> None:
+        """Tell pairs, drawn by their counts ``n``, from pairs with a target drawn by frequency."""
+        share, d = np.cumsum(n.astype(float)), DIMENSIONS
+        for _ in range(-(-draws // batch)):
+            drawn = np.searchsorted(share, self.rng.random(batch) * share[-1], "right")
+            c, w = context[drawn], target[drawn]
+            x = np.minimum(np.searchsorted(self.draws, self.rng.random(noise), "right"), len(self.draws) - 1)
+            q, r, rx = self.state[c, :d], self.state[w, d:2 * d], self.state[x, d:2 * d]
+            bias, expected = self.state[:, 2 * d], np.log(noise * self.unigram)
+            good = (1 / (1 + np.exp(-((q * r).sum(1) + bias[w] - expected[w]))) - 1) / batch
+            false = 1 / (1 + np.exp(-(q @ rx.T + bias[x] - expected[x]))) / batch
+            self._learn(2, np.append(w, x), np.append(good, false.sum(0))[:, None], 0.05)
+            self._learn(1, np.append(w, x), np.concatenate([good[:, None] * q, false.T @ q]), 0.1)
+            self._learn(0, c, good[:, None] * r + false @ rx, 0.1)
+            self.met += [np.bincount(k, minlength=len(self.state)) for k in (c, np.append(w, x))]
+
+    def weighted(self) -> np.ndarray:
+        """The state times how often each class was met, then those numbers, to be added up over tasks."""
+        d = DIMENSIONS
+        of = np.array([0] * d + [1] * (d + 1) + [0, 1, 1])
+        return np.concatenate([self.state * self.met[of].T, self.met.T], 1)
+
+    @staticmethod
+    def averaged(weighted: np.ndarray) -> np.ndarray:
+        d = DIMENSIONS
+        of = np.array([0] * d + [1] * (d + 1) + [0, 1, 1])
+        return weighted[:, :-2] / weighted[:, -2:][:, of]
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for one in batch.column(0):
+            state = np.frombuffer(one.as_py())
+            total = state if total is None else total + state
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["state"])
+
+
+def _fit(pairs: DataFrame, unigram: np.ndarray, tokens: int, sums: int = 4) -> np.ndarray:
+    """Train all classes on the counted pairs, in rounds of tasks side by side."""
+    state, size = Learner.start(unigram), len(unigram)
+    draws = (DRAWS + tokens // TOKENS_PER_DRAW) / ROUNDS / max(1, tokens)
+    shares = materialize(pairs.repartition(-(-tokens // SHARE) or 1, "pair"))
+    for step in range(ROUNDS):
+        shared = pairs.sparkSession.sparkContext.broadcast((state, unigram))
+
+        def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            read = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+            if not read:
+                return
+            pair, n = (np.concatenate(x) for x in zip(*read, strict=True))
+            order = np.argsort(pair)
+            context, target = np.divmod(pair[order], size)
+            learner = Learner(shared.value[0].copy(), shared.value[1], 7919 * step + int(pair.min()) % 7919)
+            learner.train(context, target, n[order], int(draws * n.sum()) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array([learner.weighted().tobytes()])], ["state"])
+
+        parts = shares.mapInArrow(trained, "state binary").repartition(sums).mapInArrow(_added, "state binary").collect()
+        if parts:
+            state = Learner.averaged(sum(np.frombuffer(r.state).reshape(size, -1) for r in parts))
+    return state
+
+
+def _totals(context: np.ndarray, target: np.ndarray, bias: np.ndarray, block: int = 512) -> np.ndarray:
+    """The logarithm of the sum over all targets, for every context."""
+    out = []
+    for row in range(0, len(context), block):
+        scores = context[row:row + block] @ target.T + bias
+        highest = scores.max(1)
+        out.append(highest + np.log(np.exp(scores - highest[:, None]).sum(1)))
+    return np.concatenate(out)
 
 
 def train(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of all texts in ``docs``, and their word counts (word hash, n).
 
-    Without any text the model gives every word the same probability.
+    Without any text the model tells words apart by nothing.
     """
     texts = docs.select(words.text_bytes())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in words.slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays(_summed(_tokens(data, offsets)[0]), ["word", "n"])
+                found, endings, _ = _tokens(data, offsets)
+                word, at, n = np.unique(found, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word.view(np.int64)), pa.array(endings[at].astype(np.int16)), pa.array(n)],
+                    ["word", "ending", "n"])
 
-    counts = materialize(texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = materialize(texts.mapInArrow(counted, "word long, ending short, n long")
+                         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
     tokens, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow().to_pandas()
-    if head.empty:
-        head = pd.DataFrame({"word": [int(END.view(np.int64))], "n": [0]})
-    own = np.where(np.arange(len(head)) < CLASSES - 1, np.arange(len(head)) + 1, 0)
-    rest_tokens = tokens - int(head["n"][own > 0].sum())
-    rest_different = max(0, different - int((own > 0).sum()))
+    named = min(named_words(tokens), len(head))
+    rest = np.zeros((2, ENDINGS), np.int64)
+    for ending, n, kinds in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        rest[:, ending] = n, kinds
+    np.subtract.at(rest[0], head["ending"][:named], head["n"][:named])
+    np.subtract.at(rest[1], head["ending"][:named], 1)
+
     word = head["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
-    word, count, own = word[order], head["n"].to_numpy(np.int64)[order], own[order].astype(np.int32)
-    named, named_class = word[own > 0], own[own > 0]
-    end_class = int(_classes(named, named_class, np.array([END]))[0])
+    own = np.where(np.arange(len(head)) < named, np.arange(len(head)) + ENDINGS, -1)
+    if not len(head):
+        word, order, own, head = np.array([END]), np.zeros(1, int), np.array([-1]), head.reindex([0], fill_value=0)
+    word, own, count = word[order], own[order], head["n"].to_numpy(np.int64)[order]
+    size = ENDINGS + named
+    end_class = int(_classes(word, own, np.array([END]), np.zeros(1, np.int64))[0])
+    classes = texts.sparkSession.sparkContext.broadcast((word[own >= 0], own[own >= 0]) if named else (word, own))
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in words.slices(batch.column(0)):
-                found, to = _tokens(data, offsets)
-                c = _classes(named, named_class, found)
-                pairs = (_before(c, to, end_class) * CLASSES + c).astype(np.uint64)
-                yield pa.RecordBatch.from_arrays(_summed(pairs), ["pair", "n"])
-
-    fitted = (texts.mapInArrow(paired, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-              .groupBy().applyInPandas(lambda pairs: _train(pairs), "context binary, target binary, bias binary").collect())
-    table = np.full((CLASSES, CLASSES), -np.log10(CLASSES), np.float32)
-    if fitted:
-        context, target = (np.frombuffer(fitted[0][k]).reshape(CLASSES, -1) for k in range(2))
-        table = _log_table(context, target, np.frombuffer(fitted[0]["bias"]))
-    return LanguageModel(word, count, own, table, tokens, different, rest_tokens, rest_different), counts
-
+                found, endings, to = _tokens(data, offsets)
+                c = _classes(*classes.value, found, endings)
+                yield pa.RecordBatch.from_arrays(
+                    _summed((_before(c, to, end_class) * size + c).astype(np.uint64)), ["pair", "n"])
 
-def _classes(named: np.ndarray, named_class: np.ndarray, found: np.ndarray) -> np.ndarray:
-    at, known = _places(named, found)
-    return np.where(known, named_class[at], 0).astype(np.int64)
+    seen = np.concatenate([rest[0], head["n"].to_numpy(np.int64)[:named]]) + 1.0
+    pairs = texts.mapInArrow(paired, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    state = _fit(pairs, seen / seen.sum(), tokens)
+    context, target, bias = state[:, :DIMENSIONS], state[:, DIMENSIONS:2 * DIMENSIONS], state[:, 2 * DIMENSIONS]
+    return LanguageModel(word, count, own, context.astype(np.float32), target.astype(np.float32), bias,
+                         _totals(context, target, bias), tokens, different, np.log10(rest.sum(0) + 1)), counts
 
 
 def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, keep: list[str]) -> DataFrame:
@@ -184,17 +271,17 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame, keep: list[s
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        end_at, end_known = _places(m.head, np.array([END]))
-        end_class = int(m.word_class[end_at[0]]) if end_known[0] else 0
-        base_log, rest_log = (np.log10(n + v + 1) for n, v in
-                              ((m.tokens, m.different), (m.rest_tokens, m.rest_different)))
+        end_class = int(_classes(m.head, m.word_class, np.array([END]), np.zeros(1, np.int64))[0])
+        base_log = np.log10(m.tokens + m.different + 1)
         for batch in batches:
             for row, data, offsets in words.slices(batch.column(0)):
-                found, to = _tokens(data, offsets)
+                found, endings, to = _tokens(data, offsets)
                 at, known = _places(m.head, found)
-                c = np.where(known, m.word_class[at], 0)
                 log_count = np.log10(np.where(known, m.count[at], 0) + 1.0)
-                own = m.table[_before(c, to, end_class), c] + np.where(c == 0, log_count - rest_log, 0)
+                c = _classes(m.head, m.word_class, found, endings)
+                before = _before(c, to, end_class)
+                own = np.einsum("ij,ij->i", m.context[before], m.target[c]) + m.bias[c] - m.total[before]
+                own = own / np.log(10) + np.where(c < ENDINGS, log_count - m.rest_log[np.minimum(c, ENDINGS - 1)], 0)
                 seen = (log_count > 0).astype(np.int64)
                 sums = [np.add.reduceat(x, to[:-1]) for x in (seen, log_count - base_log, own)]
                 rare = np.flatnonzero(~known)
