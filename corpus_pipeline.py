@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm import byte_bpe, mixing, personal_data, simhash, toxicity
+from dimflow.llm.columns import free_name
 from dimflow.session import work_dir
 
 TOXIC_FROM = 0.7
@@ -20,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is under the threshold, learned from the table ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.train(docs, toxicity.training_labels(labels))
-    return toxicity.score(docs, model, docs.columns, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).select(
-        *docs.columns)
+    found = free_name(docs, "_toxicity")
+    return toxicity.score(docs, model, docs.columns, found).where(F.col(found) < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -176,11 +176,13 @@ def draw(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(F.col("_rate") + share).cast("int")
-    rated = with_statistics(docs).withColumn("_p", posterior(mix.domains, mix.prior, mix.table, mix.spare_short)).withColumn(
+    # The caller's columns stay apart in one, so none can clash with those added here.
+    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rated = with_statistics(whole).withColumn("_p", posterior(mix.domains, mix.prior, mix.table, mix.spare_short)).withColumn(
         "_rate", rate(F.col("_p"), mix)).withColumn("_copies", copies)
     # A filter on the count itself would be pushed to the scan and compute the rate there again.
     return (rated.withColumn("_copy", F.explode_outer(F.array_repeat(F.lit(True), F.col("_copies"))))
-            .where("_copy is not null").select(*docs.columns))
+            .where("_copy is not null").select("row.*"))
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

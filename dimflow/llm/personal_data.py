@@ -243,8 +243,11 @@ def mask(docs: DataFrame, classifier: list[float] | None) -> DataFrame:
 
     masked = F.aggregate(F.array_sort("_spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                          lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    found = detect(docs, classifier).withColumn("_spans", F.concat(*marked))
-    return found.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text)).select(*docs.columns)
+    # The caller's columns stay apart in one, so none can clash with those added here.
+    whole = docs.select("text", F.struct("*").alias("row"))
+    found = detect(whole, classifier).withColumn("_spans", F.concat(*marked))
+    new_text = F.when(F.size("_spans") > 0, masked).otherwise(text).alias("text")
+    return found.select(*(new_text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ CONSISTENCY = 1.49
 LIMIT = 38.0
 #: Statistics of short texts scatter more: a distance counts by words / (words + this).
 STEADY_WORDS = 60
+#: Estimates of this many groups, of some 200 bytes each, are sent to every task.
+MANY_GROUPS = 1 << 16
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -133,12 +135,22 @@ def _estimates(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _moments(rows: DataFrame) -> DataFrame:
     names = list(VECTOR)
-    return materialize(rows.groupBy("group").agg(
+    return (rows.groupBy("group").agg(
         F.count("*").alias("n"), F.array(*(F.sum(a) for a in names)).alias("first"),
         F.array(*(F.sum(F.col(a) * F.col(b)) for a in names for b in names)).alias("second"),
     ).mapInPandas(_estimates, "group string, centre array<double>, inverse array<double>"))
 
 
+def _of_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the one row that ``groups`` has for their group.
+
+    Up to ``MANY_GROUPS`` groups are sent to every task, so the rows stay where they are and
+    a group of any size is judged in all tasks. More are joined by shuffle.
+    """
+    groups = materialize(groups)
+    return rows.join(F.broadcast(groups) if groups.count() <= MANY_GROUPS else groups, "group", how)
+
+
 def judge(docs: DataFrame, steps: int = 4) -> DataFrame:
     """(doc_id, counts, base_failed, distance, kept) of every row of ``docs`` (doc_id, text, lang, source).
 
@@ -156,11 +168,11 @@ def judge(docs: DataFrame, steps: int = 4) -> DataFrame:
                        for j in range(len(VECTOR))))
     estimate = middle.withColumn("inverse", spread)
     for _ in range(steps):
-        near = usual.join(estimate, "group").select("group", *VECTOR, _distance().alias("distance"))
+        near = _of_group(usual, estimate).select("group", *VECTOR, _distance().alias("distance"))
         cut = near.groupBy("group").agg(F.percentile_approx("distance", HALF).alias("cut"))
-        estimate = _moments(near.join(cut, "group").where("distance <= cut"))
+        estimate = _moments(_of_group(near, cut).where("distance <= cut"))
     steady = F.col("n_words") / (F.col("n_words") + STEADY_WORDS)
-    return rows.join(estimate, "group", "left").select(
+    return _of_group(rows, estimate, "left").select(
         "doc_id", *COUNTS, "base_failed", (_distance() * steady).alias("distance"),
         (~F.col("base_failed") & (_distance() * steady <= LIMIT)).alias("kept"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm import words
+from dimflow.llm.columns import free_name
 from dimflow.llm.components import connected_components
 from dimflow.session import materialize
 
@@ -270,15 +271,16 @@ def keep_one_per_class(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits:
 
     Of rows that repeat that id one stays; a class without ids keeps one row too.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    rows = materialize(fingerprints(keyed, ["doc_id", "_text_hash"], shingle))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text_hash")).alias("first")
+    told = free_name(docs, "_text_hash")
+    keyed = docs.withColumn(told, F.xxhash64("text"))
+    rows = materialize(fingerprints(keyed, ["doc_id", told], shingle))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", told)).alias("first")
     # Per fingerprint first: the join below then meets one row for each, however many texts share it.
     chosen = (rows.groupBy("fingerprint").agg(first).select("fingerprint", F.col("first").alias("own"))
               .join(fingerprint_classes(rows, max_bits), "fingerprint")
-              .groupBy("class").agg(F.min("own").alias("first")).select("first.doc_id", "first._text_hash"))
-    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_text_hash"] == chosen["_text_hash"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+              .groupBy("class").agg(F.min("own").alias("first")).select("first.doc_id", f"first.{told}"))
+    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed[told] == chosen[told])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", told]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     assert texts[3000] == "mail [email] now"
     got = corpus_pipeline.run(spark, tmp_dir)
     assert {r.doc_id for r in got.collect()} == set(texts)
+
+
+def test_columns_of_any_name_pass_the_stages(spark, tmp_dir):
+    names = ["_lines", "_words", "_p", "_rate", "_copies", "_copy", "_candidates", "_email", "_spans", "_text_hash",
+             "_toxicity", "row", "tokens"]
+    # Invented texts and labels.
+    rows = [(k, f"some words{k} in a row " * 12, *range(k, k + len(names))) for k in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    spark.createDataFrame([(k, 1, k % 2) for k in range(0, 60, 2)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_dir}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, tmp_dir)
+        assert out.columns == docs.columns
+        assert {tuple(r)[2:] for r in out.collect()} <= {r[2:] for r in rows}
