@@ -153,7 +153,7 @@ class Learner:
         """The state times how often each class was met, then those numbers, to be added up over tasks."""
         d = DIMENSIONS
         of = np.array([0] * d + [1] * (d + 1) + [0, 1, 1])
-        return np.concatenate([self.state * self.met[of].T, self.met.T], 1)
+        return np.concatenate([self.state * self.met[of].T, self.met.T], 1).astype(np.float32)
 
     @staticmethod
     def averaged(weighted: np.ndarray) -> np.ndarray:
@@ -166,7 +166,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
         for one in batch.column(0):
-            state = np.frombuffer(one.as_py())
+            state = np.frombuffer(one.as_py(), np.float32)
             total = state if total is None else total + state
     if total is not None:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["state"])
@@ -176,7 +176,7 @@ def _fit(pairs: DataFrame, unigram: np.ndarray, tokens: int, sums: int = 4) -> n
     """Train all classes on the counted pairs, in rounds of tasks side by side."""
     state, size = Learner.start(unigram), len(unigram)
     draws = (DRAWS + tokens // TOKENS_PER_DRAW) / ROUNDS / max(1, tokens)
-    shares = materialize(pairs.repartition(-(-tokens // SHARE) or 1, "pair"))
+    shares = materialize(pairs.repartition(-(-tokens // SHARE) or 1))
     for step in range(ROUNDS):
         shared = pairs.sparkSession.sparkContext.broadcast((state, unigram))
 
@@ -193,7 +193,7 @@ def _fit(pairs: DataFrame, unigram: np.ndarray, tokens: int, sums: int = 4) -> n
 
         parts = shares.mapInArrow(trained, "state binary").repartition(sums).mapInArrow(_added, "state binary").collect()
         if parts:
-            state = Learner.averaged(sum(np.frombuffer(r.state).reshape(size, -1) for r in parts))
+            state = Learner.averaged(sum(np.frombuffer(r.state, np.float32).astype(float).reshape(size, -1) for r in parts))
     return state
 
 
