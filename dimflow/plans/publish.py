@@ -54,6 +54,11 @@ def release(spark: SparkSession, place: str, tables: dict[str, DataFrame],
     return _releases(spark, place).commit(spark.createDataFrame(listed, RELEASED).coalesce(1))
 
 
+def released(spark: SparkSession, place: str) -> bool:
+    """Whether anything was released under ``place``."""
+    return _releases(spark, place).exists()
+
+
 def read_release(spark: SparkSession, place: str) -> dict[str, DataFrame]:
     """The tables of the newest release under ``place`` by name; an error if there is none."""
     releases = _releases(spark, place)
