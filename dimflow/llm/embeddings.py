@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ from dimflow.session import materialize
 
 THRESHOLD = 0.93
 #: Vectors of a band compared in one piece; a larger band is dealt out in pairs of chunks.
-CHUNK = 2048
+CHUNK = 8192
+#: Groups in which the sums of all tasks are added up before the driver adds the groups.
+SUMMED = 32
 LEADING = 16
 
 
@@ -49,6 +52,11 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """Axes by falling variance for each vector length, from sums over all vectors."""
+    def packed(part: int, total: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part] * len(total), pa.int32()), pa.array(list(total), pa.int32()),
+             pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "size", "sums"])
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -56,12 +64,20 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
             for size in np.unique(sizes).tolist():
                 x = _scaled(_matrix(batch.column("vector").filter(pa.array(sizes == size))))
                 total[size] = total.get(size, 0) + x.T @ x
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
-            ["size", "sums"])
+        yield packed(TaskContext.get().partitionId() % SUMMED, total)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for size, part in zip(batch.column("size").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+                total[size] = total.get(size, 0) + np.frombuffer(part).reshape(size, size)
+        yield packed(0, total)
 
+    kind = "part int, size int, sums binary"
+    found = (vectors.select("vector", "size").mapInArrow(sums, kind)
+             .repartition(SUMMED, "part").mapInArrow(added, kind))
     axes: dict[int, np.ndarray] = {}
-    for row in vectors.select("vector", "size").mapInArrow(sums, "size int, sums binary").toLocalIterator():
+    for row in found.collect():
         part = np.frombuffer(row["sums"]).reshape(row["size"], row["size"])
         axes[row["size"]] = axes.get(row["size"], 0) + part
     return {size: np.linalg.eigh(x)[1][:, ::-1] for size, x in axes.items()}
