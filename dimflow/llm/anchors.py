@@ -2,9 +2,9 @@
 
 The anchor of a window is its unit sequence (of ``ANCHOR`` of the window's units) with
 the smallest hash. Equal windows have equal anchors at equal places, so only windows
-whose anchor recurs in the corpus can recur themselves. A Bloom filter of fixed size
-carries the recurring anchors to every task; a false positive costs a comparison later
-on and changes no result.
+whose anchor recurs in the corpus can recur themselves. A Bloom filter carries the
+recurring anchors to every task; a false positive costs a comparison later on and changes
+no result. The filter grows with the number of recurring anchors up to a fixed size.
 
 An anchor can be crowded: so common that its windows are too many for one task. A second
 filter tells those, and their windows are compared by their own hashes instead. Equal
@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm import words
+from dimflow.session import stage
 
-FILTER_BITS = 27
+#: Bits of a filter, as powers of two: the fewest, and the most that is sent to every task (64 MiB).
+FEWEST_BITS, MOST_BITS = 20, 29
+#: Bits for each recurring anchor: with two of them set, under 3 in 100 other anchors pass.
+SPACE = 12
 BLOCK_BITS = 20
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -48,18 +52,21 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
                      crowded: int) -> np.ndarray:
     """Two Bloom filters: of the anchors at two places or more in ``docs``, and of those at over ``crowded``.
 
-    ``slice_anchors`` gives the hashes of a slice's anchors. Each filter has
-    ``2 ** FILTER_BITS`` bits, however large the corpus is.
+    ``slice_anchors`` gives the hashes of a slice's anchors. A filter has ``SPACE`` bits or
+    more for each anchor, but ``2 ** MOST_BITS`` at most: beyond that more windows pass.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in words.slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(slice_anchors(data, offsets).view(np.int64))], ["anchor"])
+                # An anchor is the smallest hash of its window; unmixed, most would fall into one end of the filter.
+                yield pa.RecordBatch.from_arrays([pa.array(words.mix(slice_anchors(data, offsets)).view(np.int64))], ["anchor"])
 
     found = docs.select(words.text_bytes()).mapInArrow(hashes, "anchor long")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    bits = [F.shiftrightunsigned("anchor", 64 - FILTER_BITS), F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)]
-    bits = F.when(F.col("n") > crowded, F.array(*bits, *(b + (1 << FILTER_BITS) for b in bits))).otherwise(F.array(*bits))
+    often = stage(often.select("anchor", (F.col("n") > crowded).alias("crowded")), "recurring_anchors")
+    size = min(MOST_BITS, max(FEWEST_BITS, (often.count() * SPACE).bit_length()))
+    bits = [F.shiftrightunsigned("anchor", 64 - size), F.col("anchor").bitwiseAND((1 << size) - 1)]
+    bits = F.when(F.col("crowded"), F.array(*bits, *(b + (1 << size) for b in bits))).otherwise(F.array(*bits))
 
     def block(table: pa.Table) -> pa.Table:
         flags = np.zeros(1 << BLOCK_BITS, np.uint8)
@@ -70,7 +77,7 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
     blocks = (often.select(F.explode(bits).alias("bit")).distinct()
               .withColumn("block", F.shiftright("bit", BLOCK_BITS).cast("int"))
               .groupBy("block").applyInArrow(block, "block int, bits binary"))
-    out = np.zeros(2 << (FILTER_BITS - 3), np.uint8)
+    out = np.zeros(2 << (size - 3), np.uint8)
     for row in blocks.collect():
         at = row["block"] << (BLOCK_BITS - 3)
         out[at:at + (1 << (BLOCK_BITS - 3))] = np.frombuffer(row["bits"], np.uint8)
@@ -79,8 +86,8 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
 
 def is_in(bloom: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Whether each anchor hash is in one of the filters."""
-    out = np.ones(len(anchor), bool)
-    for bit in (anchor >> np.uint64(64 - FILTER_BITS), anchor & np.uint64((1 << FILTER_BITS) - 1)):
+    out, mixed, size = np.ones(len(anchor), bool), words.mix(anchor), len(bloom) * 8
+    for bit in (mixed >> np.uint64(65 - size.bit_length()), mixed & np.uint64(size - 1)):
         out &= (bloom[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return out
 

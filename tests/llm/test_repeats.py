@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from dimflow.llm import passages, substrings
+from dimflow.llm import anchors, passages, substrings
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,13 @@ def test_odd_tables(spark):
     for module in (passages, substrings):
         assert module.remove_repeats(docs).count() == 4
         assert module.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_anchor_filter_passes_recurring_anchors_and_few_others(spark):
+    # Small hashes, as anchors are; every other one is at two places.
+    values = np.arange(1, 60_001, dtype=np.uint64) << np.uint64(20)
+    docs = spark.createDataFrame([("one text",)], "text string")
+    found = anchors.recurring_filter(docs, lambda data, offsets: np.append(values, values[::2]), 1 << 10)
+    assert anchors.is_in(found[0], values[::2]).all()
+    assert anchors.is_in(found[0], values[1::2]).mean() < 0.03
+    assert not anchors.is_in(found[1], values).any()
