@@ -27,7 +27,8 @@ from dimflow.session import stage
 FEWEST_BITS, MOST_BITS = 20, 29
 #: Bits for each recurring anchor: with two of them set, under 3 in 100 other anchors pass.
 SPACE = 12
-BLOCK_BITS = 20
+#: A filter is put together in this many pieces, so that all tasks have some.
+PIECES = 128
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -67,20 +68,21 @@ def recurring_filter(docs: DataFrame, slice_anchors: Callable[[np.ndarray, np.nd
     size = min(MOST_BITS, max(FEWEST_BITS, (often.count() * SPACE).bit_length()))
     bits = [F.shiftrightunsigned("anchor", 64 - size), F.col("anchor").bitwiseAND((1 << size) - 1)]
     bits = F.when(F.col("crowded"), F.array(*bits, *(b + (1 << size) for b in bits))).otherwise(F.array(*bits))
+    piece = size - PIECES.bit_length() + 1
 
     def block(table: pa.Table) -> pa.Table:
-        flags = np.zeros(1 << BLOCK_BITS, np.uint8)
-        flags[table["bit"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = 1
+        flags = np.zeros(1 << piece, np.uint8)
+        flags[table["bit"].to_numpy() & ((1 << piece) - 1)] = 1
         packed = np.packbits(flags, bitorder="little").tobytes()
         return pa.table({"block": table["block"].slice(0, 1), "bits": pa.array([packed], pa.binary())})
 
     blocks = (often.select(F.explode(bits).alias("bit")).distinct()
-              .withColumn("block", F.shiftright("bit", BLOCK_BITS).cast("int"))
+              .withColumn("block", F.shiftright("bit", piece).cast("int"))
               .groupBy("block").applyInArrow(block, "block int, bits binary"))
     out = np.zeros(2 << (size - 3), np.uint8)
     for row in blocks.collect():
-        at = row["block"] << (BLOCK_BITS - 3)
-        out[at:at + (1 << (BLOCK_BITS - 3))] = np.frombuffer(row["bits"], np.uint8)
+        at = row["block"] << (piece - 3)
+        out[at:at + (1 << (piece - 3))] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(2, -1)
 
 
