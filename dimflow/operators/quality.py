@@ -1,9 +1,8 @@
 """Data-quality rules of the sales fact: row rules, the seven load gates and their evidence.
 
 Row rules flag each sales row; the uniqueness rule needs the row count of its
-(book_id, published_at) pair, computed as a pre-aggregated count (map-side
-combined, so a hot pair cannot overload one task) and joined back. All gates run
-as one fused aggregate; only that single row of counts reaches the driver.
+(book_id, published_at) pair. All gates run in one job; only a single row of counts
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ GATES = (
     "non_negative", "coercion", "output_grain",
 )
 
+# Into how many shares the sales of one combination of ids are dealt for a join.
+SPREAD = 32
+
 
 def _is_true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
@@ -172,14 +174,16 @@ def lookup_multiplicity(sales: DataFrame, lookups: dict[str, DataFrame]) -> Data
 def sale_matches(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Adds ``matches`` to every sales row, looked up once per combination of ids.
 
-    Few combinations make no row or several; only those are joined back. The join is on all
-    ids, so what groups the sales afterwards deals them out anew, and a bestseller's
-    part of the join can be split.
+    Few combinations make no row or several; only those are joined back, each in ``SPREAD``
+    copies that share its sales by date. A bestseller's sales so meet theirs in many tasks,
+    and are read past it rather than sorted.
     """
     combinations = lookup_multiplicity(sales.select(*schemas.ID_COLUMNS).distinct(), lookups)
-    unusual = combinations.where(F.col("matches") != 1).withColumnRenamed("matches", "__unusual")
-    return (null_safe_join(sales, unusual, schemas.ID_COLUMNS, "left")
-            .withColumn("matches", F.coalesce(F.col("__unusual"), F.lit(1))).drop("__unusual"))
+    unusual = (combinations.where(F.col("matches") != 1).withColumnRenamed("matches", "__unusual")
+               .withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    shared = sales.withColumn("__share", F.pmod(F.hash("published_at"), F.lit(SPREAD)))
+    return (null_safe_join(shared, unusual.hint("shuffle_hash"), (*schemas.ID_COLUMNS, "__share"), "left")
+            .withColumn("matches", F.coalesce(F.col("__unusual"), F.lit(1))).drop("__unusual", "__share"))
 
 
 def joined_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> int:
@@ -189,11 +193,15 @@ def joined_rows(sales: DataFrame, lookups: dict[str, DataFrame]) -> int:
     return lookup_multiplicity(combinations, lookups).agg(F.coalesce(total, F.lit(0)).cast("long")).first()[0]
 
 
+def pair_matches(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Per pair, nulls equal, its sales rows and the rows that the star join makes of them."""
+    matched = sale_matches(sales.select(*schemas.ID_COLUMNS, "published_at"), lookups)
+    return matched.groupBy(*schemas.GRAIN).agg(F.count(F.lit(1)).alias("rows"), F.sum("matches").alias("joined_rows"))
+
+
 def wide_grain_violations(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Pairs that occur more than once in the star join of all sales rows, nulls equal."""
-    joined = sale_matches(sales.select(*schemas.ID_COLUMNS, "published_at"), lookups)
-    return (joined.groupBy(*schemas.GRAIN).agg(F.sum("matches").alias("joined_rows"))
-            .where(F.col("joined_rows") > 1))
+    return pair_matches(sales, lookups).where(F.col("joined_rows") > 1).drop("rows")
 
 
 def unmatched_fact_keys(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
