@@ -294,14 +294,14 @@ def _missing(bundle: dict[str, DataFrame]) -> tuple[list[str], list[str]]:
 
 
 def gate_counts(bundle: dict[str, DataFrame]) -> DataFrame:
-    """One row with the violation counts of gates 3 to 7 and per-column detail, in one job."""
+    """One row with the violation counts of gates 3 to 7 and per-column detail, in one job.
+
+    Only the pair gates need sales grouped by pair; the others count rows where they are read.
+    """
     sales = bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames())
-    lookups = {t: bundle[t] for t in schemas.LOOKUP_TABLES}
     conds = rule_conditions()
-    rows = sale_matches(sales, lookups)
-    per_pair = rows.groupBy(*schemas.GRAIN).agg(
+    by_row = sales.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("matches").alias("joined"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in schemas.ID_COLUMNS],
         F.count_if(conds["null_key"]).alias("not_null"),
         F.count_if(conds["negative_units"]).alias("neg_units_sold"),
@@ -313,15 +313,13 @@ def gate_counts(bundle: dict[str, DataFrame]) -> DataFrame:
         F.count_if(conds["null_published_at"] | conds["null_units"] | conds["null_amount"])
         .alias("coercion"),
     )
-    summed = [c for c in per_pair.columns if c not in schemas.GRAIN + ("rows", "joined")]
-    return per_pair.agg(
+    by_pair = pair_matches(sales, {t: bundle[t] for t in schemas.LOOKUP_TABLES}).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         F.count_if(F.col("rows") > 1).alias("unique_key"),
-        F.count_if(F.col("joined") > 1).alias("output_grain"),
-        F.coalesce(F.sum("joined"), F.lit(0)).cast("long").alias("joined_rows"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in summed],
+        F.count_if(F.col("joined_rows") > 1).alias("output_grain"),
+        F.coalesce(F.sum("joined_rows"), F.lit(0)).cast("long").alias("joined_rows"),
     )
+    return by_row.crossJoin(by_pair)
 
 
 def check_gates(bundle: dict[str, DataFrame]) -> GateOutcome:

@@ -36,6 +36,9 @@ def bundle(spark):
     return {**names, "book_titles": names["book_titles"].union(names["book_titles"]), schemas.SALES_TABLE: sales}
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
 
 def test_matches_of_a_bestseller_are_found_in_many_tasks(spark, bundle):
     with settings(spark, LARGE_TABLES):
@@ -44,3 +47,12 @@ def test_matches_of_a_bestseller_are_found_in_many_tasks(spark, bundle):
                                             F.max("matches").alias("hi")).collect()
     assert sum(t.n for t in tasks) == 2000 and {(t.lo, t.hi) for t in tasks} == {(2, 2)}
     assert len(tasks) >= 8 and max(t.n for t in tasks) < 1000
+
+
+def test_gates_group_sales_by_pair_without_their_measures(spark, bundle):
+    with settings(spark, LARGE_TABLES):
+        counts = quality.gate_counts(bundle)
+        grouped = [line for line in _plan(counts).splitlines() if "Aggregate(keys=[book_id" in line and "published_at" in line]
+        found = counts.first()
+    assert grouped and not [line for line in grouped if "units_sold" in line or "sales_amount" in line]
+    assert (found["rows"], found.pairs, found.unique_key, found.output_grain, found.joined_rows) == (2000, 2000, 0, 2000, 4000)
