@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow import schemas
@@ -96,12 +96,13 @@ def with_reasons(sales: DataFrame) -> DataFrame:
 def valid_sales(sales: DataFrame) -> DataFrame:
     """Rows with all ids, date and measures present, measures not negative, and a unique pair.
 
-    One grouping by pair finds them: a pair that one row holds gives back that row.
+    Nearly every pair is unique, so rows are dealt out by pair as they are: grouping them
+    where they are read would hold whole files in memory and merge next to nothing.
     """
     broken = reduce(lambda a, b: a | b, rule_conditions().values())
-    others = [F.first(c).alias(c) for c in sales.columns if c not in schemas.GRAIN]
-    pairs = sales.groupBy(*schemas.GRAIN).agg(F.count(F.lit(1)).alias("__rows"), *others)
-    return pairs.where((F.col("__rows") == 1) & ~broken).select(*sales.columns)
+    keyed = sales.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in schemas.GRAIN]))
+    counted = keyed.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(*schemas.GRAIN)))
+    return counted.where((F.col("__rows") == 1) & ~broken).select(*sales.columns)
 
 
 def reject_invalid_rows(sales: DataFrame) -> DataFrame:

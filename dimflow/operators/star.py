@@ -22,11 +22,11 @@ def _lookup(lookups: dict[str, DataFrame], table: str, id_col: str, name_col: st
 def join_star(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Inner joins to the four lookups; unmatched rows drop out, repeated ids fan out.
 
-    The two fixed-size lookups are joined first, then authors, then titles, so the
-    largest join runs last on the already narrowed rows.
+    Titles, the largest lookup, are joined first: the sales that are dealt out for it
+    carry ids and no names yet.
     """
     out = sales
-    for table, id_col, name_col in reversed(schemas.LOOKUPS):
+    for table, id_col, name_col in schemas.LOOKUPS:
         out = out.join(_lookup(lookups, table, id_col, name_col), id_col, "inner")
     return out
 
@@ -58,6 +58,8 @@ def build_wide(bundle: dict[str, DataFrame], valid: DataFrame | None = None) ->
     """
     if valid is None:
         valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+        # All sales of a bestseller meet its title in one place: they are read past the titles, not sorted.
+        bundle = {**bundle, "book_titles": bundle["book_titles"].hint("shuffle_hash")}
     return project_wide(join_star(valid, bundle))
 
 

@@ -20,6 +20,7 @@ from dimflow.sources import fs
 
 VERSION_PREFIX = "v="
 COMPACTED_SUFFIX = "-compacted"
+DICTIONARY_BYTES = 8 << 20
 
 
 def _parse_version(name: str) -> int | None:
@@ -125,7 +126,8 @@ class VersionedTable:
             return version
         else:
             path = f"{self.path(version)}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        # Names repeat within a file but not in a row: with room for all of them they are stored once.
+        writer = df.write.mode("errorifexists").option("parquet.dictionary.page.size", DICTIONARY_BYTES)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

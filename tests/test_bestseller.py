@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimflow import schemas
-from dimflow.operators import quality
+from dimflow.operators import quality, star
 
 # As for tables too large to broadcast, with partitions left as they are dealt.
 LARGE_TABLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -56,3 +56,18 @@ def test_gates_group_sales_by_pair_without_their_measures(spark, bundle):
         found = counts.first()
     assert grouped and not [line for line in grouped if "units_sold" in line or "sales_amount" in line]
     assert (found["rows"], found.pairs, found.unique_key, found.output_grain, found.joined_rows) == (2000, 2000, 0, 2000, 4000)
+
+
+def test_valid_sales_are_not_grouped_where_they_are_read(spark, bundle):
+    sales = bundle[schemas.SALES_TABLE]
+    with settings(spark, LARGE_TABLES):
+        valid = quality.valid_sales(sales.union(sales.limit(1)))
+        assert "Aggregate" not in _plan(valid)
+        assert valid.count() == 1999
+
+
+def test_wide_table_reads_sales_past_the_titles(spark, bundle):
+    with settings(spark, LARGE_TABLES):
+        wide = star.build_wide(bundle)
+        assert "ShuffledHashJoin" in _plan(wide)
+        assert wide.count() == 4000
