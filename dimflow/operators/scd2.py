@@ -39,9 +39,9 @@ def add_record_hash(wide: DataFrame, algorithm: str = "md5") -> DataFrame:
     return wide.withColumn("record_hash", record_hash(*schemas.TRACKED, algorithm=algorithm))
 
 
-def latest_per_key(df: DataFrame, key: str, order_desc: str, tie_asc: tuple[str, ...],
+def latest_per_key(df: DataFrame, key: str | tuple[str, ...], order_desc: str, tie_asc: tuple[str, ...],
                    keep: tuple[str, ...]) -> DataFrame:
-    """One row per ``key``: the greatest ``order_desc``, ties to the smallest ``tie_asc``, nulls first.
+    """One row per ``key``, of one column or several: the greatest ``order_desc``, ties to the smallest ``tie_asc``, nulls first.
 
     A ``min`` over a struct led by the negated order column is a plain aggregate,
     combined map-side, so even a key holding a third of all rows is reduced in
@@ -50,8 +50,9 @@ def latest_per_key(df: DataFrame, key: str, order_desc: str, tie_asc: tuple[str,
     neg = -wall_micros(order_desc)
     best = F.min(F.struct(neg.alias("__o"), *[F.col(c) for c in tie_asc],
                           *[F.col(c) for c in keep if c not in tie_asc]))
-    picked = df.groupBy(key).agg(best.alias("__best"))
-    return picked.select(key, *[F.col(f"__best.{c}").alias(c) for c in keep])
+    keys = (key,) if isinstance(key, str) else key
+    picked = df.groupBy(*keys).agg(best.alias("__best"))
+    return picked.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in keep])
 
 
 def book_snapshot(wide: DataFrame, algorithm: str = "md5") -> DataFrame:

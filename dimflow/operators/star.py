@@ -63,14 +63,15 @@ def build_wide(bundle: dict[str, DataFrame], valid: DataFrame | None = None) ->
     return project_wide(join_star(valid, bundle))
 
 
-def latest_sales(sales: DataFrame) -> DataFrame:
-    """The latest of the sales that share all ids.
+def latest_sales(sales: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The latest of the sales that share all ids, and the columns ``within``.
 
     Such sales match the same lookup rows, so a book's latest wide row comes from one of
     these. Taken before the lookup joins, they keep a bestseller's sales out of one task.
     """
-    others = [c for c in sales.columns if c not in (*schemas.ID_COLUMNS, "published_at")]
-    return (sales.groupBy(*schemas.ID_COLUMNS)
+    keys = (*schemas.ID_COLUMNS, *within)
+    others = [c for c in sales.columns if c not in (*keys, "published_at")]
+    return (sales.groupBy(*keys)
             .agg(F.max("published_at").alias("published_at"), *[F.max_by(c, "published_at").alias(c) for c in others])
             .select(*sales.columns))
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.operators import scd2, star
 from dimflow.operators.ids import assign_dense_ids
+from dimflow.operators.quality import valid_sales
 from dimflow.plans.loads import load_snapshot
 from dimflow.plans.sql_fragments import WIDE_CTE, md5_sql
 from dimflow.session import materialize, work_dir
@@ -63,16 +64,17 @@ def load_number(published_at: F.Column, first: dt.datetime, loads: int) -> F.Col
     return F.when(k <= loads, k)
 
 
+def _with_load(sales: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
+    """Adds ``load_no``, the load that first sees each row; rows after the last load drop out."""
+    return (sales.withColumn("load_no", load_number(F.col("published_at"), run_times[0], len(run_times)))
+            .where(F.col("load_no").isNotNull()))
+
+
 def per_load_snapshots(wide: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
     """For each load, the snapshot rows of books with a sale since the previous load."""
-    tagged = (wide.withColumn("load_no", load_number(F.col("published_at"), run_times[0], len(run_times)))
-              .where(F.col("load_no").isNotNull())
-              .withColumn("__key", F.struct("load_no", "book_id")))
-    latest = scd2.latest_per_key(tagged, "__key", "published_at", ("title", "author"),
-                                 ("title", "author", "genre", "language", "unit_price"))
-    keyed = latest.select(F.col("__key.load_no").alias("load_no"), F.col("__key.book_id").alias("book_id"),
-                          "title", "author", "genre", "language", "unit_price")
-    return scd2.add_record_hash(keyed).select("load_no", *schemas.SNAPSHOT.fieldNames())
+    latest = scd2.latest_per_key(_with_load(wide, run_times), ("book_id", "load_no"), "published_at",
+                                 ("title", "author"), ("title", "author", "genre", "language", "unit_price"))
+    return scd2.add_record_hash(latest).select("load_no", *schemas.SNAPSHOT.fieldNames())
 
 
 def replay_loads(spark: SparkSession, wide: DataFrame, store: HistoryStore,
@@ -111,8 +113,10 @@ def rebuild_history(wide: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
 def replay_history_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The book dimension rebuilt from an empty history by 132 monthly loads, committed once."""
     store = HistoryStore(spark, f"{work_dir(spark, 'replay')}/book_history")
-    wide = star.build_wide(read_bundle(spark, folder))
-    store.commit_load(rebuild_history(wide, monthly_run_times()))
+    bundle, run_times = read_bundle(spark, folder), monthly_run_times()
+    valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    latest = star.latest_sales(_with_load(valid, run_times), within=("load_no",)).drop("load_no")
+    store.commit_load(rebuild_history(star.build_wide(bundle, latest), run_times))
     return store.read()
 
 

@@ -71,3 +71,11 @@ def test_wide_table_reads_sales_past_the_titles(spark, bundle):
         wide = star.build_wide(bundle)
         assert "ShuffledHashJoin" in _plan(wide)
         assert wide.count() == 4000
+
+
+def test_latest_sales_within_a_period(spark, bundle):
+    by_month = bundle[schemas.SALES_TABLE].withColumn("month", F.month("published_at"))
+    latest = star.latest_sales(by_month, within=("month",))
+    assert latest.columns == by_month.columns
+    assert {(r.month, r.published_at) for r in latest.collect()} == {
+        (r.month, r.t) for r in by_month.groupBy("month").agg(F.max("published_at").alias("t")).collect()}
