@@ -2,7 +2,8 @@
 
 Joins are plain equi-joins; the planner broadcasts a lookup only when its measured
 size is under the broadcast threshold and otherwise shuffles, and adaptive
-execution splits the partition of a hot book or author.
+execution splits the partition of a hot book or author. Only the build of the whole
+wide table always deals its sales out by book, also for few titles.
 """
 
 from __future__ import annotations
