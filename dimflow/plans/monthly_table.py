@@ -30,6 +30,12 @@ def _month(year: Column, month: Column) -> Column:
     return (year * 100 + month).cast("int")
 
 
+def _months_of(pairs: DataFrame) -> list[int]:
+    """The months in which ``pairs`` lie, as yyyyMM."""
+    month = _month(F.year("published_at"), F.month("published_at"))
+    return [r[0] for r in pairs.select(month).distinct().collect()]
+
+
 def _listed(spark: SparkSession, place: str) -> VersionedTable:
     return VersionedTable(spark, f"{place}/months", MONTHS)
 
@@ -73,15 +79,18 @@ def replace_sales(spark: SparkSession, place: str, pairs: DataFrame, rows: DataF
     so a repeated call changes nothing.
     """
     keys = list(schemas.GRAIN)
-    listed = pairs.select(_month(F.year("published_at"), F.month("published_at"))).distinct().collect()
-    stored = read_months(spark, place, rows.schema, [r[0] for r in listed])
-    changes = (rows.withColumn("n", F.lit(1))
-               .unionByName(stored.join(pairs, keys, "left_semi").withColumn("n", F.lit(-1)))
+    listed = _months_of(pairs)
+    stored = read_months(spark, place, rows.schema, listed)
+    # Most pairs of a delivery are new. The few that have stored rows tell which rows to compare and which to drop.
+    known = stage(stored.select(*keys).join(pairs, keys, "left_semi").distinct(), "known_pairs")
+    changes = (rows.join(known, keys, "left_semi").withColumn("n", F.lit(1))
+               .unionByName(stored.join(known, keys, "left_semi").withColumn("n", F.lit(-1)))
                .groupBy(*rows.columns).agg(F.sum("n").alias("n")).where("n != 0"))
     month = _month(F.col("pub_year"), F.col("pub_month"))
-    changed = sorted(r[0] for r in changes.select(month).distinct().collect())
+    added = rows.join(known, keys, "left_anti")
+    changed = sorted(r[0] for r in added.select(month).unionAll(changes.select(month)).distinct().collect())
     if changed:
-        stays = read_months(spark, place, rows.schema, changed).join(pairs, keys, "left_anti")
+        stays = read_months(spark, place, rows.schema, changed).join(known, keys, "left_anti")
         others = {m: f for m, f in month_folders(spark, place).items() if m not in changed}
         _write_months(spark, place, stays.unionByName(rows.where(month.isin(changed))), others)
     log.info("%d of %d months looked at under %s were written again", len(changed), len(listed), place)
@@ -109,6 +118,7 @@ def refresh_months(spark: SparkSession, place: str, bundle: dict[str, DataFrame]
     sales enter it when a name they lacked arrives.
     """
     pairs = materialize(touched_pairs(bundle, arrived))
-    sales = bundle[schemas.SALES_TABLE].join(pairs, list(schemas.GRAIN), "left_semi")
+    near = _month(F.year("published_at"), F.month("published_at")).isin(_months_of(pairs))
+    sales = bundle[schemas.SALES_TABLE].where(near).join(pairs, list(schemas.GRAIN), "left_semi")
     rebuilt = stage(star.build_wide({**bundle, schemas.SALES_TABLE: sales}), "rebuilt_sales")
     return replace_sales(spark, place, pairs, rebuilt)
