@@ -83,14 +83,25 @@ def duplicate_pairs(sales: DataFrame, keys: tuple[str, ...] = schemas.GRAIN) ->
     return pair_counts(sales, keys).where(F.col("occurrences") > 1)
 
 
+def _broken_rules(repeated: Column) -> Column:
+    conds = {**rule_conditions(), "duplicate_key": repeated}
+    return F.array_compact(F.array(*[F.when(conds[r], F.lit(r)) for r in REASONS]))
+
+
 def with_reasons(sales: DataFrame) -> DataFrame:
     """Adds ``reasons``: the names of the broken rules in fixed order (empty when valid)."""
     dups = duplicate_pairs(sales).select(*schemas.GRAIN, F.lit(True).alias("__dup"))
     flagged = null_safe_join(sales, dups, schemas.GRAIN, "left")
-    conds = rule_conditions()
-    conds["duplicate_key"] = F.col("__dup").isNotNull()
-    reasons = F.array_compact(F.array(*[F.when(conds[r], F.lit(r)) for r in REASONS]))
-    return flagged.withColumn("reasons", reasons).drop("__dup")
+    return flagged.withColumn("reasons", _broken_rules(F.col("__dup").isNotNull())).drop("__dup")
+
+
+def with_reasons_in_one_pass(sales: DataFrame) -> DataFrame:
+    """Like ``with_reasons`` for sales that are costly to read: they are read and dealt out once.
+
+    Rows that share a pair meet in one task, also those without one.
+    """
+    counted = sales.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(*schemas.GRAIN)))
+    return counted.withColumn("reasons", _broken_rules(F.col("__rows") > 1)).drop("__rows")
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def project_wide(joined: DataFrame) -> DataFrame:
     )
 
 
+def unsorted_titles(bundle: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``bundle`` for joins of all sales: a bestseller's meet its title in one place, read past it and not sorted."""
+    return {**bundle, "book_titles": bundle["book_titles"].hint("shuffle_hash")}
+
+
 def build_wide(bundle: dict[str, DataFrame], valid: DataFrame | None = None) -> DataFrame:
     """Valid sales joined to their lookups: one row per valid sale and lookup match.
 
@@ -59,8 +64,7 @@ def build_wide(bundle: dict[str, DataFrame], valid: DataFrame | None = None) ->
     """
     if valid is None:
         valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
-        # All sales of a bestseller meet its title in one place: they are read past the titles, not sorted.
-        bundle = {**bundle, "book_titles": bundle["book_titles"].hint("shuffle_hash")}
+        bundle = unsorted_titles(bundle)
     return project_wide(join_star(valid, bundle))
 
 

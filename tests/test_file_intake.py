@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from dimflow.operators import quality
 from dimflow.plans.file_intake import load_files
 
 HEADER = "book_id;author_id;genre_id;language_id;page_count;published_at;units_sold;sales_amount"
@@ -52,6 +53,17 @@ def test_files_become_the_wide_table(spark, tmp_dir):
                        ("null_published_at", "duplicate_key"), ("null_published_at", "duplicate_key"), ("null_units",)]
 
 
+def test_sales_are_judged_once_and_stored_with_their_reasons(spark, tmp_dir):
+    repeated = FILES["book_sales"] + "1;1;1;1;160;15.08.2019 09:30:00;4;2.207,50\r\n"
+    tables = load_files(spark, write_files(f"{tmp_dir}/in", book_sales=repeated), f"{tmp_dir}/out")
+    stored = tables.sales.read()
+    expected = quality.with_reasons(stored.drop("reasons"))
+    assert "reasons" in stored.columns and stored.count() == 10
+    assert stored.exceptAll(expected.select(*stored.columns)).isEmpty()
+    assert tables.quarantine.read().count() == 8
+    assert sorted(r.book_id for r in tables.wide.read().collect()) == [2, 3]
+
+
 @pytest.mark.parametrize("name,text", [
     ("book_sales", FILES["book_sales"] + "1;1;1;1;160;15.08.2019 09:30:00;4\r\n"),
     ("book_sales", FILES["book_sales"] + "1;1;1;1;160;15.08.2019 09:30:00;4;5,00;6\r\n"),
