@@ -13,9 +13,10 @@ from dimflow import schemas
 
 # The patterns end in \z because $ also matches before a final line end.
 INTEGER_PATTERN = r"^-?[0-9]+\z"
+DAY_FIRST_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})"
 # d.M.yyyy, optionally followed by HH:mm; or ISO yyyy-MM-dd.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})(?: ([0-9]{2}):([0-9]{2}))?\z"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+DELIVERED_TIME_PATTERN = (
+    r"^(?:[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?: [0-9]{2}:[0-9]{2})?|[0-9]{4}-[0-9]{2}-[0-9]{2})\z")
 # dd.MM.yyyy HH:mm:ss, with a fraction of up to six digits if there is one.
 EXPORTED_TIME_PATTERN = (
     r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]{1,6})?)\z")
@@ -45,24 +46,12 @@ def parse_day_first_timestamp(c: str | Column) -> Column:
     """``d.M.yyyy``, ``d.M.yyyy HH:mm`` or ``yyyy-MM-dd`` as a wall-clock timestamp.
 
     Impossible dates such as 31.02.2024 and any other shape give null. Day comes
-    first, so 05.08.2024 is the fifth of August.
+    first, so 05.08.2024 is the fifth of August. The parts are put in ISO order and
+    cast at once, as taking each out by itself would match the text anew every time.
     """
     c = _col(c)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-    zero = F.lit(0)
-    hour = F.coalesce(part(DAY_FIRST_PATTERN, 4), zero)
-    minute = F.coalesce(part(DAY_FIRST_PATTERN, 5), zero)
-    day_first = F.try_make_timestamp_ntz(
-        part(DAY_FIRST_PATTERN, 3), part(DAY_FIRST_PATTERN, 2), part(DAY_FIRST_PATTERN, 1),
-        hour, minute, zero)
-    iso = F.try_make_timestamp_ntz(
-        part(ISO_DATE_PATTERN, 1), part(ISO_DATE_PATTERN, 2), part(ISO_DATE_PATTERN, 3),
-        zero, zero, zero)
-    return (F.when(c.rlike(DAY_FIRST_PATTERN), day_first)
-            .when(c.rlike(ISO_DATE_PATTERN), iso))
+    iso = F.regexp_replace(c, DAY_FIRST_DATE, "$3-$2-$1")
+    return F.when(c.rlike(DELIVERED_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def parse_exported_timestamp(c: str | Column) -> Column:
@@ -74,31 +63,16 @@ def parse_exported_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(EXPORTED_TIME_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def _cents(whole: Column, fraction: Column, data_type) -> Column:
-    """Whole part and fraction as text to a decimal, rounded half away from zero to cents.
-
-    Only the first three fractional digits can change a rounding to cents, so the
-    fraction is cut there before the exact decimal cast.
-    """
-    fraction = F.substring(fraction, 1, 3)
-    text = F.concat(whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
-    return F.round(text.try_cast("decimal(38,3)"), 2).try_cast(data_type)
-
-
 def parse_turkish_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
     """``1.234,50`` style text rounded half away from zero to cents."""
     c = _col(c)
-    whole = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9.]+)", 1), r"\.", "")
-    value = _cents(whole, F.regexp_extract(c, r",([0-9]+)\z", 1), data_type)
-    return F.when(c.rlike(TURKISH_NUMBER_PATTERN), value)
+    return F.when(c.rlike(TURKISH_NUMBER_PATTERN), F.translate(c, ",.", ".").try_cast(data_type))
 
 
 def parse_dot_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:
     """``1,234.50`` or ``1234.50`` rounded half away from zero to cents; text without a dot is null."""
     c = _col(c)
-    whole = F.regexp_replace(F.regexp_extract(c, r"^(-?[0-9,]+)", 1), ",", "")
-    value = _cents(whole, F.regexp_extract(c, r"\.([0-9]+)\z", 1), data_type)
-    return F.when(c.rlike(DOT_DECIMAL_PATTERN), value)
+    return F.when(c.rlike(DOT_DECIMAL_PATTERN), F.translate(c, ",", "").try_cast(data_type))
 
 
 def parse_any_decimal(c: str | Column, data_type=schemas.MONEY) -> Column:

@@ -24,7 +24,7 @@ from dimflow import schemas
 from dimflow.operators import feed as fd
 from dimflow.session import materialize
 from dimflow.sources.committed import VersionedTable
-from dimflow.streaming.feed_stream import LineRegistry, refuse_new_checkpoint
+from dimflow.streaming.feed_stream import LINE_KEYS, LineRegistry, refuse_new_checkpoint
 from dimflow.streaming.state import BatchTable
 
 DAY_TOTALS = T.StructType([
@@ -65,8 +65,11 @@ class DailyRevenueSink:
         return (row["watermark"] if row else None), self.open_days.read(upto=batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(self.registry.fresh_lines(batch, batch_id))
-        kept = materialize(fd.kept_lines(fd.with_feed_reasons(fd.type_lines(fresh))))
+        # Lines are typed and judged once; the days, the watermark and the registry read the result.
+        cleaned = fd.with_feed_reasons(fd.type_lines(self.registry.fresh_lines(batch, batch_id)))
+        lines = materialize(cleaned.select(*LINE_KEYS.fieldNames(), "published_at", "units_sold", "sales_amount",
+                                           (F.size("reasons") == 0).alias("__kept")))
+        kept = lines.where("__kept")
         w_prev, open_prev = self._previous(batch_id)
         allowance = F.make_dt_interval(F.lit(self.allowance.days))
 
@@ -96,7 +99,7 @@ class DailyRevenueSink:
         self.final_days.write(final, batch_id)
         self.open_days.commit(still_open, version=batch_id + 1)
         self.watermarks.commit(self.spark.createDataFrame([(w_new,)], WATERMARK), version=batch_id + 1)
-        self.registry.record(fresh, batch_id)
+        self.registry.record(lines, batch_id)
 
     def result(self) -> DataFrame:
         """Days appended as final plus the days still open after the last batch."""

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from helpers import assert_same_rows, duck, sf_dir
+from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.functions.cleaning import clean_text, parse_day_first_timestamp, parse_turkish_decimal
@@ -73,6 +74,13 @@ def test_turkish_amounts(spark):
     assert got == dict(AMOUNTS)
 
 
+def test_parsers_match_a_text_twice_at_most(spark):
+    typed = spark.range(1).select(F.col("id").cast("string").alias("t"))
+    for parse in (parse_day_first_timestamp, parse_turkish_decimal):
+        plan = typed.select(parse("t").alias("v"))._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("rlike(") + plan.count("regexp_") + plan.count(" rlike ") in (1, 2)
+
+
 def test_quarantined_lines_are_recovered_once(spark, tmp_dir):
     # Made-up lines: amounts as text, the last with an impossible date too.
     amounts = ["1.234,50", "1,234.50", "1234.505", "-1.50", "abc", None, "7.5"]
