@@ -143,8 +143,9 @@ def price_hold_durations(history: DataFrame) -> DataFrame:
 def current_book_dimension(history: DataFrame) -> DataFrame:
     """One open version per book: among its current rows, the largest ``scd_id``."""
     best = F.max(F.struct(*[F.col(c) for c in schemas.HISTORY_COLUMNS]))
+    # The grouped book_id itself is kept: joins by book then find the rows dealt out already.
     return (history.where(F.col("is_current")).groupBy("book_id").agg(best.alias("__v"))
-            .select(*[F.col(f"__v.{c}").alias(c) for c in schemas.HISTORY_COLUMNS]))
+            .select(*["book_id" if c == "book_id" else F.col(f"__v.{c}").alias(c) for c in schemas.HISTORY_COLUMNS]))
 
 
 def rehash(history: DataFrame) -> DataFrame:

@@ -116,6 +116,15 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     return counted.where((F.col("__rows") == 1) & ~broken).select(*sales.columns)
 
 
+def valid_sales_by_book(sales: DataFrame) -> DataFrame:
+    """``valid_sales`` with the sales of a book side by side, for steps that go on to reduce or store them.
+
+    Rows are dealt out by ranges of book and date: most books lie within one range, so their
+    sales are reduced before they are moved again; a bestseller's are spread over many.
+    """
+    return valid_sales(sales.repartitionByRange(*schemas.GRAIN))
+
+
 def reject_invalid_rows(sales: DataFrame) -> DataFrame:
     """Rows breaking at least one rule, as stored, with every reason."""
     return (with_reasons(sales).where(F.size("reasons") > 0)

@@ -108,10 +108,10 @@ def repeated_books(snapshot: DataFrame) -> DataFrame:
 
 def refuse_repeated_books(snapshot: DataFrame) -> None:
     """Raise ``RepeatedBooksError`` if a book has several rows: one load opens one version a book."""
-    books = repeated_books(snapshot)
-    examples = [r.book_id for r in books.orderBy("book_id").limit(5).collect()]
+    repeated = snapshot.groupBy("book_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    examples = [r.book_id for r in repeated.orderBy("book_id").limit(5).collect()]
     if examples:
-        raise RepeatedBooksError(examples, books)
+        raise RepeatedBooksError(examples, repeated_books(snapshot))
 
 
 def expire(history: DataFrame, keys: DataFrame, run_ts) -> DataFrame:

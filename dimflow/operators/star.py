@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dimflow import schemas
 from dimflow.functions.money import unit_price
-from dimflow.operators.quality import valid_sales
+from dimflow.operators.quality import valid_sales, valid_sales_by_book
+from dimflow.session import stage
 
 
 def _lookup(lookups: dict[str, DataFrame], table: str, id_col: str, name_col: str) -> DataFrame:
@@ -81,12 +82,23 @@ def latest_sales(sales: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
             .select(*sales.columns))
 
 
+def untitled_books(bundle: dict[str, DataFrame]) -> DataFrame:
+    """Sold books without a title, written out so that joins know how few they are."""
+    sold = bundle[schemas.SALES_TABLE].select("book_id").where(F.col("book_id").isNotNull()).distinct()
+    return stage(sold.join(bundle["book_titles"].select("book_id"), "book_id", "left_anti"), "untitled_books")
+
+
 def base_sales(bundle: dict[str, DataFrame]) -> DataFrame:
-    """Valid sales with at least one row in every lookup, each sale once (no fan-out)."""
-    out = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    """Valid sales with at least one row in every lookup, each sale once (no fan-out).
+
+    Titles are too many to send to every task, but the sold books without one are few:
+    leaving those out spares dealing out all sales by book.
+    """
+    out = valid_sales_by_book(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
     for table, id_col, _ in reversed(schemas.LOOKUPS):
-        out = out.join(bundle[table].select(id_col), id_col, "left_semi")
-    return out.select(*schemas.SALES.fieldNames())
+        if table != "book_titles":
+            out = out.join(bundle[table].select(id_col), id_col, "left_semi")
+    return out.join(untitled_books(bundle), "book_id", "left_anti").select(*schemas.SALES.fieldNames())
 
 
 def fact_rows(sales: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def star_tables(bundle: dict[str, DataFrame], history: DataFrame, run_ts=DEFAULT
     All three come from the same valid sales with a match in every lookup, so every fact
     row finds its date and its book.
     """
-    sales = stage(star.base_sales(bundle), "star_sales")
+    sales = stage(star.base_sales(bundle).drop("page_count"), "star_sales")
     wide = star.build_wide(bundle, star.latest_sales(sales))
     return {"fact_sales": star.fact_rows(sales), "dim_date": star.build_dim_date(sales),
             "dim_book": scd2.merge(history, scd2.book_snapshot(wide), run_ts).history}
@@ -33,7 +33,7 @@ def read_star(spark: SparkSession, place: str) -> DataFrame:
     """The released facts, each with its date and its book's current version."""
     tables = read_release(spark, place)
     books = current_book_dimension(tables["dim_book"]).select("book_id", "title", "author", "genre", "language")
-    return (tables["fact_sales"].join(tables["dim_date"], "date_id").join(books, "book_id")
+    return (tables["fact_sales"].join(books, "book_id").join(tables["dim_date"], "date_id")
             .select("book_id", "date_id", "year", "month", "day", "title", "author", "genre", "language",
                     "sales_amount", "quantity"))
 

@@ -1,12 +1,13 @@
 """One book may hold a tenth of all sales; no task may have to hold them all."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimflow import schemas
-from dimflow.operators import quality, star
+from dimflow.operators import history, quality, star
 
 # As for tables too large to broadcast, with partitions left as they are dealt.
 LARGE_TABLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,3 +80,35 @@ def test_latest_sales_within_a_period(spark, bundle):
     assert latest.columns == by_month.columns
     assert {(r.month, r.published_at) for r in latest.collect()} == {
         (r.month, r.t) for r in by_month.groupBy("month").agg(F.max("published_at").alias("t")).collect()}
+
+
+def test_sales_of_a_book_are_dealt_out_side_by_side(spark, bundle):
+    hot = bundle[schemas.SALES_TABLE]
+    others = hot.withColumn("book_id", F.pmod(F.hash("published_at"), F.lit(100)) + 2)
+    with settings(spark, LARGE_TABLES):
+        valid = quality.valid_sales_by_book(hot.union(others).union(hot.limit(1)))
+        tasks = valid.groupBy("book_id", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 3999
+    assert len([t for t in tasks if t.book_id == 1]) >= 4
+    assert len([t for t in tasks if t.book_id != 1]) < 100 + 16
+
+
+def test_base_sales_are_dealt_out_once(spark, bundle):
+    """Titles are too many for a broadcast, unlike the sold books without one."""
+    small = {t: bundle[t].hint("broadcast") for t in schemas.LOOKUP_TABLES[1:]}
+    titles = spark.range(1, 100_000).select(F.col("id").alias("book_id"), F.lit("a").alias("title"))
+    sales = bundle[schemas.SALES_TABLE]
+    untitled = sales.limit(5).withColumn("book_id", F.lit(-1).cast("bigint"))
+    with settings(spark, {**LARGE_TABLES, "spark.sql.autoBroadcastJoinThreshold": "100000"}):
+        base = star.base_sales({**small, "book_titles": titles, schemas.SALES_TABLE: sales.union(untitled)})
+        assert len(re.findall(r"(?<!Broadcast)Exchange (?:hash|range)partitioning", _plan(base))) == 1
+        assert base.count() == 2000
+
+
+def test_current_books_are_joined_where_they_were_grouped(spark, bundle):
+    given = {"book_id": F.col("id"), "is_current": F.col("id") > 0}
+    versions = spark.range(3).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                       for f in schemas.HISTORY.fields])
+    with settings(spark, LARGE_TABLES):
+        joined = history.current_book_dimension(versions).join(bundle["book_titles"].select("book_id"), "book_id")
+        assert _plan(joined).count("Exchange hashpartitioning(book_id") == 2
