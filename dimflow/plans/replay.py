@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from dimflow import schemas
 from dimflow.operators import scd2, star
 from dimflow.operators.ids import assign_dense_ids
-from dimflow.operators.quality import valid_sales
+from dimflow.operators.quality import valid_sales_by_book
 from dimflow.plans.loads import load_snapshot
 from dimflow.plans.sql_fragments import WIDE_CTE, md5_sql
 from dimflow.session import materialize, work_dir
@@ -114,7 +114,7 @@ def replay_history_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The book dimension rebuilt from an empty history by 132 monthly loads, committed once."""
     store = HistoryStore(spark, f"{work_dir(spark, 'replay')}/book_history")
     bundle, run_times = read_bundle(spark, folder), monthly_run_times()
-    valid = valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    valid = valid_sales_by_book(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
     latest = star.latest_sales(_with_load(valid, run_times), within=("load_no",)).drop("load_no")
     store.commit_load(rebuild_history(star.build_wide(bundle, latest), run_times))
     return store.read()

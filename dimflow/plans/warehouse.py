@@ -106,7 +106,7 @@ FROM wide"""
 def book_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One latest wide row per book, hashed: the input of a dimension load."""
     bundle = read_bundle(spark, folder)
-    valid = quality.valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    valid = quality.valid_sales_by_book(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
     return scd2.book_snapshot(star.build_wide(bundle, star.latest_sales(valid)))
 
 
@@ -247,7 +247,7 @@ FROM book_history WHERE effective_from IS NULL OR effective_from <= TIMESTAMP '2
 def backdated_history_load(spark: SparkSession, folder: str, run_ts: str = MISSED_TS) -> DataFrame:
     """Make up for a missed load: fit each book's latest sale before it between the stored versions."""
     bundle = read_bundle(spark, folder)
-    valid = quality.valid_sales(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
+    valid = quality.valid_sales_by_book(bundle[schemas.SALES_TABLE].select(*schemas.SALES.fieldNames()))
     before = valid.where(F.col("published_at") < scd2.ts_literal(run_ts))
     snapshot = scd2.book_snapshot(star.build_wide(bundle, star.latest_sales(before)))
     return publish(spark, "book_history", backdated(read_history(spark, folder), snapshot, run_ts))
